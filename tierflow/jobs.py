@@ -473,3 +473,83 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product numbers and customer ids holding at least 1 % of raw order lines."""
     return checks.hot_keys(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+# -- streaming -------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = new_run_dir(spark, label)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def stream_silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleanse raw order lines as a stream into silver files; the files once the table has arrived."""
+    from tierflow.streaming import sales as streams
+
+    sink, checkpoint = _stream_dirs(spark, "stream-silver")
+    streams.stream_silver_sales(streams.table_stream(spark, tables_dir, "crm_sales_details"), sink,
+                                checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve surrogate keys of streamed order lines against stored dimensions; the appended fact."""
+    from tierflow.streaming import sales as streams
+
+    sink, checkpoint = _stream_dirs(spark, "stream-fact")
+    s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_prd_info",
+                                                   "erp_px_cat_g1v2"])
+    dp, dc = _dims(s)
+    dims_root = sink.rsplit("/", 1)[0] + "/dimensions"
+    dp.write.parquet(f"{dims_root}/dim_products")
+    dc.write.parquet(f"{dims_root}/dim_customers")
+    stored_p = spark.read.parquet(f"{dims_root}/dim_products")
+    stored_c = spark.read.parquet(f"{dims_root}/dim_customers")
+    streams.stream_fact_sales(streams.table_stream(spark, tables_dir, "crm_sales_details"), stored_p, stored_c,
+                              sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_daily_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue, quantity and line totals maintained over a stream of order lines."""
+    from tierflow.streaming import sales as streams
+
+    sink, checkpoint = _stream_dirs(spark, "stream-daily")
+    streams.stream_daily_sales_totals(streams.table_stream(spark, tables_dir, "crm_sales_details"), sink,
+                                      checkpoint).awaitTermination()
+    return streams.latest_version(spark, sink)
+
+
+def stream_dedup_resent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order lines streamed into bronze with re-sent copies dropped."""
+    from tierflow.streaming import sales as streams
+
+    sink, checkpoint = _stream_dirs(spark, "stream-dedup")
+    streams.stream_dedup_resent_sales(streams.table_stream(spark, tables_dir, "crm_sales_details"), sink,
+                                      checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_extract_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running audit of extract files streamed line by line."""
+    from tierflow.streaming import sales as streams
+
+    sink, checkpoint = _stream_dirs(spark, "stream-audit")
+    streams.stream_extract_file_audit(streams.table_stream(spark, tables_dir, "extract_lines"), sink,
+                                      checkpoint).awaitTermination()
+    return streams.latest_version(spark, sink)
+
+
+def stream_ingest_sales_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales extract files ingested as a stream; the appended bronze rows with lineage."""
+    from pyspark.sql import types as T
+
+    from tierflow.plans.schemas import CRM_SALES_DETAILS
+    from tierflow.streaming import sales as streams
+
+    sink, checkpoint = _stream_dirs(spark, "stream-ingest")
+    streams.stream_ingest_sales_files(streams.table_stream(spark, tables_dir, "extract_lines"), sink,
+                                      checkpoint).awaitTermination()
+    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                           *CRM_SALES_DETAILS.fields])
+    return streams.read_batches(spark, f"{sink}/rows", schema)

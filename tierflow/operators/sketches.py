@@ -8,26 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
     """Per column: rows, NULLs (both exact) and a HyperLogLog++ estimate of distinct non-NULL values.
 
-    ``rsd`` is the estimator's relative standard deviation; the default keeps the error well
-    inside 5 %. Everything is computed by a single partial-plus-final aggregation, and each
-    sketch is merged map-side, so the shuffle carries one small buffer per task.
+    The columns are unpivoted to ``(column_name, value)`` text pairs (the text form of a value
+    is unique to it, so distinct counts are unchanged) and aggregated per column: one sketch
+    per group, merged map-side, so each task ships one small buffer per column. ``rsd`` 0.02
+    keeps the estimate within 5 % of the true count at three standard errors.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    entries = ", ".join(f"'{c}', _n{i}, _d{i}" for i, c in enumerate(df.columns))
-    long = wide.selectExpr("_rows", f"stack({len(df.columns)}, {entries}) as (column_name, nulls, distinct_estimate)")
-    return long.select(
-        F.lit(table_name).alias("table_name"), "column_name", F.col("_rows").alias("rows"),
-        F.col("nulls").cast("long").alias("nulls"), F.col("distinct_estimate").cast("double").alias("distinct_estimate"))
-
-
-def approx_distinct_by(df: DataFrame, group: Sequence[str], col: str, rsd: float = 0.004,
+    cols = df.columns
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column_name", "value")
+    agg = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
+    )
+    return agg.select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "distinct_estimate")
+
+
+def approx_distinct_by(df: DataFrame, group: Sequence[str], col: str, rsd: float = 0.0065,
                        out: str = "distinct_estimate") -> DataFrame:
     """Per group, a HyperLogLog++ estimate of the distinct non-NULL values of ``col`` and the row count."""
     return df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out),

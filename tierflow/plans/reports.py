@@ -193,10 +193,11 @@ def fulfilment_lead_times(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.0065) -> DataFrame:
     """Per order month: a HyperLogLog++ estimate of distinct ordering customers and the exact line count.
 
-    ``rsd`` 0.004 keeps the estimate within 2 % of the true count with wide margin.
+    ``rsd`` 0.0065 selects 2^15 registers (standard error about 0.6 %), keeping the estimate
+    within 2 % of the true count at three standard errors.
     """
     from tierflow.operators.sketches import approx_distinct_by
 

@@ -49,12 +49,13 @@ def _fields_valid(fields: Column, k: ExtractKind) -> Column:
     return ok
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
     """Every line with its kind, cleaned text, fields and, for a data line, the reject reason.
 
     Output columns: ``file_name, line_no, loaded_at, kind, text, ends_cr, is_data, fields, reason``.
     ``is_data`` is false for headers (line 1) and lines that are empty once one trailing
-    carriage return is removed. ``reason`` is NULL for an accepted data line.
+    carriage return is removed. ``reason`` is NULL for an accepted data line. Only lines of
+    ``kinds`` are judged; lines of other files get no reason.
     """
     text = csvline.strip_line_end("line")
     staged = lines.select("file_name", "line_no", "loaded_at", kind_of("file_name").alias("kind"), text.alias("text"),
@@ -62,9 +63,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     staged = staged.select("*", ((F.col("line_no") > 1) & (F.col("text") != "")).alias("is_data"),
                            csvline.split_fields("text").alias("fields"))
     kind = F.col("kind")
-    expected = _per_kind(kind, {k.kind: len(k.columns) for k in EXTRACT_KINDS})
-    valid = _per_kind(kind, {k.kind: _fields_valid(F.col("fields"), k) for k in EXTRACT_KINDS})
-    reason = (F.when(~F.col("is_data") | kind.isNull(), None)
+    expected = _per_kind(kind, {k.kind: len(k.columns) for k in kinds})
+    valid = _per_kind(kind, {k.kind: _fields_valid(F.col("fields"), k) for k in kinds})
+    reason = (F.when(~F.col("is_data") | expected.isNull(), None)
               .when(F.size("fields") != expected, REJECT_FIELD_COUNT)
               .when(~valid, REJECT_BAD_VALUE))
     return staged.withColumn("reason", reason)
@@ -82,7 +83,7 @@ def typed_rows(classified: DataFrame, k: ExtractKind, lineage: bool = True) -> D
 def ingest_extract(lines: DataFrame, k: ExtractKind, lineage: bool = True) -> DataFrame:
     """Parse the lines of one extract kind into typed bronze rows by position."""
     mine = lines.where(kind_of("file_name") == k.kind)
-    return typed_rows(classify_lines(mine), k, lineage)
+    return typed_rows(classify_lines(mine, [k]), k, lineage)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
