@@ -16,7 +16,6 @@ from tierflow.functions._util import as_col
 # A comma followed by an even number of double quotes up to the end of the line stands
 # outside any quoted field.
 _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_ENCLOSED = r'(?s)^"(.*)"\z'
 
 # Accepted text shapes per bronze type; the value must also convert.
 _SHAPES = {
@@ -32,11 +31,22 @@ def strip_line_end(line: Column | str) -> Column:
     return F.regexp_replace(as_col(line), r"\r\z", "")
 
 
+def _strip_enclosing_quotes(f: Column) -> Column:
+    enclosed = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    return F.when(enclosed, F.substr(f, F.lit(2), F.length(f) - 2)).otherwise(f)
+
+
 def split_fields(text: Column | str) -> Column:
     """The line's fields as an array: split on unquoted commas, enclosing quotes stripped,
-    empty fields NULL."""
-    parts = F.split(as_col(text), _UNQUOTED_COMMA, -1)
-    return F.transform(parts, lambda f: F.nullif(F.regexp_replace(f, _ENCLOSED, "$1"), F.lit("")))
+    empty fields NULL.
+
+    Most lines hold no quote at all; they take Spark's plain single-character split, and only
+    lines with a quote pay for the quote-aware pattern.
+    """
+    text = as_col(text)
+    quoted = F.transform(F.split(text, _UNQUOTED_COMMA, -1), lambda f: F.nullif(_strip_enclosing_quotes(f), F.lit("")))
+    plain = F.transform(F.split(text, ",", -1), lambda f: F.nullif(f, F.lit("")))
+    return F.when(text.contains('"'), quoted).otherwise(plain)
 
 
 def _type_name(dtype: T.DataType) -> str:

@@ -42,10 +42,21 @@ def _silver(spark: SparkSession, tables_dir: str, as_of: dt.date, names=SOURCE_T
     return out
 
 
-def _dims(s: dict) -> tuple[DataFrame, DataFrame]:
+def _dims(s: dict, spark: SparkSession | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both dimensions; with a session they are first stored and read back.
+
+    Stored dimensions keep their surrogate keys fixed for every consumer, and their Parquet
+    sizes let Spark broadcast a dimension only while it is measurably small, falling back to a
+    sort-merge join (with adaptive skew splitting) beyond that.
+    """
     dc = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     dp = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    return dp, dc
+    if spark is None:
+        return dp, dc
+    root = new_run_dir(spark, "dimensions")
+    dp.write.parquet(f"{root}/dim_products")
+    dc.write.parquet(f"{root}/dim_customers")
+    return spark.read.parquet(f"{root}/dim_products"), spark.read.parquet(f"{root}/dim_customers")
 
 
 def _warehouse(spark: SparkSession, label: str, as_of: dt.date) -> Warehouse:
@@ -209,7 +220,7 @@ def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
-    dp, dc = _dims(s)
+    dp, dc = _dims(s, spark)
     return gold.fact_sales(s["crm_sales_details"], dp, dc)
 
 
@@ -247,7 +258,7 @@ def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three gold checks, one row each with its violation count."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
-    dp, dc = _dims(s)
+    dp, dc = _dims(s, spark)
     return checks.gold_quality_report(dc, dp, gold.fact_sales(s["crm_sales_details"], dp, dc))
 
 
@@ -322,7 +333,7 @@ def value_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_integrity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows that reach no customer or no product."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
-    dp, dc = _dims(s)
+    dp, dc = _dims(s, spark)
     return checks.star_integrity_violations(gold.fact_sales(s["crm_sales_details"], dp, dc), dc, dp)
 
 
@@ -383,7 +394,7 @@ def category_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _star_inputs(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE):
     s = _silver(spark, tables_dir, as_of)
-    dp, dc = _dims(s)
+    dp, dc = _dims(s, spark)
     return s["crm_sales_details"], dp, dc
 
 
@@ -499,12 +510,7 @@ def stream_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, "stream-fact")
     s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_prd_info",
                                                    "erp_px_cat_g1v2"])
-    dp, dc = _dims(s)
-    dims_root = sink.rsplit("/", 1)[0] + "/dimensions"
-    dp.write.parquet(f"{dims_root}/dim_products")
-    dc.write.parquet(f"{dims_root}/dim_customers")
-    stored_p = spark.read.parquet(f"{dims_root}/dim_products")
-    stored_c = spark.read.parquet(f"{dims_root}/dim_customers")
+    stored_p, stored_c = _dims(s, spark)
     streams.stream_fact_sales(streams.table_stream(spark, tables_dir, "crm_sales_details"), stored_p, stored_c,
                               sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)

@@ -60,8 +60,11 @@ def classify_lines(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
     text = csvline.strip_line_end("line")
     staged = lines.select("file_name", "line_no", "loaded_at", kind_of("file_name").alias("kind"), text.alias("text"),
                           F.col("line").endswith("\r").alias("ends_cr"))
+    # The fields come out of a one-element explode: a generator is a plan boundary that filters
+    # on the reject reason cannot be pushed through, so the split runs once per line instead of
+    # being inlined into every condition that reads a field.
     staged = staged.select("*", ((F.col("line_no") > 1) & (F.col("text") != "")).alias("is_data"),
-                           csvline.split_fields("text").alias("fields"))
+                           F.explode_outer(F.array(csvline.split_fields("text"))).alias("fields"))
     kind = F.col("kind")
     expected = _per_kind(kind, {k.kind: len(k.columns) for k in kinds})
     valid = _per_kind(kind, {k.kind: _fields_valid(F.col("fields"), k) for k in kinds})
