@@ -28,11 +28,13 @@ def find_unreferenced(df: DataFrame, key: Column | str, other: DataFrame, other_
     """Rows of ``df`` whose (possibly derived) key equals no key of ``other``.
 
     A NULL key in ``df`` is reported; NULL keys in ``other`` hide nothing (an anti join, not
-    ``NOT IN``).
+    ``NOT IN``). The other side's keys are de-duplicated first: the partial aggregate collapses
+    a hot key (one product number on a tenth of all order lines) to one row per map task, so
+    the anti join never shuffles the big table's copies of it.
     """
     key = F.col(key) if isinstance(key, str) else key
     other_key = F.col(other_key) if isinstance(other_key, str) else other_key
-    right = other.select(other_key.alias("_tf_ref")).where(F.col("_tf_ref").isNotNull())
+    right = other.select(other_key.alias("_tf_ref")).where(F.col("_tf_ref").isNotNull()).distinct()
     return df.join(right, key == right["_tf_ref"], "left_anti")
 
 

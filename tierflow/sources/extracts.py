@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions import csvline
-from tierflow.plans.schemas import EXTRACT_KINDS, ExtractKind
+from tierflow.plans.schemas import EXTRACT_KINDS, KIND_BY_NAME, ExtractKind
+
+__all__ = ["KIND_BY_NAME", "classify_lines", "file_inventory", "ingest_extract", "rejected_lines", "typed_rows"]
 
 REJECT_FIELD_COUNT = "field_count"
 REJECT_BAD_VALUE = "bad_value"
