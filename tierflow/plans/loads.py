@@ -17,6 +17,7 @@ from tierflow import functions as fx
 from tierflow.plans import gold
 from tierflow.plans.schemas import EXTRACT_KINDS, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.plans.silver import SILVER_BUILDERS, silver_sales
+from tierflow.sources.csvfiles import ingest_csv
 from tierflow.sources.extracts import classify_lines, rejected_lines, typed_rows
 from tierflow.sources.storage import Warehouse, remove_own_folder, stamp_load_time
 
@@ -65,6 +66,41 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None)
     return spark.createDataFrame(results, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 
+def load_bronze_files(wh: Warehouse, source_dir: str, max_errors: int | None = None, sep: str = ",") -> DataFrame:
+    """Full reload of the six bronze tables from a folder of delivered CSV files.
+
+    Files are found below ``source_dir`` by the start of their names (``sales_details*.csv``,
+    ``cust_info*.csv``, ...); all files of one kind load into one table, read by Spark's CSV
+    reader in parallel. Rows that do not fit the bronze schema are kept in
+    ``bronze.file_rejects``. A table with more rejects than ``max_errors`` is not replaced; the
+    job raises after loading the others. Returns ``(table_name, rows_loaded, rows_rejected)``.
+    """
+    spark = wh.spark
+    results, refused, reject_parts = [], [], []
+    staging_root = f"{wh.root}/{BRONZE}/_staging/{wh.run_id}-files"
+    try:
+        for k in EXTRACT_KINDS:
+            load = ingest_csv(spark, source_dir, k.schema, f"{staging_root}/{k.table}", sep, None, f"{k.kind}*.csv")
+            reject_parts.append(load.rejects.withColumn("table_name", F.lit(k.table)))
+            if max_errors is not None and load.rejected > max_errors:
+                wh.record_load(BRONZE, k.table, None, 0.0, "failed",
+                               f"{load.rejected} rejected rows exceed max_errors={max_errors}")
+                refused.append(k.table)
+                results.append((k.table, 0, load.rejected))
+                continue
+            rows = wh.timed_load(BRONZE, k.table, lambda r=load.rows, t=k.table: wh.refresh_table(r, BRONZE, t))
+            results.append((k.table, rows, load.rejected))
+        all_rejects = reject_parts[0]
+        for part in reject_parts[1:]:
+            all_rejects = all_rejects.unionByName(part)
+        wh.refresh_table(all_rejects, BRONZE, "file_rejects")
+    finally:
+        remove_own_folder(spark, staging_root)
+    if refused:
+        raise LoadError(f"bronze tables not replaced, too many rejected rows: {', '.join(refused)}")
+    return spark.createDataFrame(results, "table_name string, rows_loaded bigint, rows_rejected bigint")
+
+
 def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Full reload of the six silver tables, each stamped with the run's single load time.
 
