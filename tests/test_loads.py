@@ -110,3 +110,15 @@ def test_quarantine_splits_every_line_once(spark, small):
     clean = wh.read("silver", loads.CLEAN_TABLE)
     assert _bag(clean) + _bag(quarantined.drop("reasons")) == _bag(s)
     assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
+def test_extract_reconciliation_counts(spark, small):
+    from tierflow import jobs
+
+    lines = read_table(spark, small, "extract_lines")
+    got = {r.table_name: r for r in jobs.extract_bronze_reconciliation(spark, small).collect()}
+    for k in EXTRACT_KINDS:
+        parsed = extracts.ingest_extract(lines, k).count()
+        given = read_table(spark, small, k.table).count()
+        assert (got[k.table].parsed_rows, got[k.table].given_rows, got[k.table].difference) == (
+            parsed, given, given - parsed)

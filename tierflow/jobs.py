@@ -559,3 +559,22 @@ def stream_ingest_sales_files(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
                            *CRM_SALES_DETAILS.fields])
     return streams.read_batches(spark, f"{sink}/rows", schema)
+
+
+# -- further checks ----------------------------------------------------------------------------
+
+def duplicate_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw order lines delivered more than once, with their copy counts."""
+    return checks.duplicate_sales_lines(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def customers_missing_erp_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CRM customers lacking ERP demographics or location rows."""
+    s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
+    return checks.customers_missing_erp_attributes(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def extract_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows parsed from the extract files beside rows of the given bronze tables."""
+    return checks.extract_bronze_reconciliation(extracts.classify_lines(_lines(spark, tables_dir)),
+                                                _bronze(spark, tables_dir))

@@ -267,3 +267,35 @@ def hot_keys(sales: DataFrame, min_share: float = HOT_KEY_SHARE) -> DataFrame:
     from tierflow.operators.sketches import hot_keys as find_hot
 
     return find_hot(sales, ["sls_prd_key", "sls_cust_id"], min_share).withColumnRenamed("share", "share_estimate")
+
+
+def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
+    """Raw order lines that occur more than once, identical in every column (NULL equal to NULL),
+    with ``copies``, their number of occurrences."""
+    return sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+def customers_missing_erp_attributes(customers: DataFrame, demographics: DataFrame,
+                                     locations: DataFrame) -> DataFrame:
+    """Silver customers without an ERP demographics row or without an ERP location row, flagged."""
+    flagged = q.flag_missing_parents(customers.select("cst_id", "cst_key"), {
+        "missing_demographics": ("cst_key", demographics, "cid"),
+        "missing_location": ("cst_key", locations, "cid"),
+    })
+    return flagged.where(F.col("missing_demographics") | F.col("missing_location"))
+
+
+def extract_bronze_reconciliation(classified_lines: DataFrame, bronze: dict) -> DataFrame:
+    """Per bronze table: rows the delivered extract files yield, rows of the given table, and the
+    difference (given minus parsed)."""
+    from tierflow.plans.schemas import EXTRACT_KINDS
+
+    parsed = classified_lines.where(F.col("is_data") & F.col("reason").isNull()).groupBy("kind").agg(
+        F.count(F.lit(1)).alias("parsed_rows"))
+    kinds = classified_lines.sparkSession.createDataFrame([(k.kind, k.table) for k in EXTRACT_KINDS],
+                                                          "kind string, table_name string")
+    given = q.count_rows({k.table: bronze[k.table] for k in EXTRACT_KINDS}, "table_name", "given_rows")
+    out = kinds.join(parsed, "kind", "left").join(given, "table_name", "left")
+    parsed_rows = F.coalesce(F.col("parsed_rows"), F.lit(0)).cast("long")
+    return out.select("table_name", parsed_rows.alias("parsed_rows"), "given_rows",
+                      (F.col("given_rows") - parsed_rows).alias("difference"))
