@@ -35,7 +35,7 @@ def plausible_int_date(c: Column | str, lo: int = 19000101, hi: int = 20500101)
     Calendar validity is not judged. NULL gives NULL.
     """
     c = as_col(c)
-    return (c > 0) & (F.length(c.cast("string")) == 8) & (c >= lo) & (c <= hi)
+    return (c >= 10_000_000) & (c <= 99_999_999) & (c >= lo) & (c <= hi)
 
 
 def date_part(c: Column | str) -> Column:

@@ -45,9 +45,10 @@ def _silver(spark: SparkSession, tables_dir: str, as_of: dt.date, names=SOURCE_T
 def _dims(s: dict, spark: SparkSession | None = None) -> tuple[DataFrame, DataFrame]:
     """Both dimensions; with a session they are first stored and read back.
 
-    Stored dimensions keep their surrogate keys fixed for every consumer, and their Parquet
-    sizes let Spark broadcast a dimension only while it is measurably small, falling back to a
-    sort-merge join (with adaptive skew splitting) beyond that.
+    Without a session they come straight from the checkpointed key assignment, which already
+    fixes every surrogate key for all consumers within the job; adaptive execution then
+    broadcasts a dimension only when its measured shuffle size is small and otherwise keeps the
+    sort-merge join with skew splitting. A stream-static join needs the stored copies.
     """
     dc = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     dp = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
@@ -220,7 +221,7 @@ def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
-    dp, dc = _dims(s, spark)
+    dp, dc = _dims(s)
     return gold.fact_sales(s["crm_sales_details"], dp, dc)
 
 
@@ -258,7 +259,7 @@ def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three gold checks, one row each with its violation count."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
-    dp, dc = _dims(s, spark)
+    dp, dc = _dims(s)
     return checks.gold_quality_report(dc, dp, gold.fact_sales(s["crm_sales_details"], dp, dc))
 
 
@@ -333,7 +334,7 @@ def value_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_integrity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows that reach no customer or no product."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
-    dp, dc = _dims(s, spark)
+    dp, dc = _dims(s)
     return checks.star_integrity_violations(gold.fact_sales(s["crm_sales_details"], dp, dc), dc, dp)
 
 
@@ -394,7 +395,7 @@ def category_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _star_inputs(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE):
     s = _silver(spark, tables_dir, as_of)
-    dp, dc = _dims(s, spark)
+    dp, dc = _dims(s)
     return s["crm_sales_details"], dp, dc
 
 

@@ -143,8 +143,14 @@ def check_date_order(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFra
 
 def check_int_dates(df: DataFrame, col: str, lo: int = 19000101, hi: int = 20500101) -> DataFrame:
     """Rows whose raw ``yyyyMMdd`` integer is not positive, not eight digits long, or outside
-    ``[lo, hi]``; a NULL is not flagged."""
-    return df.where(~fx.plausible_int_date(col, lo, hi))
+    ``[lo, hi]``; a NULL is not flagged.
+
+    For a positive integer "eight digits long" is the range 10,000,000 to 99,999,999, so the
+    whole predicate is a disjunction of comparisons that the Parquet scan evaluates itself
+    (row groups whose statistics exclude it are skipped).
+    """
+    c = F.col(col)
+    return df.where(c.isNotNull() & ((c <= 0) | (c < 10_000_000) | (c > 99_999_999) | (c > hi) | (c < lo)))
 
 
 def check_date_range(df: DataFrame, col: str, lo: dt.date, as_of: dt.date) -> DataFrame:

@@ -49,11 +49,10 @@ def hot_keys(df: DataFrame, cols: Sequence[str], min_share: float) -> DataFrame:
     Counts are exact: every column is unpivoted and counted by a partial aggregation, which
     collapses a hot value to one row per task before the shuffle.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.count()
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "key_column", "key_value")
     counts = long.where(F.col("key_value").isNotNull()).groupBy("key_column", "key_value").agg(
         F.count(F.lit(1)).alias("_n"))
-    # The total is one row; joining it on a constant key keeps the plan an equi-join.
-    joined = counts.withColumn("_j", F.lit(1)).join(F.broadcast(total.withColumn("_j", F.lit(1))), "_j")
-    share = F.col("_n") / F.col("_total")
-    return joined.where(share >= min_share).select("key_column", "key_value", share.alias("share"))
+    # The total is one number, counted first and used as a literal.
+    share = F.col("_n") / F.lit(max(total, 1))
+    return counts.where(F.col("_n") >= F.lit(min_share * total)).select("key_column", "key_value", share.alias("share"))
