@@ -1,6 +1,5 @@
 """Streaming jobs: results equal the batch plans, and a restart resumes from the checkpoint."""
 
-import datetime as dt
 import os
 from collections import Counter
 

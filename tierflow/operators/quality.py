@@ -24,9 +24,14 @@ def _any(conds: Iterable[Column]) -> Column:
 
 # -- referential checks ---------------------------------------------------------------------
 
-def find_unreferenced(df: DataFrame, key: Column | str, other: DataFrame, other_key: Column | str) -> DataFrame:
+def find_unreferenced(df: DataFrame, key: Column | str, other: DataFrame, other_key: Column | str,
+                      null_aware: bool = False) -> DataFrame:
     """Rows of ``df`` whose (possibly derived) key equals no key of ``other``.
 
+    ``null_aware=True`` gives SQL ``NOT IN`` semantics instead: nothing is reported when
+    ``other`` holds a NULL key, and NULL keys of ``df`` are reported only when ``other`` is
+    empty. Spark runs that as a broadcast null-aware anti join, so keep it for small ``other``.
+
     A NULL key in ``df`` is reported; NULL keys in ``other`` hide nothing (an anti join, not
     ``NOT IN``). The other side's keys are de-duplicated first: the partial aggregate collapses
     a hot key (one product number on a tenth of all order lines) to one row per map task, so
@@ -34,6 +39,8 @@ def find_unreferenced(df: DataFrame, key: Column | str, other: DataFrame, other_
     """
     key = F.col(key) if isinstance(key, str) else key
     other_key = F.col(other_key) if isinstance(other_key, str) else other_key
+    if null_aware:
+        return df.where(~key.isin(other.select(other_key)))
     right = other.select(other_key.alias("_tf_ref")).where(F.col("_tf_ref").isNotNull()).distinct()
     return df.join(right, key == right["_tf_ref"], "left_anti")
 

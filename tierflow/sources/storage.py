@@ -192,11 +192,6 @@ class Warehouse:
         return rows
 
 
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of per-table results (one row per table of a load)."""
-    return spark.createDataFrame(rows, schema)
-
-
 def table_ddl(schema: T.StructType) -> str:
     """Column definitions for ``CREATE TABLE`` from a schema."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
