@@ -42,3 +42,24 @@ def test_plan_has_no_single_partition_exchange(spark):
     keyed = assign_surrogate_key(df, "k", ["x"])
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_sequence_within_keys_matches_window_with_a_hot_key(spark):
+    import random
+    from collections import Counter
+
+    from tierflow.operators.dimensional import sequence_within_keys
+
+    rng = random.Random(7)
+    # Made-up rows: one key holds over half of them, some keys and order values are NULL.
+    rows = [(rng.choice(["a", "b", None, "hot", "hot", "hot", "hot"]),
+             rng.randint(0, 50) if rng.random() > 0.1 else None, rng.randint(0, 3)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k string, d int, t int").repartition(5)
+    order = [F.col("d").asc_nulls_first(), F.col("t").desc_nulls_last()]
+    got = sequence_within_keys(df, ["k"], order, {"nd": "d"}, "pos", "last")
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("*", F.row_number().over(w).alias("pos"), F.lead("d").over(w).alias("nd"),
+                     F.lead(F.lit(1)).over(w).isNull().alias("last"))
+    cols = ["k", "d", "t", "pos", "nd", "last"]
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(
+        tuple(r) for r in want.select(*cols).collect())

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierflow.session import checkpoint_dir
 
@@ -31,13 +32,17 @@ def derive_validity(
 ) -> DataFrame:
     """Rebuild validity ranges: each version ends the day before the next version of its key
     starts (ordered by ``start_col`` then ``order``, NULLs first); the last version stays open
-    (NULL end). ``end_col`` is written as a date, replacing any source value."""
-    w = Window.partitionBy(*keys).orderBy(*_asc([start_col, *order]))
-    end = F.date_sub(F.lead(F.col(start_col).cast("date")).over(w), 1)
+    (NULL end). ``end_col`` is written as a date, replacing any source value.
+
+    Runs on :func:`sequence_within_keys`, so a key with very many versions is spread over tasks.
+    """
+    seq = sequence_within_keys(df, keys, _asc([start_col, *order]), {"_tf_next_start": start_col},
+                               "_tf_pos", "_tf_last")
+    end = F.date_sub(F.col("_tf_next_start").cast("date"), 1)
     cols = [end.alias(end_col) if c == end_col else F.col(c) for c in df.columns]
     if end_col not in df.columns:
         cols.append(end.alias(end_col))
-    return df.select(*cols)
+    return seq.select(*cols)
 
 
 def assign_surrogate_key(df: DataFrame, name: str, order_cols: Sequence[str], seed: int = 0) -> DataFrame:
@@ -109,3 +114,85 @@ def resolve_dimension_keys(fact: DataFrame, dims: Iterable[tuple[DataFrame, str,
     """
     lookups = [Lookup(dim, fk, dk, {key: key}) for dim, fk, dk, key in dims]
     return enrich(fact, lookups)
+
+
+def sequence_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                         next_of: dict | None = None, position: str = "position", last: str = "is_last",
+                         seed: int = 0) -> DataFrame:
+    """Number the rows of each key 1, 2, ... in ``order`` and fetch values of the next row of the
+    same key (``next_of`` maps output names to source columns), like ``row_number()`` and
+    ``lead()`` over ``partitionBy(keys)``, and flag each key's last row.
+
+    A window partitioned by the key sends a whole key group to one task; a key holding a third
+    of all rows would stall and spill there. Instead the rows are range-partitioned on
+    ``(keys, order)`` plus a random last sort key -- so even a group of identical rows is split --
+    and checkpointed to reliable storage. Positions and next values are computed per
+    (partition, key), which is bounded by the partition size, and corrected where a key
+    crosses a partition boundary from one summary row per partition (a small broadcast table).
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    next_of = dict(next_of or {})
+    cols = df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    ranged = (df.withColumn("_tf_salt", F.rand(seed))
+              .orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order, F.col("_tf_salt"))
+              .drop("_tf_salt").checkpoint(eager=True))
+    base = ranged.select(*cols, F.spark_partition_id().alias("_tf_part"),
+                         F.monotonically_increasing_id().alias("_tf_mid"))
+
+    # One summary row per partition: its first key (with that row's values) and its last key
+    # (with the number of rows it has in the partition).
+    key_struct = [F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]
+    groups = base.groupBy("_tf_part", *keys).agg(
+        F.min("_tf_mid").alias("lo"), F.max("_tf_mid").alias("hi"), F.count(F.lit(1)).alias("n"),
+        F.min_by(F.struct(*[F.col(src).alias(out) for out, src in next_of.items()], F.lit(1).alias("_")),
+                 "_tf_mid").alias("fv"))
+    summary = groups.groupBy("_tf_part").agg(
+        F.min_by(F.struct(*key_struct, F.col("fv")), "lo").alias("first"),
+        F.max_by(F.struct(*key_struct, F.col("n")), "hi").alias("last"))
+    parts = sorted(summary.collect(), key=lambda r: r["_tf_part"])
+
+    def key_of(s):
+        return tuple(s[f"k{i}"] for i in range(len(keys)))
+
+    fixes, carry, prev_last = [], 0, None
+    for i, r in enumerate(parts):
+        first_key, last_key = key_of(r["first"]), key_of(r["last"])
+        offset = carry if prev_last is not None and prev_last == first_key else 0
+        carry = (offset if first_key == last_key else 0) + r["last"]["n"]
+        following = parts[i + 1] if i + 1 < len(parts) else None
+        continues = following is not None and key_of(following["first"]) == last_key
+        nxt = [following["first"]["fv"][out] if continues else None for out in next_of]
+        if first_key == last_key:
+            fixes.append((r["_tf_part"], *first_key, offset, continues, *nxt))
+        else:
+            fixes.append((r["_tf_part"], *first_key, offset, False, *[None] * len(next_of)))
+            fixes.append((r["_tf_part"], *last_key, 0, continues, *nxt))
+        prev_last = last_key
+    fix_schema = T.StructType([
+        T.StructField("_tf_fpart", T.IntegerType()),
+        *[T.StructField(f"_tf_fk{i}", types[k]) for i, k in enumerate(keys)],
+        T.StructField("_tf_off", T.LongType()), T.StructField("_tf_cont", T.BooleanType()),
+        *[T.StructField(f"_tf_fn_{out}", types[src]) for out, src in next_of.items()],
+    ])
+    fix = spark.createDataFrame(fixes, fix_schema)
+
+    w = Window.partitionBy("_tf_part", *keys).orderBy("_tf_mid")
+    local = base.select(
+        "*", F.row_number().over(w).alias("_tf_lpos"),
+        F.count(F.lit(1)).over(Window.partitionBy("_tf_part", *keys)).alias("_tf_lcnt"),
+        *[F.lead(src).over(w).alias(f"_tf_ln_{out}") for out, src in next_of.items()])
+    cond = local["_tf_part"] == fix["_tf_fpart"]
+    for i, k in enumerate(keys):
+        cond = cond & local[k].eqNullSafe(fix[f"_tf_fk{i}"])
+    joined = local.join(F.broadcast(fix), cond, "left")
+    at_end = F.col("_tf_lpos") == F.col("_tf_lcnt")
+    cont = F.coalesce(F.col("_tf_cont"), F.lit(False))
+    return joined.select(
+        *cols,
+        (F.col("_tf_lpos") + F.coalesce(F.col("_tf_off"), F.lit(0))).alias(position),
+        *[F.when(at_end, F.when(cont, F.col(f"_tf_fn_{out}"))).otherwise(F.col(f"_tf_ln_{out}")).alias(out)
+          for out in next_of],
+        (at_end & ~cont).alias(last),
+    )

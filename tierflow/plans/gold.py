@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow import functions as fx
 from tierflow.operators.cleanse import current_versions
-from tierflow.operators.dimensional import Lookup, assign_surrogate_key, enrich
+from tierflow.operators.dimensional import Lookup, assign_surrogate_key, enrich, sequence_within_keys
 from tierflow.plans.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
 
@@ -123,10 +123,10 @@ def product_version_history(products: DataFrame, categories: DataFrame) -> DataF
     product id (NULLs first).
     """
     joined = enrich(products, [Lookup(categories, "cat_id", "id", {"cat": "category", "subcat": "subcategory"})])
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(
-        *[F.col(c).asc_nulls_first() for c in
-          ["prd_start_dt", "prd_id", "prd_end_dt", "prd_nm", "prd_cost", "prd_line", "category", "subcategory"]])
-    return joined.select(
+    order = [F.col(c).asc_nulls_first() for c in
+             ["prd_start_dt", "prd_id", "prd_end_dt", "prd_nm", "prd_cost", "prd_line", "category", "subcategory"]]
+    seq = sequence_within_keys(joined, ["cat_id", "prd_key"], order, None, "_version", "_last")
+    return seq.select(
         F.col("prd_id").alias("product_id"),
         F.col("cat_id").alias("category_id"),
         F.col("prd_key").alias("product_number"),
@@ -137,7 +137,7 @@ def product_version_history(products: DataFrame, categories: DataFrame) -> DataF
         F.col("prd_start_dt").alias("valid_from"),
         F.col("prd_end_dt").alias("valid_to"),
         F.col("prd_end_dt").isNull().alias("is_current"),
-        F.row_number().over(w).alias("version"),
+        F.col("_version").cast("int").alias("version"),
     )
 
 

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow import functions as fx
 from tierflow.operators.cleanse import drop_null_keys
-from tierflow.operators.dimensional import derive_validity, keep_latest
+from tierflow.operators.dimensional import derive_validity, keep_latest, sequence_within_keys
 
 # Columns that break ties between CRM records of one customer created on the same date.
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
@@ -46,14 +46,14 @@ def customer_record_history(customers: DataFrame) -> DataFrame:
     """
     rows = drop_null_keys(customers, ["cst_id"])
     order = [F.col("cst_create_date").asc_nulls_first(), *[F.col(c).desc_nulls_last() for c in CUSTOMER_TIEBREAK]]
-    w = Window.partitionBy("cst_id").orderBy(*order)
-    return rows.select(
+    seq = sequence_within_keys(rows, ["cst_id"], order, {"_next_date": "cst_create_date"}, "_version", "_last")
+    return seq.select(
         "cst_id",
-        F.row_number().over(w).alias("version"),
+        F.col("_version").cast("int").alias("version"),
         *_customer_values(),
         F.col("cst_create_date").alias("valid_from"),
-        F.date_sub(F.lead("cst_create_date").over(w), 1).alias("valid_to"),
-        F.lead(F.lit(True)).over(w).isNull().alias("is_current"),
+        F.date_sub(F.col("_next_date"), 1).alias("valid_to"),
+        F.col("_last").alias("is_current"),
     )
 
 
