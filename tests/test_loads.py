@@ -122,3 +122,32 @@ def test_extract_reconciliation_counts(spark, small):
         given = read_table(spark, small, k.table).count()
         assert (got[k.table].parsed_rows, got[k.table].given_rows, got[k.table].difference) == (
             parsed, given, given - parsed)
+
+
+def test_failed_write_keeps_previous_table_and_is_audited(spark):
+    wh = _warehouse(spark, "fail")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    wh.timed_load("silver", "t", lambda: wh.refresh_table(good, "silver", "t"))
+    # A load whose rows cannot be computed: the cast of this text to int fails at run time.
+    broken = spark.createDataFrame([("x",)], "v string").select(F.col("v").cast("int").alias("id"),
+                                                                F.col("v"))
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    with pytest.raises(Exception):
+        wh.timed_load("silver", "t", lambda: wh.refresh_table(broken, "silver", "t"))
+    assert _bag(wh.read("silver", "t")) == _bag(good)
+    statuses = sorted(r.status for r in wh.audit().where(F.col("table_name") == "t").collect())
+    assert statuses == ["failed", "ok"]
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, small):
+    from tierflow import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((_bag(jobs.dim_products(spark, small)), _bag(jobs.customer_record_history(spark, small))))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
