@@ -20,6 +20,27 @@ def _sum(col: str, name: str):
     return F.sum(col).cast("long").alias(name)
 
 
+def _grouped_star(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, extra=(),
+                  product_attrs: dict | None = None, customer_attrs: dict | None = None) -> DataFrame:
+    """Order lines summed per (product number, customer id, ``extra``) before joining the dimensions.
+
+    The joins then carry one row per group instead of one per line (a hot product number shrinks
+    to one row per customer and period after the map-side partial aggregate). A dimension row
+    matched k times multiplies a group exactly as it would multiply each of its lines, so sums
+    and line counts come out as on the line-level star. Columns: the extra groups, ``_amount``
+    (NULL when every amount is NULL), ``_lines``, ``product_key``, ``customer_key`` and the
+    requested attributes.
+    """
+    from tierflow.operators.dimensional import Lookup, enrich
+
+    grouped = sales.groupBy("sls_prd_key", "sls_cust_id", *extra).agg(
+        F.sum("sls_sales").cast("long").alias("_amount"), F.count(F.lit(1)).alias("_lines"))
+    return enrich(grouped, [
+        Lookup(dim_products, "sls_prd_key", "product_number", {"product_key": "product_key", **(product_attrs or {})}),
+        Lookup(dim_customers, "sls_cust_id", "customer_id", {"customer_key": "customer_key", **(customer_attrs or {})}),
+    ])
+
+
 def _months_between(start: str, end: str):
     return ((F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))).cast("int")
 
@@ -80,10 +101,10 @@ def sales_trend_monthly(sales: DataFrame, dim_products: DataFrame, dim_customers
 
 def sales_by_country_category(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Revenue and lines per (customer country, product category); NULL is its own group."""
-    star = sales_star(sales, dim_products, dim_customers, product_attrs={"category": "category"},
-                      customer_attrs={"country": "country"})
-    return star.groupBy("country", "category").agg(_sum("sales_amount", "total_sales"),
-                                                   F.count(F.lit(1)).alias("lines"))
+    star = _grouped_star(sales, dim_products, dim_customers, product_attrs={"category": "category"},
+                         customer_attrs={"country": "country"})
+    return star.groupBy("country", "category").agg(_sum("_amount", "total_sales"),
+                                                   F.sum("_lines").cast("long").alias("lines"))
 
 
 def top_products_by_category(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
@@ -93,10 +114,10 @@ def top_products_by_category(sales: DataFrame, dim_products: DataFrame, dim_cust
     Revenue is first aggregated per product; the ranking window then runs over one row per
     product, and Spark applies the rank limit before the shuffle as well as after it.
     """
-    star = sales_star(sales, dim_products, dim_customers,
-                      product_attrs={"product_number": "product_number", "category": "category"})
+    star = _grouped_star(sales, dim_products, dim_customers,
+                         product_attrs={"product_number": "product_number", "category": "category"})
     per_product = star.where(F.col("product_key").isNotNull()).groupBy(
-        "category", "product_key", "product_number").agg(_sum("sales_amount", "total_sales"))
+        "category", "product_key", "product_number").agg(_sum("_amount", "total_sales"))
     w = Window.partitionBy("category").orderBy(F.col("total_sales").desc_nulls_last(), F.col("product_key").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("category", F.col("rank").cast("int").alias("rank"), "product_key", "product_number",
@@ -110,7 +131,7 @@ AGE_BANDS = [("under 20", 0), ("20-29", 20), ("30-39", 30), ("40-49", 40), ("50-
 def customer_age_bands(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
                        as_of: dt.date) -> DataFrame:
     """Customers and revenue per age band at ``as_of``; 'unknown' without a birth date or customer."""
-    star = sales_star(sales, dim_products, dim_customers, customer_attrs={"birthdate": "birthdate"})
+    star = _grouped_star(sales, dim_products, dim_customers, customer_attrs={"birthdate": "birthdate"})
     age = fx.whole_years_between("birthdate", F.lit(as_of))
     band = F.when(F.col("birthdate").isNull(), "unknown")
     for label, lowest in reversed(AGE_BANDS):
@@ -118,16 +139,17 @@ def customer_age_bands(sales: DataFrame, dim_products: DataFrame, dim_customers:
     band = band.otherwise(AGE_BANDS[0][0])
     return star.groupBy(band.alias("band")).agg(
         F.countDistinct("customer_key").alias("customers"),
-        _sum("sales_amount", "total_sales"),
-        F.count(F.lit(1)).alias("lines"),
+        _sum("_amount", "total_sales"),
+        F.sum("_lines").cast("long").alias("lines"),
     )
 
 
 def yearly_category_growth(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Revenue per (category, year) with the previous calendar year's revenue and the change."""
-    star = sales_star(sales, dim_products, dim_customers, product_attrs={"category": "category"})
-    yearly = star.where(F.col("order_date").isNotNull()).groupBy(
-        "category", F.year("order_date").cast("int").alias("year")).agg(_sum("sales_amount", "total_sales"))
+    dated = sales.where(F.col("sls_order_dt").isNotNull())
+    star = _grouped_star(dated, dim_products, dim_customers, [F.year("sls_order_dt").cast("int").alias("year")],
+                         product_attrs={"category": "category"})
+    yearly = star.groupBy("category", "year").agg(_sum("_amount", "total_sales"))
     w = Window.partitionBy("category").orderBy("year")
     prev_year, prev_sales = F.lag("year").over(w), F.lag("total_sales").over(w)
     prior = F.when(prev_year == F.col("year") - 1, prev_sales)
@@ -137,18 +159,19 @@ def yearly_category_growth(sales: DataFrame, dim_products: DataFrame, dim_custom
 
 def running_monthly_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Monthly revenue with a running total that restarts each calendar year."""
-    star = sales_star(sales, dim_products, dim_customers).where(F.col("order_date").isNotNull())
-    monthly = star.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.coalesce(F.sum("sales_amount").cast("long"), F.lit(0).cast("long")).alias("total_sales"))
+    dated = sales.where(F.col("sls_order_dt").isNotNull())
+    star = _grouped_star(dated, dim_products, dim_customers, [F.trunc("sls_order_dt", "month").alias("month")])
+    monthly = star.groupBy("month").agg(
+        F.coalesce(F.sum("_amount").cast("long"), F.lit(0).cast("long")).alias("total_sales"))
     w = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select("month", "total_sales", F.sum("total_sales").over(w).cast("long").alias("running_total"))
 
 
 def category_share(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Each product category's share of total revenue (lines without an amount left out)."""
-    star = sales_star(sales, dim_products, dim_customers, product_attrs={"category": "category"})
-    per_cat = star.where(F.col("sales_amount").isNotNull()).groupBy("category").agg(
-        _sum("sales_amount", "total_sales"))
+    priced = sales.where(F.col("sls_sales").isNotNull())
+    star = _grouped_star(priced, dim_products, dim_customers, product_attrs={"category": "category"})
+    per_cat = star.groupBy("category").agg(_sum("_amount", "total_sales"))
     # One row per category: the grand total is a window over a handful of aggregated rows.
     total = F.sum("total_sales").over(Window.partitionBy())
     return per_cat.select("category", "total_sales", (F.col("total_sales") / total).cast("double").alias("share"))
@@ -158,11 +181,17 @@ def customer_retention_cohorts(sales: DataFrame, dim_products: DataFrame, dim_cu
     """Customers by month of first order, counted in each later month they ordered.
 
     Lines are first reduced to distinct (customer, month) pairs; the cohort of a customer is
-    then a window over at most one row per month of that customer.
+    then a window over at most one row per month of that customer. The product dimension is
+    accepted for a uniform signature but not needed.
     """
-    star = sales_star(sales, dim_products, dim_customers)
-    active = star.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull()).select(
-        "customer_key", F.trunc("order_date", "month").alias("month")).distinct()
+    # The product join only repeats lines, which cannot change distinct (customer, month) pairs,
+    # so lines are reduced to distinct (customer id, month) before the customer join.
+    from tierflow.operators.dimensional import Lookup, enrich
+
+    pairs = sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull()).select(
+        "sls_cust_id", F.trunc("sls_order_dt", "month").alias("month")).distinct()
+    keyed = enrich(pairs, [Lookup(dim_customers, "sls_cust_id", "customer_id", {"customer_key": "customer_key"})])
+    active = keyed.where(F.col("customer_key").isNotNull()).select("customer_key", "month").distinct()
     with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
     since = _months_between("cohort_month", "month").alias("months_since")
     return with_cohort.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_customers"))
