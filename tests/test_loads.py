@@ -151,3 +151,16 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, small):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_failed_gold_publish_keeps_previous_star(spark, small):
+    wh = _warehouse(spark, "gold")
+    s = silver.build_silver(read_tables(spark, small, SOURCE_TABLES), AS_OF)
+    loads.publish_gold(wh, s)
+    before = {t: _bag(wh.read("gold", t)) for t in ("dim_customers", "dim_products", "fact_sales")}
+    # Order lines whose amount cannot be computed: the fact fails after both dimensions are written.
+    broken = dict(s, crm_sales_details=s["crm_sales_details"].withColumn("sls_sales", F.lit("x").cast("int")))
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    with pytest.raises(Exception):
+        loads.publish_gold(wh, broken)
+    assert {t: _bag(wh.read("gold", t)) for t in before} == before
