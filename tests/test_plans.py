@@ -4,10 +4,11 @@ single-partition exchange except over a handful of already aggregated rows."""
 import pytest
 
 from tests.conftest import tables_dir
-from tierflow import jobs
+from tierflow import jobs, operator_jobs
 
-BATCH_JOBS = [name for name in dir(jobs) if not name.startswith(("_", "stream_"))
-              and callable(getattr(jobs, name)) and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__]
+BATCH_JOBS = [(module, name) for module in (jobs, operator_jobs) for name in dir(module)
+              if not name.startswith(("_", "stream_")) and callable(getattr(module, name))
+              and getattr(getattr(module, name), "__module__", "") == module.__name__]
 # Jobs whose grand total is a window over one row per category (already aggregated).
 SINGLE_PARTITION_OK = {"category_share"}
 
@@ -17,9 +18,10 @@ def _executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(BATCH_JOBS))
-def test_plan_shape(spark, name):
-    df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
+@pytest.mark.parametrize("module, name", sorted(BATCH_JOBS, key=lambda m: (m[0].__name__, m[1])),
+                         ids=lambda v: getattr(v, "__name__", v))
+def test_plan_shape(spark, module, name):
+    df = getattr(module, name)(spark, tables_dir("sf0.001"))
     plan = _executed_plan(df)
     for banned in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert banned not in plan, banned

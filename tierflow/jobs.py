@@ -63,7 +63,7 @@ def _dims(s: dict, spark: SparkSession | None = None) -> tuple[DataFrame, DataFr
 def _warehouse(spark: SparkSession, label: str, as_of: dt.date) -> Warehouse:
     root = new_run_dir(spark, label)
     run = root.rsplit("-", 1)[-1]
-    return Warehouse(spark, root, as_of=as_of, prefix=f"{label}_{run}_")
+    return Warehouse(spark, root, as_of=as_of, prefix=f"{label.replace('-', '_')}_{run}_")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

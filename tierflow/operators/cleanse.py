@@ -84,6 +84,21 @@ def repair_amounts(df: DataFrame, amount: str, quantity: str, price: str) -> Dat
     })
 
 
+def repair_amount(df: DataFrame, amount: str, quantity: str, price: str, out: str | None = None) -> DataFrame:
+    """Add (or, without ``out``, replace) the repaired line amount, computed from the raw values.
+
+    To repair amount and price together use :func:`repair_amounts`: replacing the amount first
+    and deriving the price from the replaced column gives other answers.
+    """
+    return _replace(df, {out or amount: fx.repaired_amount(amount, quantity, price)})
+
+
+def derive_unit_price(df: DataFrame, amount: str, quantity: str, price: str, out: str | None = None) -> DataFrame:
+    """Add (or, without ``out``, replace) the unit price derived from the raw amount where the
+    price is missing or not positive. See :func:`repair_amount` on combining the two."""
+    return _replace(df, {out or price: fx.derived_price(amount, quantity, price)})
+
+
 def prefer_source(df: DataFrame, out: str, primary: str, fallback: str, unknown: str = fx.UNKNOWN) -> DataFrame:
     """Resolve two sources of one attribute into ``out`` by the master-source rule."""
     return _replace(df, {out: fx.prefer_source(primary, fallback, unknown)})

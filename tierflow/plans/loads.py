@@ -215,6 +215,11 @@ def sales_quarantine(wh: Warehouse, sales: DataFrame, products: DataFrame, custo
     return wh.read(SILVER, QUARANTINE_TABLE)
 
 
+def load_audit(wh: Warehouse) -> DataFrame:
+    """The whole load audit trail of a warehouse, every run included."""
+    return wh.audit()
+
+
 def load_audit_log(wh: Warehouse) -> DataFrame:
     """This warehouse run's audit rows: ``(layer, table_name, rows, status, seconds, error)``."""
     return wh.audit().where(F.col("run_id") == wh.run_id).select(
