@@ -66,21 +66,25 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None)
     return spark.createDataFrame(results, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 
-def load_bronze_files(wh: Warehouse, source_dir: str, max_errors: int | None = None, sep: str = ",") -> DataFrame:
+def load_bronze_files(wh: Warehouse, source_dir: str, max_errors: int | None = None, sep: str = ",",
+                      locate=None) -> DataFrame:
     """Full reload of the six bronze tables from a folder of delivered CSV files.
 
     Files are found below ``source_dir`` by the start of their names (``sales_details*.csv``,
-    ``cust_info*.csv``, ...); all files of one kind load into one table, read by Spark's CSV
+    ``cust_info*.csv``, ...); ``locate`` may instead map an extract kind to ``(path glob, file
+    name pattern or None)``. All files of one kind load into one table, read by Spark's CSV
     reader in parallel. Rows that do not fit the bronze schema are kept in
     ``bronze.file_rejects``. A table with more rejects than ``max_errors`` is not replaced; the
     job raises after loading the others. Returns ``(table_name, rows_loaded, rows_rejected)``.
     """
+    locate = locate or (lambda k: (source_dir, f"{k.kind}*.csv"))
     spark = wh.spark
     results, refused, reject_parts = [], [], []
     staging_root = f"{wh.root}/{BRONZE}/_staging/{wh.run_id}-files"
     try:
         for k in EXTRACT_KINDS:
-            load = ingest_csv(spark, source_dir, k.schema, f"{staging_root}/{k.table}", sep, None, f"{k.kind}*.csv")
+            path, pattern = locate(k)
+            load = ingest_csv(spark, path, k.schema, f"{staging_root}/{k.table}", sep, None, pattern)
             reject_parts.append(load.rejects.withColumn("table_name", F.lit(k.table)))
             if max_errors is not None and load.rejected > max_errors:
                 wh.record_load(BRONZE, k.table, None, 0.0, "failed",
