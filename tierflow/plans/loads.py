@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.operators.quality import flag_missing_parents
 from tierflow import functions as fx
+from tierflow.operators.quality import flag_missing_parents
 from tierflow.plans import gold
 from tierflow.plans.schemas import EXTRACT_KINDS, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.plans.silver import SILVER_BUILDERS, silver_sales
@@ -40,7 +40,10 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None)
     spark = wh.spark
     staging = f"{wh.root}/{BRONZE}/_staging/{wh.run_id}"
     parsed = classify_lines(lines).where(F.col("is_data") & F.col("kind").isNotNull())
-    parsed.select("file_name", "line_no", "kind", "text", "is_data", "fields", "reason").write.partitionBy(
+    # Accepted lines need only their fields; the raw text is kept for rejected lines alone, so
+    # the staged copy is about the size of the input rather than twice it.
+    text = F.when(F.col("reason").isNotNull(), F.col("text")).alias("text")
+    parsed.select("file_name", "line_no", "kind", text, "is_data", "fields", "reason").write.partitionBy(
         "kind").parquet(staging)
     staged = spark.read.parquet(staging)
     try:

@@ -79,6 +79,7 @@ class Warehouse:
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
+        self._databases: set[str] = set()
 
     # -- naming -------------------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -89,7 +90,9 @@ class Warehouse:
 
     def ensure_database(self, layer: str) -> str:
         db = self.database(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
+        if db not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
+            self._databases.add(db)
         return db
 
     def exists(self, layer: str, table: str) -> bool:
