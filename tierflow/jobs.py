@@ -579,3 +579,9 @@ def extract_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
     """Rows parsed from the extract files beside rows of the given bronze tables."""
     return checks.extract_bronze_reconciliation(extracts.classify_lines(_lines(spark, tables_dir)),
                                                 _bronze(spark, tables_dir))
+
+
+def customer_country_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ERP customers located in more than one country."""
+    return checks.customer_country_changes(
+        _silver(spark, tables_dir, REPORTING_DATE, ["erp_loc_a101"])["erp_loc_a101"])

@@ -299,3 +299,16 @@ def extract_bronze_reconciliation(classified_lines: DataFrame, bronze: dict) ->
     parsed_rows = F.coalesce(F.col("parsed_rows"), F.lit(0)).cast("long")
     return out.select("table_name", parsed_rows.alias("parsed_rows"), "given_rows",
                       (F.col("given_rows") - parsed_rows).alias("difference"))
+
+
+def customer_country_changes(locations: DataFrame) -> DataFrame:
+    """Customer numbers whose silver location rows name more than one country, with the sorted
+    distinct countries.
+
+    Rows are reduced to distinct (customer, country) pairs first, so each customer's list holds
+    at most the distinct countries, however many location rows repeat.
+    """
+    pairs = locations.select("cid", "cntry").distinct()
+    per_customer = pairs.groupBy("cid").agg(F.count(F.lit(1)).alias("n_countries"),
+                                            F.sort_array(F.collect_list("cntry")).alias("countries"))
+    return per_customer.where(F.col("n_countries") > 1)
