@@ -19,7 +19,7 @@ from tierflow.plans.schemas import EXTRACT_KINDS, LOAD_TIME_COLUMN, SOURCE_TABLE
 from tierflow.plans.silver import SILVER_BUILDERS, silver_sales
 from tierflow.sources.csvfiles import ingest_csv
 from tierflow.sources.extracts import classify_lines, rejected_lines, typed_rows
-from tierflow.sources.storage import Warehouse, remove_own_folder, stamp_load_time
+from tierflow.sources.storage import Warehouse, remove_own_folder, run_concurrently, stamp_load_time
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 REJECTS_TABLE = "extract_rejects"
@@ -50,18 +50,19 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None)
         wh.timed_load(BRONZE, REJECTS_TABLE, lambda: wh.refresh_table(rejected_lines(staged), BRONZE, REJECTS_TABLE))
         rejected = {r["kind"]: r["n"] for r in
                     wh.read(BRONZE, REJECTS_TABLE).groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-        results, refused = [], []
+        refused, loaders = [], {}
         for k in EXTRACT_KINDS:
             n_rejected = int(rejected.get(k.kind, 0))
             if max_errors is not None and n_rejected > max_errors:
                 wh.record_load(BRONZE, k.table, None, 0.0, "failed",
                                f"{n_rejected} rejected lines exceed max_errors={max_errors}")
                 refused.append(k.table)
-                results.append((k.table, 0, n_rejected))
                 continue
-            rows = wh.timed_load(BRONZE, k.table, lambda k=k: wh.refresh_table(
+            loaders[k.table] = lambda k=k: wh.timed_load(BRONZE, k.table, lambda: wh.refresh_table(
                 typed_rows(staged, k, lineage=False), BRONZE, k.table))
-            results.append((k.table, rows, n_rejected))
+        # The six tables read their own staged partition and are independent of each other.
+        loaded = run_concurrently(loaders)
+        results = [(k.table, loaded.get(k.table, 0), int(rejected.get(k.kind, 0))) for k in EXTRACT_KINDS]
     finally:
         remove_own_folder(spark, staging)
     if refused:
@@ -115,13 +116,14 @@ def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None) ->
     The six loads are independent. Returns ``(table_name, rows_loaded)``.
     """
     bronze = bronze or {t: wh.read(BRONZE, t) for t in SOURCE_TABLES}
-    results = []
+    loaders = {}
     for table, build in SILVER_BUILDERS.items():
         df = build(bronze[table], wh.as_of) if table == "erp_cust_az12" else build(bronze[table])
         stamped = stamp_load_time(df, wh.load_time, LOAD_TIME_COLUMN)
-        rows = wh.timed_load(SILVER, table, lambda s=stamped, t=table: wh.refresh_table(s, SILVER, t))
-        results.append((table, rows))
-    return wh.spark.createDataFrame(results, "table_name string, rows_loaded bigint")
+        loaders[table] = lambda s=stamped, t=table: wh.timed_load(SILVER, t, lambda: wh.refresh_table(s, SILVER, t))
+    # Each load reads only its own bronze table, so the six run as concurrent jobs.
+    loaded = run_concurrently(loaders)
+    return wh.spark.createDataFrame([(t, loaded[t]) for t in SILVER_BUILDERS], "table_name string, rows_loaded bigint")
 
 
 def _silver_inputs(wh: Warehouse, silver: Mapping[str, DataFrame] | None) -> dict:

@@ -8,6 +8,7 @@ taken with an :class:`~pyspark.sql.Observation` during the write itself, not by
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -80,6 +81,9 @@ class Warehouse:
     def __post_init__(self):
         self.root = self.root.rstrip("/")
         self._databases: set[str] = set()
+        # Independent table loads may run as concurrent Spark jobs; catalog changes and audit
+        # appends are serialised, the table writes themselves are not.
+        self._catalog_lock = threading.RLock()
 
     # -- naming -------------------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -90,9 +94,10 @@ class Warehouse:
 
     def ensure_database(self, layer: str) -> str:
         db = self.database(layer)
-        if db not in self._databases:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
-            self._databases.add(db)
+        with self._catalog_lock:
+            if db not in self._databases:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
+                self._databases.add(db)
         return db
 
     def exists(self, layer: str, table: str) -> bool:
@@ -107,6 +112,10 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
     def _point_table_at(self, layer: str, table: str, path: str) -> None:
+        with self._catalog_lock:
+            self._point_table_at_locked(layer, table, path)
+
+    def _point_table_at_locked(self, layer: str, table: str, path: str) -> None:
         name = _q(self.table_name(layer, table))
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -175,7 +184,8 @@ class Warehouse:
         """Append one audit row for a table load."""
         row = [(self.run_id, layer, table, None if rows is None else int(rows), float(seconds), status, error,
                 dt.datetime.now().replace(microsecond=0))]
-        self.append_table(self.spark.createDataFrame(row, AUDIT_SCHEMA), self.AUDIT_LAYER, self.AUDIT_TABLE)
+        with self._catalog_lock:
+            self.append_table(self.spark.createDataFrame(row, AUDIT_SCHEMA), self.AUDIT_LAYER, self.AUDIT_TABLE)
 
     def audit(self) -> DataFrame:
         """The load audit trail (empty before the first load)."""
@@ -195,6 +205,26 @@ class Warehouse:
         return rows
 
 
+def run_concurrently(tasks: dict) -> dict:
+    """Run independent loads (name -> callable) as concurrent Spark jobs; return name -> result.
+
+    Every task runs to its end; the first failure is raised afterwards.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    results, errors = {}, []
+    for name, future in futures.items():
+        try:
+            results[name] = future.result()
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
+
+
 def table_ddl(schema: T.StructType) -> str:
     """Column definitions for ``CREATE TABLE`` from a schema."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
