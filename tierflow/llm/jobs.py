@@ -8,9 +8,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.llm.common import crc_of_id, text_of
 from tierflow.llm.exact_dedup import exact_duplicates
+from tierflow.llm.fingerprints import as_text, fingerprint_documents, likeness, with_next_by_id
+from tierflow.llm.language import fit_language_model, identify_language
 from tierflow.llm.line_dedup import drop_repeated_lines
+from tierflow.llm.mixing import mix_sources
 from tierflow.llm.packing import pack_documents
+from tierflow.llm.personal_data import find_personal_data
 from tierflow.sources.tables import read_table
 
 
@@ -29,6 +34,47 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they show texts to be.
+
+    The edit replaces the last third of a text by the start of the next document (by descending id).
+    """
+    docs = _documents(spark, tables).select("doc_id", text_of("text").alias("text"))
+    own = fingerprint_documents(docs).drop("fingerprint")
+    pairs = with_next_by_id(own, "doc_id", {"next_text": "text", "next_lanes": "lanes", "next_passages": "n_passages"})
+    n = F.length("text")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.left("text", n - third), F.left("next_text", third))
+    both = pairs.select("doc_id", n.cast("long").alias("n_chars"), F.col("lanes").alias("own_lanes"),
+                        F.col("n_passages").alias("own_passages"), "next_lanes", "next_passages", edited.alias("text"))
+    out = fingerprint_documents(both)
+    return out.select(
+        "doc_id", "n_chars", F.sha2("text", 256).alias("edited_sha256"), as_text(F.col("own_lanes")).alias("fingerprint"),
+        F.col("fingerprint").alias("edited_fingerprint"),
+        likeness(F.col("own_lanes"), F.col("own_passages"), F.col("lanes"), F.col("n_passages")).alias("near_edited"),
+        likeness(F.col("own_lanes"), F.col("own_passages"), F.col("next_lanes"), F.col("next_passages")).alias("near_next"))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where e-mail, IP, card and phone data lies in each document."""
+    out = find_personal_data(_documents(spark, tables))
+    return out.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def language(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, by a model that never saw a third of them."""
+    docs = _documents(spark, tables)
+    held_out = F.coalesce(crc_of_id("doc_id") % 3 == 1, F.lit(False))
+    model = fit_language_model(docs.where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document enter a mix with sources weighted 1, 2, 3 in turn."""
+    out = mix_sources(_documents(spark, tables))
+    return out.select("doc_id", "size", "source_size", "target", "taken")
+
+
 def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_duplicates(_documents(spark, tables))
