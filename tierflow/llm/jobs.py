@@ -14,8 +14,10 @@ from tierflow.llm.fingerprints import as_text, fingerprint_documents, likeness,
 from tierflow.llm.language import fit_language_model, identify_language
 from tierflow.llm.line_dedup import drop_repeated_lines
 from tierflow.llm.mixing import mix_sources
+from tierflow.llm.near_dedup import near_duplicates
 from tierflow.llm.packing import pack_documents
 from tierflow.llm.personal_data import find_personal_data
+from tierflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from tierflow.sources.tables import read_table
 
 
@@ -69,6 +71,21 @@ def language(spark: SparkSession, tables: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw a quarter of the labels."""
+    docs = _documents(spark, tables)
+    labels = read_table(spark, tables, "labels").where((crc_of_id("doc_id") % 4 != 2) & F.col("toxic").isNotNull())
+    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    held_out = F.coalesce(crc_of_id("doc_id") % 4 == 2, F.lit(False))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates(_documents(spark, tables), words=3, similarity=0.85)
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document enter a mix with sources weighted 1, 2, 3 in turn."""
     out = mix_sources(_documents(spark, tables))
