@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import store, text_of
+from tierflow.llm.common import text_of
 
 WORDS = 16  # longs in a fingerprint; each holds four lanes of 15 bits
 LANES = 4 * WORDS
@@ -93,34 +93,28 @@ def with_next_by_id(docs: DataFrame, id_col: str, columns: dict[str, str]) -> Da
     """Fetch ``columns`` (output name: source name) of the next row by descending id; after the last
     row comes the first. The id column must be a number; NULL ids come last.
 
-    Rows go to ranges of ids, each sorted by itself; the row that follows a range is the first of
-    the next one. The range bounds are percentiles of the ids, so no range holds much more than its
-    share, and every range adds one row to the small table of first rows.
+    Rows go to ranges of ids, each sorted by itself. The row that follows a range is the largest of
+    the next one, so that row also visits the range before. The bounds are percentiles of the ids:
+    no range holds much more than its share.
     """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
-    marks = docs.agg(F.percentile_approx(key, [k / n for k in range(1, n)] or [0.5], 10_000)).first()[0] or []
-    bounds = sorted(set(marks))
-    # Position among the bounds by bisection, written as nested conditions.
+    marks, top = docs.agg(F.percentile_approx(key, [k / n for k in range(1, n)] or [0.5], 10_000), F.max(key)).first()
+    # Each bound is the largest id of its range; the last range ends with the largest of all.
+    bounds = sorted({m for m in marks or [] if m < top})
 
     def place(lo: int, hi: int) -> Column:
+        """The range of a row, found by bisection in nested conditions."""
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
         return F.when(F.col("_key") > F.lit(bounds[mid]), place(mid + 1, hi)).otherwise(place(lo, mid))
 
-    ranged = docs.withColumn("_key", key).withColumn("_range", place(0, len(bounds)))
+    visited = F.when(F.col("_key") == top, F.lit(0)).when(F.col("_key").isin(bounds), F.col("_range") + 1)
+    placed = docs.withColumn("_key", key).withColumn("_range", place(0, len(bounds))).select(
+        "*", F.posexplode(F.array_compact(F.array(F.col("_range"), visited))).alias("_guest", "_in"))
     value = F.struct(*[F.col(src).alias(out) for out, src in columns.items()])
-    order = Window.partitionBy("_range").orderBy(F.col("_key").desc(), F.hash(*columns.values()))
-    within = ranged.select("*", F.lead(value).over(order).alias("_next"), F.row_number().over(order).alias("_at"))
-    held = store(within, "next-rows")
-    firsts = held.where("_at = 1").select("_range", value.alias("_first"))
-    ranges = sorted((r[0] for r in firsts.select("_range").collect()), reverse=True)
-    follows = spark.createDataFrame(
-        [(r, ranges[(k + 1) % len(ranges)]) for k, r in enumerate(ranges)], "_range int, _after int")
-    after = follows.join(firsts.withColumnRenamed("_range", "_after"), "_after").select(
-        F.col("_range").alias("_of"), "_first")
-    joined = held.join(after, (F.col("_range") == F.col("_of")) & F.col("_next").isNull(), "left")
-    found = F.coalesce(F.col("_next"), F.col("_first"))
-    return joined.select(*docs.columns, *[found[out].alias(out) for out in columns])
+    order = Window.partitionBy("_in").orderBy("_guest", F.col("_key").desc(), F.hash(*columns.values()))
+    found = placed.select(*docs.columns, "_guest", F.lead(value).over(order).alias("_next")).where("_guest = 0")
+    return found.select(*docs.columns, *[F.col("_next")[out].alias(out) for out in columns])
