@@ -17,6 +17,7 @@ from tierflow.llm.mixing import mix_sources
 from tierflow.llm.near_dedup import near_duplicates
 from tierflow.llm.packing import pack_documents
 from tierflow.llm.personal_data import find_personal_data
+from tierflow.llm.scoring import score_documents
 from tierflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from tierflow.sources.tables import read_table
 
@@ -101,3 +102,11 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     out = pack_documents(_documents(spark, tables), word_tokenizer())
     return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each text is under a model of nine tenths of the documents."""
+    held_out = F.coalesce(crc_of_id("doc_id") % 10 == 0, F.lit(False))
+    out = score_documents(_documents(spark, tables), ~held_out)
+    return out.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                      "base_score", "score")
