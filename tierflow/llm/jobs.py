@@ -107,6 +107,6 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How probable each text is under a model of nine tenths of the documents."""
     held_out = F.coalesce(crc_of_id("doc_id") % 10 == 0, F.lit(False))
-    out = score_documents(_documents(spark, tables), ~held_out)
+    out = score_documents(_documents(spark, tables), ~held_out, class_col="lang")
     return out.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                       "base_score", "score")

@@ -8,16 +8,18 @@ sizes, drops candidates that are far too different; the full sets decide about t
 
 Within a band's bucket, documents are compared with one hub rather than with each other. Distances
 between sets obey the triangle inequality, so a pair can only be missed that way if both documents
-lie about equally far from the hub and are not connected yet; exactly those pairs are compared in
-a second pass.
+lie about equally far from the hub and are not connected yet. Such documents meet further hubs, and
+in the end every document that they may still be linked with.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from tierflow.llm.common import map_batches, store, text_of
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 BASE = 1.001
+FILTER_BITS = 1 << 26  # 8 MB, whatever the input
+HUBS, ROUNDS = 4, 6
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 _RANDOM = np.random.default_rng(20240229)
 _MULTIPLY = _RANDOM.integers(1, 1 << 32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -110,6 +114,43 @@ def components(links: DataFrame) -> DataFrame:
         edges = new
 
 
+def _places(ids: np.ndarray) -> list[np.ndarray]:
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return [(mixed >> np.uint64(k)) & np.uint64(FILTER_BITS - 1) for k in (3, 35)]
+
+
+def _held(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    found = np.ones(len(ids), bool)
+    for at in _places(ids):
+        found &= (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return found
+
+
+def id_filter(ids: DataFrame) -> bytes:
+    """A Bloom filter (``FILTER_BITS`` bits) of the ids in the only column, merged slice by slice."""
+    width = FILTER_BITS // 8 // 64
+
+    def fill(batches):
+        bits = np.zeros(FILTER_BITS, bool)
+        for b in batches:
+            for at in _places(np.array(b["id"], np.int64)):
+                bits[at] = True
+        table = np.packbits(bits, bitorder="little")
+        for k in range(64):
+            if (part := table[k * width:(k + 1) * width]).any():
+                yield {"slice": [k], "bits": [zlib.compress(part.tobytes(), 1)]}
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(zlib.decompress(x), np.uint8) for x in rows["bits"]]
+        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "bits": [zlib.compress(np.bitwise_or.reduce(parts).tobytes(), 1)]})
+
+    table = bytearray(FILTER_BITS // 8)
+    merged = map_batches(ids, "slice int, bits binary", fill).groupBy("slice").applyInPandas(merge, "slice int, bits binary")
+    for row in merged.collect():
+        table[row["slice"] * width:(row["slice"] + 1) * width] = zlib.decompress(row["bits"])
+    return bytes(table)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``similarity`` between shingle sets.
@@ -120,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows that repeat an id are separate documents with the same number. Rows without an id come
     last in a group. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
-    hundredths = round(similarity * 100)
+    spark, hundredths = docs.sparkSession, round(similarity * 100)
     base = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"), text_of(text_col).alias("text"))
 
     def digests(batches):
@@ -149,10 +190,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1")
     members = store(placed.join(hubs.drop("held"), "bucket").where(F.col("node") != F.col("hub")), "buckets")
 
-    full = map_batches(base, "id long, set binary, elements binary", lambda batches: (
-        {"id": b["id"], "set": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-         "elements": [s.tobytes() for s in sets]}
-        for b in batches for sets in [[shingles(t, words) for t in b["text"]]]))
+    def full_sets(needed: DataFrame) -> DataFrame:
+        """The sets of the needed nodes, and of a few others that a Bloom filter lets through."""
+        shared = spark.sparkContext.broadcast(id_filter(needed.select("a.id")))
+
+        def rebuild(batches):
+            table = np.frombuffer(shared.value, np.uint8)
+            for b in batches:
+                wanted = np.flatnonzero(_held(table, np.array(b["id"], np.int64)))
+                sets = [shingles(b["text"][k], words) for k in wanted]
+                yield {"id": [b["id"][k] for k in wanted], "elements": [s.tobytes() for s in sets],
+                       "set": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]}
+
+        return map_batches(base, "id long, set binary, elements binary", rebuild)
 
     def compared(pairs: DataFrame, label: str) -> DataFrame:
         """Distances of pairs of nodes (``a``, ``b``): exact up to 2 (1 - similarity), else estimated or above."""
@@ -172,7 +222,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         # Five standard errors below the pairs that matter; none of those is given up.
         doubtful = guessed.where(F.col("likely") >= 2 * similarity - 1 - 0.2)
         needed = doubtful.select("a").unionByName(doubtful.select(F.col("b").alias("a"))).distinct()
-        sets = store(full.select(F.struct("id", "set").alias("a"), "elements").join(needed, "a", "left_semi")
+        sets = store(full_sets(needed).select(F.struct("id", "set").alias("a"), "elements").join(needed, "a", "left_semi")
                      .dropDuplicates(["a"]), f"{label}-sets")
         both = doubtful.join(sets.toDF("a", "e_a"), "a").join(sets.toDF("b", "e_b"), "b")
 
@@ -195,13 +245,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = first.where("linked").select("a", "b")
     groups = components(links)
 
-    # Second pass: members whose group is not the hub's, with those of the same bucket they may still reach.
-    known = members.join(first.select(F.col("a").alias("node"), F.col("b").alias("hub"), "distance"), ["node", "hub"], "left")
-    group = groups.select(F.col("node"), "component")
-    named = known.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")).join(
-        group.toDF("hub", "hub_component"), "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
-    named = store(named.select("bucket", "node", "component", (F.col("component") != F.col("hub_component")).alias("apart"),
-                               F.coalesce("distance", F.lit(1.0)).alias("distance")), "bucket-groups")
+    # Members whose group is not the hub's meet other members of the hub's group, a few in each round,
+    # as long as comparing them with all members of their buckets would take more pairs than there are members.
+    known = store(members.join(first.select(F.col("a").alias("node"), F.col("b").alias("hub"), "distance"),
+                               ["node", "hub"], "left").unionByName(
+        members.select("bucket", F.col("hub").alias("node"), "hub").distinct().withColumn("distance", F.lit(0.0))), "members")
+    size = known.count()
+    for turn in range(ROUNDS + 1):
+        group = groups.select("node", "component")
+        named = known.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")).join(
+            group.toDF("hub", "hub_component"), "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
+        named = store(named.select("bucket", "node", "component", (F.col("component") != F.col("hub_component")).alias("apart"),
+                                   F.coalesce("distance", F.lit(1.0)).alias("distance")), "bucket-groups")
+        # Beyond twice the reach from the hub, nothing in the hub's group near the hub can link.
+        near = F.col("apart") & (F.col("distance") <= 2 * (1 - similarity))
+        open_ = named.groupBy("bucket").agg(F.sum(near.cast("long")).alias("near"), F.count("*").alias("all")).agg(
+            F.coalesce(F.sum(F.col("near") * F.col("all")), F.lit(0))).first()[0]
+        if open_ <= size or turn == ROUNDS:
+            break
+        hubs = [F.min_by("node", F.xxhash64("node", F.lit(turn * HUBS + k))) for k in range(HUBS)]
+        picked = named.where(~F.col("apart")).groupBy("bucket").agg(F.array(*hubs).alias("hubs"))
+        pairs = named.where(near).join(picked, "bucket").select(F.col("node").alias("a"), F.explode("hubs").alias("b")).distinct()
+        links = store(links.unionByName(compared(store(pairs, "more-pairs"), "more").where("linked").select("a", "b")), "all-links")
+        groups = components(links)
+
+    # Last pass: whoever is still apart, with all members of the same bucket that it may still reach.
     loose = named.where("apart").select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"),
                                         F.col("distance").alias("far_a"))
     other = named.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("distance").alias("far_b"))

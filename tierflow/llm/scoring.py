@@ -166,7 +166,8 @@ def sequence_scores(counted: DataFrame) -> DataFrame:
     return kept.groupBy("shard").applyInPandas(costs, "seq long, cost double")
 
 
-def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
+                    class_col: str | None = None, max_classes: int = 16) -> DataFrame:
     """Score every text with a model of the texts for which ``learn`` is true.
 
     A text is a sequence of words (A-Z lower-cased) and one end. Returns one row per input row: the
@@ -175,12 +176,22 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     ``score`` (log10 probability under the model: bytes, so a new word costs only what its letters do).
     ``learned`` repeats the condition.
 
+    With ``class_col`` (such as the language), word frequencies are kept for each of the
+    ``max_classes`` most frequent classes of the training texts, all others together, and a text's
+    probability is the mixture over all classes. A text's own class is not looked at.
+
     A NULL text counts as empty: just its end. A NULL condition counts as false. Repeated rows are
     counted and scored each. Other columns are ignored, whatever their names. An empty table gives
     no rows; without training texts every estimate starts from nothing.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"),
-                       text_of(text_col).alias("text"))
+    learned = F.coalesce(learn, F.lit(False))
+    classes = [] if class_col is None else [r[0] for r in docs.where(learned).groupBy(F.col(class_col).cast("string")).count()
+                                            .orderBy(F.desc("count"), class_col).limit(max_classes).collect()]
+    of = F.lit(len(classes))
+    for k, name in enumerate(classes):
+        of = F.when(F.col(class_col).cast("string").eqNullSafe(F.lit(name)), k).otherwise(of)
+    width = len(classes) + 1
+    rows = docs.select(F.col(id_col).alias("id"), learned.alias("learned"), of.alias("class"), text_of(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def blocks(batches):
@@ -190,18 +201,18 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         held: list[tuple] = []
 
         def close():
-            learned = np.zeros(len(words), np.int64)
+            learned = np.zeros((len(words), width), np.int64)
             out = {"block": [], "id": [], "learned": [], "words": [], "times": [], "vocabulary": []}
-            for i, yes, text_words in held:
+            for i, yes, kind_of, text_words in held:
                 ids, times = np.unique(np.array(text_words, np.uint32), return_counts=True)
                 if yes:
-                    learned[ids] += times
+                    learned[ids, kind_of] += times
                 for name, value in (("block", block + number), ("id", i), ("learned", yes), ("words", ids.tobytes()),
                                     ("times", times.astype(np.uint32).tobytes()), ("vocabulary", None)):
                     out[name].append(value)
             listed = list(words)
             for k in range(0, len(listed), 50_000):
-                part = [{"word": w, "number": k + j, "n": int(n)}
+                part = [{"word": w, "number": k + j, "n": int(n.sum()), "by": n.tolist()}
                         for j, (w, n) in enumerate(zip(listed[k:k + 50_000], learned[k:k + 50_000], strict=True))]
                 for name, value in (("block", block + number), ("id", None), ("learned", None), ("words", None),
                                     ("times", None), ("vocabulary", part)):
@@ -209,10 +220,10 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
             return out
 
         for b in batches:
-            for i, yes, text in zip(b["id"], b["learned"], b["text"], strict=True):
+            for i, yes, kind_of, text in zip(b["id"], b["learned"], b["class"], b["text"], strict=True):
                 found = [words.setdefault(w, len(words)) for w in _WORD.findall(text.encode().lower())]
                 found.append(words.setdefault(_END, len(words)))
-                held.append((i, yes, found))
+                held.append((i, yes, kind_of, found))
                 if len(words) > BLOCK_WORDS:
                     yield close()
                     number, words, held = number + 1, {}, []
@@ -220,9 +231,11 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
             yield close()
 
     split = store(map_batches(rows, f"block long, id {kind}, learned boolean, words binary, times binary, "
-                                    "vocabulary array<struct<word:binary,number:int,n:long>>", blocks), "word-blocks")
+                                    "vocabulary array<struct<word:binary,number:int,n:long,by:array<long>>>", blocks), "word-blocks")
     listed = split.where("vocabulary is not null").select("block", F.explode("vocabulary").alias("v")).select("block", "v.*")
-    counts = store(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counts = store(listed.groupBy("word").agg(F.sum("n").alias("n"), F.array(
+        *[F.sum(F.col("by")[k]) for k in range(width)]).alias("by")), "words")
+    sizes = np.array(counts.agg(F.array(*[F.coalesce(F.sum(F.col("by")[k]), F.lit(0)) for k in range(width)])).first()[0], float)
     total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)),
                                        F.count(F.when(F.col("n") == 1, 1))).first()
     spelling = (once + 1) / (total + 1)  # how often a word is new, as words seen once suggest
@@ -244,22 +257,24 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         found, starts = word_sequences(list(words["word"]))
         known = known.sort_values("seq")
         cost = known["cost"].to_numpy()[np.searchsorted(known["seq"].to_numpy(), found.astype(np.int64))]
-        return pd.DataFrame({"word": words["word"], "n": words["n"], "cost": np.add.reduceat(cost, starts)})
+        return pd.DataFrame({"word": words["word"], "n": words["n"], "by": words["by"], "cost": np.add.reduceat(cost, starts)})
 
     words = grouped.groupBy("part").cogroup(asked.select("part", "seq").join(costs, "seq").groupBy("part")).applyInPandas(
-        spelled, "word binary, n long, cost double")
-    back = listed.select("block", "word", "number").join(words, "word").select("block", "number", "n", "cost")
+        spelled, "word binary, n long, by array<long>, cost double")
+    back = listed.select("block", "word", "number").join(words, "word").select("block", "number", words["n"], words["by"], "cost")
 
     def added(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("number")
-        n = known["n"].to_numpy()
-        cost = np.logaddexp(np.log(spelling) + known["cost"].to_numpy(),
-                            np.log(np.maximum((1 - spelling) * n / max(total, 1), 1e-300))) / np.log(10)
+        n, by = known["n"].to_numpy(), np.array(known["by"].tolist(), float).reshape(-1, width)
+        repeated = np.log(np.maximum((1 - spelling) * by / np.maximum(sizes, 1), 1e-300))
+        cost = np.logaddexp(np.log(spelling) + known["cost"].to_numpy()[:, None], repeated)
+        prior = np.log((sizes + 1e-3) / (sizes + 1e-3).sum())
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         out = []
         for at, times in zip(texts["words"], texts["times"], strict=True):
             at, times = np.frombuffer(at, np.uint32), np.frombuffer(times, np.uint32).astype(np.int64)
-            out.append((times.sum(), times[n[at] > 0].sum(), times @ base[at], times @ cost[at]))
+            out.append((times.sum(), times[n[at] > 0].sum(), times @ base[at],
+                        np.logaddexp.reduce(prior + times @ cost[at]) / np.log(10)))
         result = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
         return pd.concat([texts[["id", "learned"]].reset_index(drop=True), result], axis=1)
 
