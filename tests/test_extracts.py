@@ -15,9 +15,14 @@ INT_RANGE = {"int": (-2**31, 2**31 - 1), "bigint": (-2**63, 2**63 - 1)}
 
 
 def _split(text: str) -> list[str]:
-    cuts = [i for i, ch in enumerate(text) if ch == "," and text[i + 1:].count('"') % 2 == 0]
-    bounds = [-1, *cuts, len(text)]
-    return [text[a + 1:b] for a, b in zip(bounds, bounds[1:])]
+    fields, quoted = [""], False
+    for ch in text:
+        if ch == "," and not quoted:
+            fields.append("")
+            continue
+        quoted ^= ch == '"'
+        fields[-1] += ch
+    return fields
 
 
 def _field(raw: str):

@@ -42,4 +42,5 @@ def amount_breaks_rule(
     else:
         bad_sign = (s <= 0) | (q <= 0) | (p <= 0)
     any_null = s.isNull() | q.isNull() | p.isNull()
-    return any_null | F.coalesce(bad_sign | (s != q * p), F.lit(True))
+    # As bigint: a corrupt line must be reported, not stop the check by an overflow.
+    return any_null | F.coalesce(bad_sign | (s != q.cast("long") * p.cast("long")), F.lit(True))

@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from tierflow.functions._util import as_col
 
-# A comma followed by an even number of double quotes up to the end of the line stands
-# outside any quoted field.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field behind its comma, read from left to right: text without quotes, and quoted parts that
+# end at the next quote or, if none follows, at the end of the line. Nothing is ever read twice.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 # Accepted text shapes per bronze type; the value must also convert.
 _SHAPES = {
@@ -44,7 +44,8 @@ def split_fields(text: Column | str) -> Column:
     lines with a quote pay for the quote-aware pattern.
     """
     text = as_col(text)
-    quoted = F.transform(F.split(text, _UNQUOTED_COMMA, -1), lambda f: F.nullif(_strip_enclosing_quotes(f), F.lit("")))
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    quoted = F.transform(found, lambda f: F.nullif(_strip_enclosing_quotes(f), F.lit("")))
     plain = F.transform(F.split(text, ",", -1), lambda f: F.nullif(f, F.lit("")))
     return F.when(text.contains('"'), quoted).otherwise(plain)
 

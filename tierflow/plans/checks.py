@@ -303,12 +303,13 @@ def extract_bronze_reconciliation(classified_lines: DataFrame, bronze: dict) ->
 
 def customer_country_changes(locations: DataFrame) -> DataFrame:
     """Customer numbers whose silver location rows name more than one country, with the sorted
-    distinct countries.
+    distinct countries. Rows without a customer number or a known country do not count.
 
     Rows are reduced to distinct (customer, country) pairs first, so each customer's list holds
     at most the distinct countries, however many location rows repeat.
     """
-    pairs = locations.select("cid", "cntry").distinct()
+    known = locations.where(F.col("cid").isNotNull() & (F.col("cntry") != "n/a"))
+    pairs = known.select("cid", "cntry").distinct()
     per_customer = pairs.groupBy("cid").agg(F.count(F.lit(1)).alias("n_countries"),
                                             F.sort_array(F.collect_list("cntry")).alias("countries"))
     return per_customer.where(F.col("n_countries") > 1)

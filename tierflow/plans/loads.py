@@ -6,7 +6,9 @@ timed and recorded in the warehouse's audit table, failures included (then re-ra
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,18 @@ class LoadError(RuntimeError):
     """A table load was refused or failed; the previous table stays readable."""
 
 
+@contextmanager
+def _failure_recorded(wh: Warehouse, tables: Iterable[str]):
+    """Record a failure of work that several bronze tables share as a failed load of each."""
+    start = time.monotonic()
+    try:
+        yield
+    except Exception as exc:
+        for table in tables:
+            wh.record_load(BRONZE, table, None, time.monotonic() - start, "failed", f"{type(exc).__name__}: {exc}")
+        raise
+
+
 def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None) -> DataFrame:
     """Full reload of the six bronze tables from delivered extract lines.
 
@@ -43,10 +57,12 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None)
     # Accepted lines need only their fields; the raw text is kept for rejected lines alone, so
     # the staged copy is about the size of the input rather than twice it.
     text = F.when(F.col("reason").isNotNull(), F.col("text")).alias("text")
-    parsed.select("file_name", "line_no", "kind", text, "is_data", "fields", "reason").write.partitionBy(
-        "kind").parquet(staging)
-    staged = spark.read.parquet(staging)
+    to_stage = parsed.select("file_name", "line_no", "kind", text, "is_data", "fields", "reason")
     try:
+        with _failure_recorded(wh, [k.table for k in EXTRACT_KINDS]):
+            to_stage.write.partitionBy("kind").parquet(staging)
+            # With the schema declared, a delivery without data lines reads as an empty table.
+            staged = spark.read.schema(to_stage.schema).parquet(staging)
         wh.timed_load(BRONZE, REJECTS_TABLE, lambda: wh.refresh_table(rejected_lines(staged), BRONZE, REJECTS_TABLE))
         rejected = {r["kind"]: r["n"] for r in
                     wh.read(BRONZE, REJECTS_TABLE).groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -88,7 +104,8 @@ def load_bronze_files(wh: Warehouse, source_dir: str, max_errors: int | None = N
     try:
         for k in EXTRACT_KINDS:
             path, pattern = locate(k)
-            load = ingest_csv(spark, path, k.schema, f"{staging_root}/{k.table}", sep, None, pattern)
+            with _failure_recorded(wh, [k.table]):
+                load = ingest_csv(spark, path, k.schema, f"{staging_root}/{k.table}", sep, None, pattern)
             reject_parts.append(load.rejects.withColumn("table_name", F.lit(k.table)))
             if max_errors is not None and load.rejected > max_errors:
                 wh.record_load(BRONZE, k.table, None, 0.0, "failed",
@@ -116,13 +133,15 @@ def load_silver(wh: Warehouse, bronze: Mapping[str, DataFrame] | None = None) ->
     The six loads are independent. Returns ``(table_name, rows_loaded)``.
     """
     bronze = bronze or {t: wh.read(BRONZE, t) for t in SOURCE_TABLES}
-    loaders = {}
-    for table, build in SILVER_BUILDERS.items():
+
+    def load(table: str) -> int:
+        build = SILVER_BUILDERS[table]
         df = build(bronze[table], wh.as_of) if table == "erp_cust_az12" else build(bronze[table])
-        stamped = stamp_load_time(df, wh.load_time, LOAD_TIME_COLUMN)
-        loaders[table] = lambda s=stamped, t=table: wh.timed_load(SILVER, t, lambda: wh.refresh_table(s, SILVER, t))
-    # Each load reads only its own bronze table, so the six run as concurrent jobs.
-    loaded = run_concurrently(loaders)
+        return wh.refresh_table(stamp_load_time(df, wh.load_time, LOAD_TIME_COLUMN), SILVER, table)
+
+    # Each load reads only its own bronze table, so the six run as concurrent jobs. Planning a table
+    # belongs to its load: it can run jobs and fail like the write.
+    loaded = run_concurrently({t: lambda t=t: wh.timed_load(SILVER, t, lambda: load(t)) for t in SILVER_BUILDERS})
     return wh.spark.createDataFrame([(t, loaded[t]) for t in SILVER_BUILDERS], "table_name string, rows_loaded bigint")
 
 
@@ -218,8 +237,6 @@ def sales_quarantine(wh: Warehouse, sales: DataFrame, products: DataFrame, custo
     clean_schema = T.StructType([f for f in sales.schema.fields])
     quarantine_schema = T.StructType([*sales.schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
     for table, flag, schema in ((CLEAN_TABLE, "false", clean_schema), (QUARANTINE_TABLE, "true", quarantine_schema)):
-        if wh.exists(SILVER, table):
-            wh.spark.sql(f"DROP TABLE `{wh.database(SILVER)}`.`{table}`")
         wh.publish_version(SILVER, table, f"{path}/quarantined={flag}", schema)
     return wh.read(SILVER, QUARANTINE_TABLE)
 

@@ -168,13 +168,14 @@ def running_monthly_sales(sales: DataFrame, dim_products: DataFrame, dim_custome
 
 
 def category_share(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Each product category's share of total revenue (lines without an amount left out)."""
+    """Each product category's share of total revenue (lines without an amount left out);
+    NULL if the revenue adds up to 0."""
     priced = sales.where(F.col("sls_sales").isNotNull())
     star = _grouped_star(priced, dim_products, dim_customers, product_attrs={"category": "category"})
     per_cat = star.groupBy("category").agg(_sum("_amount", "total_sales"))
     # One row per category: the grand total is a window over a handful of aggregated rows.
     total = F.sum("total_sales").over(Window.partitionBy())
-    return per_cat.select("category", "total_sales", (F.col("total_sales") / total).cast("double").alias("share"))
+    return per_cat.select("category", "total_sales", F.try_divide(F.col("total_sales"), total).cast("double").alias("share"))
 
 
 def customer_retention_cohorts(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -111,13 +111,17 @@ class Warehouse:
         stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S")
         return f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def _point_table_at(self, layer: str, table: str, path: str) -> None:
+    def _point_table_at(self, layer: str, table: str, path: str, schema: T.StructType | None = None) -> None:
         with self._catalog_lock:
-            self._point_table_at_locked(layer, table, path)
+            self._point_table_at_locked(layer, table, path, schema)
 
-    def _point_table_at_locked(self, layer: str, table: str, path: str) -> None:
+    def _point_table_at_locked(self, layer: str, table: str, path: str, schema: T.StructType | None) -> None:
         name = _q(self.table_name(layer, table))
         if self.exists(layer, table):
+            known = {c.lower() for c in self.read(layer, table).columns}
+            added = [f for f in (schema or self.spark.read.parquet(path).schema).fields if f.name.lower() not in known]
+            if added:  # the old version reads them as NULL until the location moves
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({table_ddl(T.StructType(added))})")
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.table_name(layer, table))
         else:
@@ -146,16 +150,17 @@ class Warehouse:
             name = _q(self.table_name(layer, table))
             self.spark.sql(f"CREATE TABLE {name} ({table_ddl(schema)}) USING parquet LOCATION '{path}'")
             return
-        self._point_table_at(layer, table, path)
+        self._point_table_at(layer, table, path, schema)
 
     def refresh_table(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's contents with ``df``; returns the rows written.
 
         The rows go to a new version folder; the catalog table is pointed at it only after the
-        write succeeded, so readers never see a half-written table.
+        write succeeded, so readers never see a half-written table. Columns that the table did not
+        have yet are added to it.
         """
         path, rows = self.write_version(df, layer, table)
-        self._point_table_at(layer, table, path)
+        self._point_table_at(layer, table, path, df.schema)
         return rows
 
     def append_table(self, df: DataFrame, layer: str, table: str) -> int:
@@ -199,7 +204,7 @@ class Warehouse:
         try:
             rows = load()
         except Exception as exc:
-            self.record_load(layer, table, None, time.monotonic() - start, "failed", f"{type(exc).__name__}: {exc}"[:2000])
+            self.record_load(layer, table, None, time.monotonic() - start, "failed", f"{type(exc).__name__}: {exc}")
             raise
         self.record_load(layer, table, rows, time.monotonic() - start, "ok")
         return rows
@@ -230,6 +235,12 @@ def table_ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, in whatever storage it lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (such as a staging area), through Hadoop's file system."""
     jvm = spark.sparkContext._jvm

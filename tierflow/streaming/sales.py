@@ -18,11 +18,17 @@ from tierflow.plans.gold import fact_sales as build_fact_sales
 from tierflow.plans.schemas import KIND_BY_NAME, SILVER_COLUMNS
 from tierflow.plans.silver import silver_sales
 from tierflow.sources import extracts
+from tierflow.sources.storage import is_folder
+from tierflow.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one raw table (``<tables_dir>/<name>.parquet``) as they appear."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    """Stream the Parquet files of one raw table as they appear; ``<tables_dir>/<name>.parquet``
+    is one file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return folder_stream(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
