@@ -101,9 +101,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     # What is missing to the target goes to the one document left whose size comes nearest to it.
     gaps = drawn.groupBy("source", "rest").agg(F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0)).alias("got"))
     gap = F.col("rest") - F.col("got")
-    left = drawn.where(~F.col("sampled")).select(F.col("source").alias("of"), "row", "size").join(
+    left = drawn.where(~F.col("sampled")).select(F.col("source").alias("of"), "row", "key", "size").join(
         gaps, F.col("of").eqNullSafe(F.col("source"))).where(F.abs(gap - F.col("size")) < gap)
-    fills = left.groupBy("source").agg(F.min_by("row", F.struct(F.abs(gap - F.col("size")), "row")).alias("fill"))
+    fills = left.groupBy("source").agg(F.min_by("row", F.struct(F.abs(gap - F.col("size")), "key", "row")).alias("fill"))
     done = drawn.join(fills.select("fill"), F.col("row") == F.col("fill"), "left")
     copies = F.least(F.col("epochs") + (F.col("sampled") & (F.col("size") > 0) | F.col("fill").isNotNull()).cast("int"),
                      F.lit(max_epochs))
