@@ -6,10 +6,10 @@ register-wise maximum, and registers agree about as often as sets overlap. Docum
 a whole band of registers are candidates; the likelihood of the registers' order, given both set
 sizes, drops candidates that are far too different; the full sets decide about the rest.
 
-Within a band's bucket, documents are compared with one hub rather than with each other. Distances
-between sets obey the triangle inequality, so a pair can only be missed that way if both documents
-lie about equally far from the hub and are not connected yet. Such documents meet further hubs, and
-in the end every document that they may still be linked with.
+Within a band's bucket, documents are compared with one hub rather than with each other. Two documents
+that both differ from the hub can only be linked if their differences from it largely coincide. So the
+documents around a hub that are not connected yet are matched by those differences: both must hold a
+common element among the first few, in an order that puts what the hub lacks first.
 """
 
 from __future__ import annotations
@@ -24,13 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import map_batches, store, text_of
+from tierflow.llm.common import discard, map_batches, store, text_of
 
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 BASE = 1.001
 FILTER_BITS = 1 << 26  # 8 MB, whatever the input
-HUBS, ROUNDS = 4, 6
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 _RANDOM = np.random.default_rng(20240229)
 _MULTIPLY = _RANDOM.integers(1, 1 << 32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -68,7 +67,7 @@ def sketch(elements: np.ndarray) -> np.ndarray:
         part ^= part >> np.uint32(15)
         np.minimum(low, part.min(0), out=low)
     draws = -np.log1p(-(low + 0.5) / 2.0**32)
-    return np.floor(1 - np.log(draws) / np.log(BASE)).astype(np.int32)
+    return np.floor(1 - np.log(draws) / np.log(BASE)).astype(np.int16)
 
 
 def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -151,6 +150,25 @@ def id_filter(ids: DataFrame) -> bytes:
     return bytes(table)
 
 
+def difference(a: np.ndarray, b: np.ndarray, common: np.ndarray, similarity: float) -> tuple[int, float, list[int], list[int]]:
+    """How set ``a`` differs from its hub ``b``, as far as a search for linked sets needs it.
+
+    Returns the size of the difference, the largest difference ``a`` may have from a linked set, and
+    the first elements of the difference with their places. Elements that the hub lacks come first.
+    A set that may be linked with another although their differences have nothing in common also
+    gets the element 0 at place -1.
+    """
+    apart = np.r_[np.setdiff1d(a, common, assume_unique=True), np.setdiff1d(b, common, assume_unique=True)]
+    ratio = (1 - similarity) / similarity
+    reach = ratio * len(a) + 1e-6
+    first = apart[:int(reach) + 1].view(np.int64).tolist()
+    places = list(range(len(first)))
+    linked = len(common) >= similarity * (len(common) + len(apart))
+    if len(apart) <= (ratio * reach if linked else reach):
+        first, places = [0, *first], [-1, *places]
+    return len(apart), reach, first, places
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``similarity`` between shingle sets.
@@ -180,7 +198,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def bands(batches):
         for b in batches:
-            registers = np.frombuffer(b"".join(b["registers"]), np.int32).reshape(-1, BANDS, ROWS)
+            registers = np.frombuffer(b"".join(b["registers"]), np.int16).reshape(-1, BANDS, ROWS)
             keys = [[xxhash.xxh3_64_intdigest(part.tobytes(), k) - (1 << 63) for k, part in enumerate(r)] for r in registers]
             yield {"id": np.repeat(np.array(b["id"], np.int64), BANDS), "set": [s for s in b["set"] for _ in range(BANDS)],
                    "bucket": [k for r in keys for k in r]}
@@ -190,98 +208,81 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1")
     members = store(placed.join(hubs.drop("held"), "bucket").where(F.col("node") != F.col("hub")), "buckets")
 
-    def full_sets(needed: DataFrame) -> DataFrame:
-        """The sets of the needed nodes, and of a few others that a Bloom filter lets through."""
-        shared = spark.sparkContext.broadcast(id_filter(needed.select("a.id")))
+    # Every member of a bucket with the bucket's hub, on their full sets.
+    pairs = store(members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
+    discard(members)
+    needed = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
+    shared = spark.sparkContext.broadcast(id_filter(needed.select("a.id")))
 
-        def rebuild(batches):
-            table = np.frombuffer(shared.value, np.uint8)
-            for b in batches:
-                wanted = np.flatnonzero(_held(table, np.array(b["id"], np.int64)))
-                sets = [shingles(b["text"][k], words) for k in wanted]
-                yield {"id": [b["id"][k] for k in wanted], "elements": [s.tobytes() for s in sets],
-                       "set": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]}
+    def rebuild(batches):
+        table = np.frombuffer(shared.value, np.uint8)
+        for b in batches:
+            wanted = np.flatnonzero(_held(table, np.array(b["id"], np.int64)))
+            found = [shingles(b["text"][k], words) for k in wanted]
+            yield {"id": [b["id"][k] for k in wanted], "elements": [s.tobytes() for s in found],
+                   "set": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found]}
 
-        return map_batches(base, "id long, set binary, elements binary", rebuild)
+    # The Bloom filter lets a few others through; the join drops them.
+    rebuilt = map_batches(base, "id long, set binary, elements binary", rebuild).select(F.struct("id", "set").alias("a"), "elements")
+    sets = store(rebuilt.join(needed, "a", "left_semi").dropDuplicates(["a"]), "sets")
+    kind = pairs.schema["a"].dataType.simpleString()
 
     def compared(pairs: DataFrame, label: str) -> DataFrame:
-        """Distances of pairs of nodes (``a``, ``b``): exact up to 2 (1 - similarity), else estimated or above."""
-        of = nodes.select("node", "n", "registers")
-        sketched = pairs.join(of.toDF("a", "n_a", "r_a"), "a").join(of.toDF("b", "n_b", "r_b"), "b")
-
-        def estimate(batches):
-            for b in batches:
-                ra, rb = (np.frombuffer(b"".join(b[k]), np.int32).reshape(-1, REGISTERS) for k in ("r_a", "r_b"))
-                na, nb = np.array(b["n_a"], float), np.array(b["n_b"], float)
-                yield {"pair": b["row"], "likely": likely_similarity(ra, rb, na, nb)}
-
-        kind = pairs.schema["a"].dataType.simpleString()
-        guessed = store(map_batches(
-            sketched.select(F.struct("a", "b").alias("row"), "n_a", "n_b", "r_a", "r_b"),
-            f"pair struct<a:{kind},b:{kind}>, likely double", estimate).select("pair.a", "pair.b", "likely"), label)
-        # Five standard errors below the pairs that matter; none of those is given up.
-        doubtful = guessed.where(F.col("likely") >= 2 * similarity - 1 - 0.2)
-        needed = doubtful.select("a").unionByName(doubtful.select(F.col("b").alias("a"))).distinct()
-        sets = store(full_sets(needed).select(F.struct("id", "set").alias("a"), "elements").join(needed, "a", "left_semi")
-                     .dropDuplicates(["a"]), f"{label}-sets")
-        both = doubtful.join(sets.toDF("a", "e_a"), "a").join(sets.toDF("b", "e_b"), "b")
+        """Whether the sets of the pairs (``a``, ``b``) are linked, and how ``a`` differs from ``b``."""
+        both = pairs.join(sets.toDF("a", "e_a"), "a").join(sets.toDF("b", "e_b"), "b")
 
         def confirm(batches):
             for b in batches:
-                common, union = [], []
+                linked, apart = [], []
                 for x, y in zip(b["e_a"], b["e_b"], strict=True):
                     x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                    common.append(len(np.intersect1d(x, y, assume_unique=True)))
-                    union.append(len(x) + len(y) - common[-1])
-                yield {"pair": b["row"], "common": common, "all": union}
+                    common = np.intersect1d(x, y, assume_unique=True)
+                    linked.append(100 * len(common) >= hundredths * (len(x) + len(y) - len(common)))
+                    apart.append(difference(x, y, common, similarity))
+                size, reach, first, places = zip(*apart, strict=True)
+                yield {"pair": b["row"], "linked": linked, "size": size, "reach": reach, "first": first, "places": places}
 
         exact = map_batches(both.select(F.struct("a", "b").alias("row"), "e_a", "e_b"),
-                            f"pair struct<a:{kind},b:{kind}>, common long, all long", confirm)
-        return store(exact.select("pair.a", "pair.b", (1 - F.col("common") / F.col("all")).alias("distance"),
-                                  (100 * F.col("common") >= hundredths * F.col("all")).alias("linked")), f"{label}-exact")
+                            f"pair struct<a:{kind},b:{kind}>, linked boolean, size long, reach double, "
+                            "first array<long>, places array<int>", confirm)
+        return store(exact.select("pair.*", "linked", "size", "reach", "first", "places"), label)
 
-    # First pass: every member of a bucket with the bucket's hub.
-    first = compared(members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
-    links = first.where("linked").select("a", "b")
+    around = compared(pairs, "hub-links")
+    links = around.where("linked").select("a", "b")
     groups = components(links)
 
-    # Members whose group is not the hub's meet other members of the hub's group, a few in each round,
-    # as long as comparing them with all members of their buckets would take more pairs than there are members.
-    known = store(members.join(first.select(F.col("a").alias("node"), F.col("b").alias("hub"), "distance"),
-                               ["node", "hub"], "left").unionByName(
-        members.select("bucket", F.col("hub").alias("node"), "hub").distinct().withColumn("distance", F.lit(0.0))), "members")
-    size = known.count()
-    for turn in range(ROUNDS + 1):
-        group = groups.select("node", "component")
-        named = known.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")).join(
-            group.toDF("hub", "hub_component"), "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
-        named = store(named.select("bucket", "node", "component", (F.col("component") != F.col("hub_component")).alias("apart"),
-                                   F.coalesce("distance", F.lit(1.0)).alias("distance")), "bucket-groups")
-        # Beyond twice the reach from the hub, nothing in the hub's group near the hub can link.
-        near = F.col("apart") & (F.col("distance") <= 2 * (1 - similarity))
-        open_ = named.groupBy("bucket").agg(F.sum(near.cast("long")).alias("near"), F.count("*").alias("all")).agg(
-            F.coalesce(F.sum(F.col("near") * F.col("all")), F.lit(0))).first()[0]
-        if open_ <= size or turn == ROUNDS:
-            break
-        hubs = [F.min_by("node", F.xxhash64("node", F.lit(turn * HUBS + k))) for k in range(HUBS)]
-        picked = named.where(~F.col("apart")).groupBy("bucket").agg(F.array(*hubs).alias("hubs"))
-        pairs = named.where(near).join(picked, "bucket").select(F.col("node").alias("a"), F.explode("hubs").alias("b")).distinct()
-        links = store(links.unionByName(compared(store(pairs, "more-pairs"), "more").where("linked").select("a", "b")), "all-links")
-        groups = components(links)
-
-    # Last pass: whoever is still apart, with all members of the same bucket that it may still reach.
-    loose = named.where("apart").select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"),
-                                        F.col("distance").alias("far_a"))
-    other = named.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("distance").alias("far_b"))
-    reach = 1 - similarity + 1e-9
-    # Distances estimated above the exact range are 1 here; they only ever exclude pairs with near members.
-    open_pairs = loose.join(other, "bucket").where(
-        (F.col("of_a") != F.col("of_b")) & (F.abs(F.col("far_a") - F.col("far_b")) <= reach)
-        & ((F.col("a") < F.col("b")) | (F.col("far_b") < 1))).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    second = compared(store(open_pairs, "open-pairs"), "open").where("linked").select("a", "b")
-    if second.limit(1).count():
-        groups = components(links.unionByName(second))
+    # Members around a hub that are not all connected yet: pairs whose differences from the hub may coincide.
+    of = groups.select("node", "component")
+    named = around.join(of.toDF("a", "of_a"), "a", "left").join(of.toDF("b", "of_b"), "b", "left").select(
+        F.col("b").alias("hub"), F.col("a").alias("node"), F.coalesce("of_a", "a").alias("component"),
+        F.coalesce("of_b", "b").alias("hub_component"), "size", "reach", F.arrays_zip("first", "places").alias("parts"))
+    open_ = named.where("component != hub_component").select("hub").distinct()
+    parts = store(named.join(open_, "hub", "left_semi").withColumn("part", F.explode("parts")).select(
+        F.xxhash64("hub", "part.first").alias("key"), F.col("part.places").alias("place"), "node", "component", "size", "reach"), "differences")
+    x, y = parts.alias("x"), parts.where("place <= reach / 2").alias("y")
+    # Linked sets share at least this many elements of their differences, all from the first shared one on.
+    least = (F.col("x.size") + F.col("y.size") - F.least("x.reach", "y.reach")) / 2
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    candidates = store(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+                              & (F.col("x.size") >= F.col("y.size")) & (rest >= least) & ((F.col("x.place") >= 0) | (least <= 0)))
+                       .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct(), "candidates")
+    discard(parts)
+
+    def estimate(batches):
+        for b in batches:
+            ra, rb = (np.frombuffer(b"".join(b[k]), np.int16).reshape(-1, REGISTERS) for k in ("r_a", "r_b"))
+            yield {"pair": b["row"], "likely": likely_similarity(ra, rb, np.array(b["n_a"], float), np.array(b["n_b"], float))}
+
+    sketched = nodes.select("node", "n", "registers")
+    guessed = map_batches(
+        candidates.join(sketched.toDF("a", "n_a", "r_a"), "a").join(sketched.toDF("b", "n_b", "r_b"), "b").select(
+            F.struct("a", "b").alias("row"), "n_a", "n_b", "r_a", "r_b"), f"pair struct<a:{kind},b:{kind}>, likely double", estimate)
+    # Five standard errors below the similarity asked for; no pair that matters is given up.
+    likely = guessed.where(F.col("likely") >= similarity - 5 * (similarity * (1 - similarity) / REGISTERS) ** 0.5)
+    more = compared(likely.select("pair.*"), "more-links").where("linked").select("a", "b")
+    if more.limit(1).count():
+        groups = components(links.unionByName(more))
+    discard(sets, pairs, candidates)
 
     smallest = nodes.select("set", "node", "id").join(groups, "node", "left").select(
         F.col("set").alias("of"), F.coalesce(F.col("component.id"), F.col("id")).alias("component"))
