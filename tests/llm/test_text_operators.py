@@ -13,7 +13,7 @@ from tierflow.llm.exact_dedup import exact_duplicates
 from tierflow.llm.language import fit_language_model, identify_language
 from tierflow.llm.line_dedup import drop_repeated_lines
 from tierflow.llm.mixing import mix_sources
-from tierflow.llm.near_dedup import components, near_duplicates
+from tierflow.llm.near_dedup import components, difference, near_duplicates
 from tierflow.llm.packing import fill_sequences
 from tierflow.llm.personal_data import find_personal_data
 from tierflow.llm.scoring import score_documents
@@ -181,3 +181,24 @@ def test_scores_prefer_the_training_vocabulary(spark, docs, empty):
     assert rows[45].score > rows[50].score
     assert score_documents(docs, F.col("doc_id") > 5).count() == len(TEXTS) + 1
     assert score_documents(empty, F.lit(True)).count() == 0
+
+
+def test_linked_sets_share_an_early_difference_from_their_hub():
+    """Sets around a hub, linked with each other but not both with the hub, always meet by their differences."""
+    rng, met = np.random.default_rng(5), 0
+    for _ in range(3000):
+        hub = np.unique(rng.integers(1, 1 << 62, 120).astype(np.uint64))
+        extra = rng.integers(1, 1 << 62, 40).astype(np.uint64)
+        core = np.r_[hub[int(rng.integers(0, 40)):], extra[:int(rng.integers(0, 30))]]
+        x, y = (np.unique(np.r_[core[rng.random(len(core)) > rng.random() * 0.1],
+                                rng.integers(1, 1 << 62, int(rng.integers(0, 8))).astype(np.uint64)]) for _ in range(2))
+        near = [len(np.intersect1d(a, b)) / len(np.union1d(a, b)) >= 0.85 for a, b in ((x, y), (x, hub), (y, hub))]
+        if not near[0] or (near[1] and near[2]):
+            continue
+        met += 1
+        (n, far_x, first_x, at_x), (m, far_y, first_y, at_y) = sorted(
+            (difference(a, hub, np.intersect1d(a, hub), 0.85) for a in (x, y)), key=lambda d: -d[0])
+        least = (n + m - min(far_x, far_y)) / 2
+        assert any(e == f and q <= far_y / 2 and min(n - p, m - q) >= least and (p >= 0 or least <= 0)
+                   for e, p in zip(first_x, at_x, strict=True) for f, q in zip(first_y, at_y, strict=True))
+    assert met > 100
