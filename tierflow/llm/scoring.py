@@ -17,6 +17,8 @@ words with their counts first. Words then travel as the distinct byte sequences
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -52,81 +54,96 @@ def word_sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
     def log_gamma(x):  # Stirling's series, after shifting small arguments up
-        shift = np.log(x) + np.log(x + 1) + np.log(x + 2) + np.log(x + 3)
         y = x + 4
-        return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - shift
+        return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(x * (x + 1) * (x + 2) * (x + 3))
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - 1.1447298858494002
 
 
-def _group(keys: np.ndarray):
+def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of runs in sorted keys, and each row's run."""
     new = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.zeros(0, bool)
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
+def _sums(starts: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    return [np.add.reduceat(c, starts) if len(starts) else c for c in columns]
+
+
 class Level:
     """The contexts of one depth for all bits of a byte: counts and weighted probabilities.
 
-    A key holds the context above eight bits that name the bit: a one and the bits before it.
+    A key names the bit (a one and the bits before it) in its highest byte; the context's bytes
+    follow, nearest first. So the contexts below a shorter one lie side by side in sorted keys.
+    ``parent`` is each context's place among those one byte shorter.
     """
 
-    def __init__(self, keys, zeros, ones, below):
-        self.keys, self.zeros, self.ones = keys, zeros, ones
+    def __init__(self, keys, zeros, ones, below, parent=None):
+        self.keys, self.zeros, self.ones, self.parent = keys, zeros, ones, parent
         own = _log_kt(zeros, ones)
         # Half the weight for the context itself, half for its longer ones; the deepest stands alone.
-        total = own if below is None else np.logaddexp(own, below) - np.log(2)
-        self.weighted = total
-        self.itself = np.zeros(len(keys)) if below is None else own - np.log(2) - total
+        self.weighted = own if below is None else np.logaddexp(own, below) - np.log(2)
+        self.itself = np.zeros(len(keys)) if below is None else np.exp(own - np.log(2) - self.weighted)
 
+    def shorter(self, depth: int) -> Level:
+        """The contexts of ``depth`` bytes, one less than here."""
+        keys = _cut(self.keys, depth)
+        starts, self.parent = _group(keys)
+        return Level(keys[starts], *_sums(starts, self.zeros, self.ones, self.weighted))
 
-def _bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte and each of its eight bits: the bit's name and the bit."""
-    shifts = np.arange(7, -1, -1)
-    v = values.astype(np.int64)[:, None]
-    return ((1 << (7 - shifts)) | (v >> (shifts + 1))).astype(np.uint64), (v >> shifts & 1)
 
+def _cut(keys: np.ndarray, depth: int) -> np.ndarray:
+    rest = np.uint64(8 * (DEPTH - depth))
+    return keys >> rest << rest
 
-def _summed(keys, *columns):
-    order = np.argsort(keys, kind="stable")
-    starts, _ = _group(keys[order])
-    return keys[order][starts], [np.add.reduceat(c[order], starts) if len(starts) else c for c in columns]
 
-
-def tree_levels(sequences: np.ndarray, counts: np.ndarray, top: int = 0) -> list[Level]:
-    """Levels from depth ``top`` to ``DEPTH`` of the context trees of all bits, from counted sequences."""
-    names, bits = _bits(sequences & np.uint64(0xFF))
-    # The nearest byte stands lowest in a sequence; cutting a context off at depth d masks the rest.
+def _bits(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the longest context of each of the eight bits of every sequence's byte, and the bits."""
+    shifts = np.arange(7, -1, -1)
+    byte = (sequences & np.uint64(0xFF)).astype(np.int64)[:, None]
+    names = ((1 << (7 - shifts)) | (byte >> (shifts + 1))).astype(np.uint64)
+    context = sequences.byteswap() & np.uint64((1 << 56) - 1)
+    return (context[:, None] | names << np.uint64(56)).ravel(), (byte >> shifts & 1).ravel()
+
+
+def tree_levels(sequences: np.ndarray, counts: np.ndarray, top: int = 0) -> tuple[list[Level], np.ndarray]:
+    """Levels from depth ``top`` to ``DEPTH`` of the context trees of all bits, from counted sequences;
+    and the place of each sequence's eight bits in the deepest level."""
+    keys, one = _bits(sequences)
+    order = np.argsort(keys)
+    starts, run = _group(keys[order])
+    place = np.empty(len(keys), np.int64)
+    place[order] = run
     weight = np.repeat(counts.astype(float), 8)
-    flat, one = names.ravel(), bits.ravel()
-    keys = (np.repeat(sequences >> np.uint64(8), 8) << np.uint64(8)) | flat
-    keys, (zeros, ones) = _summed(keys, weight * (1 - one), weight * one)
-    levels, below = [Level(keys, zeros, ones, None)], None
+    levels = [Level(keys[order[starts]], *_sums(starts, (weight * (1 - one))[order], (weight * one)[order]), None)]
     for depth in range(DEPTH - 1, top - 1, -1):
-        last = levels[-1]
-        shorter = last.keys & np.uint64((1 << (8 * depth + 8)) - 1)
-        keys, (zeros, ones, below) = _summed(shorter, last.zeros, last.ones, last.weighted)
-        levels.append(Level(keys, zeros, ones, below))
-    return levels[::-1]
+        levels.append(levels[-1].shorter(depth))
+    return levels[::-1], place
+
+
+# Before any context: nothing mixed yet, all weight left, and even odds.
+START = (np.zeros(1), np.ones(1), np.full(1, 0.5))
+
+
+def descend(levels: list[Level], state: tuple) -> tuple:
+    """Mix the estimates of ever longer contexts: the probability of a one mixed so far, the weight left
+    for longer contexts, and the estimate of the longest one that occurred in training."""
+    for level in levels:
+        mixed, left, p = (x[level.parent] for x in state)
+        n = level.zeros + level.ones
+        p = np.where(n > 0, (level.ones + 0.5) / (n + 1), p)
+        stay = np.where(n > 0, left * level.itself, 0)
+        state = mixed + stay * p, left - stay, p
+    return state
 
 
-def sequence_cost(sequences: np.ndarray, levels: list[Level], top: int = 0) -> np.ndarray:
+def sequence_cost(sequences: np.ndarray, place: np.ndarray, state: tuple) -> np.ndarray:
     """Natural logarithm of the mixed probability of each sequence's last byte after its context.
 
     Weight that a context leaves to longer ones stays with the longest one that occurred in training.
     """
-    names, bits = _bits(sequences & np.uint64(0xFF))
-    keys = (np.repeat(sequences >> np.uint64(8), 8) << np.uint64(8)) | names.ravel()
-    one = bits.ravel()
-    mixed, left, p = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
-    for depth, level in enumerate(levels, top):
-        at = np.searchsorted(level.keys, keys & np.uint64((1 << (8 * depth + 8)) - 1))
-        zeros, ones = level.zeros[at], level.ones[at]
-        seen = (zeros + ones > 0) | (depth == top)
-        p = np.where(seen, (np.where(one, ones, zeros) + 0.5) / (zeros + ones + 1), p)
-        stay = np.where(seen, left * np.exp(level.itself[at]), 0)
-        mixed = mixed + stay * p
-        left = np.maximum(left - stay, 0)
-    return np.log(np.maximum(mixed + left * p, 1e-300)).reshape(-1, 8).sum(1)
+    mixed, left, p = state
+    one = (mixed + left * p)[place]
+    return np.log(np.maximum(np.where(_bits(sequences)[1], one, 1 - one), 1e-300)).reshape(-1, 8).sum(1)
 
 
 def sequence_scores(counted: DataFrame) -> DataFrame:
@@ -139,33 +156,44 @@ def sequence_scores(counted: DataFrame) -> DataFrame:
     kept = store(counted.withColumn("shard", shard), "sequences")
 
     def roots(rows: pd.DataFrame) -> pd.DataFrame:
-        top = tree_levels(rows["seq"].to_numpy().astype(np.uint64), rows["n"].to_numpy(), 2)[0]
-        return pd.DataFrame({"key": top.keys.astype(np.int64), "zeros": top.zeros, "ones": top.ones, "weighted": top.weighted})
-
-    # At most 2^24 rows, whatever the corpus: two context bytes and 255 bits; text has a small part of them.
-    tops = kept.groupBy("shard").applyInPandas(roots, "key long, zeros double, ones double, weighted double").toPandas()
-    upper: list[Level] = []
-    keys, zeros, ones, below = (tops[c].to_numpy() for c in ("key", "zeros", "ones", "weighted"))
-    keys = keys.astype(np.uint64)
-    for depth in (1, 0):
-        keys, (zeros, ones, below) = _summed(keys & np.uint64((1 << (8 * depth + 8)) - 1), zeros, ones, below)
-        upper.insert(0, Level(keys, zeros, ones, below))
-        below = upper[0].weighted
-    shared = counted.sparkSession.sparkContext.broadcast([(x.keys, x.zeros, x.ones, x.itself) for x in upper])
+        top = tree_levels(rows["seq"].to_numpy().astype(np.uint64), rows["n"].to_numpy(), 2)[0][0]
+        return pd.DataFrame({"key": _cut(top.keys, 1).astype(np.int64), "zeros": top.zeros, "ones": top.ones, "weighted": top.weighted})
+
+    # At most 2^16 rows, whatever the corpus: one context byte and 255 bits.
+    parts = kept.groupBy("shard").applyInPandas(roots, "key long, zeros double, ones double, weighted double")
+    tops = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).toPandas()
+    keys = tops["key"].to_numpy().astype(np.uint64)
+    order = np.argsort(keys)
+    one_byte = Level(keys[order], *(tops[c].to_numpy(float)[order] for c in ("zeros", "ones", "weighted")))
+    no_byte = one_byte.shorter(0)
+    no_byte.parent = np.zeros(len(no_byte.keys), np.int64)
+    shared = counted.sparkSession.sparkContext.broadcast((one_byte.keys, descend([no_byte, one_byte], START)))
 
     def costs(rows: pd.DataFrame) -> pd.DataFrame:
         sequences = rows["seq"].to_numpy().astype(np.uint64)
-        above = []
-        for keys, zeros, ones, itself in shared.value:
-            level = Level.__new__(Level)
-            level.keys, level.zeros, level.ones, level.itself = keys, zeros, ones, itself
-            above.append(level)
-        levels = above + tree_levels(sequences, rows["n"].to_numpy(), 2)
-        return pd.DataFrame({"seq": rows["seq"], "cost": sequence_cost(sequences, levels)})
+        levels, place = tree_levels(sequences, rows["n"].to_numpy(), 2)
+        above, state = shared.value
+        levels[0].parent = np.searchsorted(above, _cut(levels[0].keys, 1))
+        return pd.DataFrame({"seq": rows["seq"], "cost": sequence_cost(sequences, place, descend(levels, state))})
 
     return kept.groupBy("shard").applyInPandas(costs, "seq long, cost double")
 
 
+def pack_counts(numbers: np.ndarray, times: np.ndarray) -> bytes:
+    """Rising word numbers and how often each occurs, as few bytes: the steps between numbers, then the
+    counts, compressed with equal bytes of all values side by side."""
+    values = np.r_[np.diff(numbers, prepend=0), times].astype("<u4")
+    return zlib.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What ``pack_counts`` was given."""
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    values = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    steps, times = np.split(values, 2)
+    return np.cumsum(steps), times
+
+
 def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
                     class_col: str | None = None, max_classes: int = 16) -> DataFrame:
     """Score every text with a model of the texts for which ``learn`` is true.
@@ -194,92 +222,93 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     rows = docs.select(F.col(id_col).alias("id"), learned.alias("learned"), of.alias("class"), text_of(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
 
+    by = [f"n{k}" for k in range(width)]  # occurrences in the training texts of each class
+
     def blocks(batches):
-        """Blocks of documents: a row per document with its words as numbers, and the block's vocabulary."""
-        number, block = 0, TaskContext.get().partitionId() << 24
-        words: dict[bytes, int] = {}
-        held: list[tuple] = []
-
-        def close():
-            learned = np.zeros((len(words), width), np.int64)
-            out = {"block": [], "id": [], "learned": [], "words": [], "times": [], "vocabulary": []}
-            for i, yes, kind_of, text_words in held:
-                ids, times = np.unique(np.array(text_words, np.uint32), return_counts=True)
-                if yes:
-                    learned[ids, kind_of] += times
-                for name, value in (("block", block + number), ("id", i), ("learned", yes), ("words", ids.tobytes()),
-                                    ("times", times.astype(np.uint32).tobytes()), ("vocabulary", None)):
-                    out[name].append(value)
+        """Blocks of documents: a row per document with its words as numbers, and a row per distinct word of the block."""
+        block, words, learned = TaskContext.get().partitionId() << 24, {}, np.zeros((1024, width), np.int64)
+
+        def vocabulary():
             listed = list(words)
             for k in range(0, len(listed), 50_000):
-                part = [{"word": w, "number": k + j, "n": int(n.sum()), "by": n.tolist()}
-                        for j, (w, n) in enumerate(zip(listed[k:k + 50_000], learned[k:k + 50_000], strict=True))]
-                for name, value in (("block", block + number), ("id", None), ("learned", None), ("words", None),
-                                    ("times", None), ("vocabulary", part)):
-                    out[name].append(value)
-            return out
+                part = listed[k:k + 50_000]
+                none = [None] * len(part)
+                yield {"block": [block] * len(part), "id": none, "learned": none, "words": none, "word": part,
+                       "number": np.arange(k, k + len(part))} | dict(zip(by, learned[k:k + len(part)].T, strict=True))
 
         for b in batches:
-            for i, yes, kind_of, text in zip(b["id"], b["learned"], b["class"], b["text"], strict=True):
-                found = [words.setdefault(w, len(words)) for w in _WORD.findall(text.encode().lower())]
-                found.append(words.setdefault(_END, len(words)))
-                held.append((i, yes, kind_of, found))
+            of, packed = [], []
+            for yes, kind_of, text in zip(b["learned"], b["class"], b["text"], strict=True):
                 if len(words) > BLOCK_WORDS:
-                    yield close()
-                    number, words, held = number + 1, {}, []
-        if held:
-            yield close()
-
-    split = store(map_batches(rows, f"block long, id {kind}, learned boolean, words binary, times binary, "
-                                    "vocabulary array<struct<word:binary,number:int,n:long,by:array<long>>>", blocks), "word-blocks")
-    listed = split.where("vocabulary is not null").select("block", F.explode("vocabulary").alias("v")).select("block", "v.*")
-    counts = store(listed.groupBy("word").agg(F.sum("n").alias("n"), F.array(
-        *[F.sum(F.col("by")[k]) for k in range(width)]).alias("by")), "words")
-    sizes = np.array(counts.agg(F.array(*[F.coalesce(F.sum(F.col("by")[k]), F.lit(0)) for k in range(width)])).first()[0], float)
-    total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)),
-                                       F.count(F.when(F.col("n") == 1, 1))).first()
+                    yield from vocabulary()
+                    block, words, learned = block + 1, {}, np.zeros((1024, width), np.int64)
+                found = Counter(_WORD.findall(text.encode().lower()))
+                found[_END] = 1
+                numbers = np.array([words.setdefault(w, len(words)) for w in found], np.int64)
+                order = np.argsort(numbers)
+                numbers, times = numbers[order], np.array(list(found.values()), np.int64)[order]
+                if len(words) > len(learned):
+                    learned = np.concatenate([learned, np.zeros((len(words), width), np.int64)])
+                if yes:
+                    learned[numbers, kind_of] += times
+                of.append(block)
+                packed.append(pack_counts(numbers, times))
+            none = [None] * len(of)
+            yield {"block": of, "id": b["id"], "learned": b["learned"], "words": packed, "word": none, "number": none} | dict.fromkeys(by, none)
+        yield from vocabulary()
+
+    split = store(map_batches(rows, f"block long, id {kind}, learned boolean, words binary, word binary, number int, "
+                              + ", ".join(f"{c} long" for c in by), blocks), "word-blocks")
+    listed = split.where("word is not null")
+    counts = store(listed.groupBy("word").agg(*[F.sum(c).alias(c) for c in by]).withColumn(
+        "n", sum((F.col(c) for c in by), F.lit(0)).cast("long")), "words")
+    *sizes, total, distinct, once, held = counts.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in [*by, "n"]], F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count("*")).first()
+    sizes = np.array(sizes, float)
     spelling = (once + 1) / (total + 1)  # how often a word is new, as words seen once suggest
 
     # Words in groups of about a block; a group asks for each of its sequences once.
-    groups = max(1, counts.count() // BLOCK_WORDS)
+    groups = max(1, held // BLOCK_WORDS)
     grouped = counts.withColumn("part", F.pmod(F.hash("word"), F.lit(groups)))
 
     def sequences(rows: pd.DataFrame) -> pd.DataFrame:
         found, starts = word_sequences(list(rows["word"]))
-        lengths = np.diff(np.r_[starts, len(found)])
-        keys, (n,) = _summed(found, np.repeat(rows["n"].to_numpy(), lengths))
-        return pd.DataFrame({"part": int(rows["part"].iloc[0]), "seq": keys.astype(np.int64), "n": n})
+        order = np.argsort(found)
+        first, _ = _group(found[order])
+        n, = _sums(first, np.repeat(rows["n"].to_numpy(), np.diff(np.r_[starts, len(found)]))[order])
+        return pd.DataFrame({"part": int(rows["part"].iloc[0]), "seq": found[order[first]].astype(np.int64), "n": n})
 
-    asked = store(grouped.groupBy("part").applyInPandas(sequences, "part int, seq long, n long"), "asked")
+    asked = store(grouped.select("part", "word", "n").groupBy("part").applyInPandas(sequences, "part int, seq long, n long"), "asked")
     costs = sequence_scores(asked.groupBy("seq").agg(F.sum("n").alias("n")))
+    cost_by = [f"cost{k}" for k in range(width)]
 
-    def spelled(words: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def weighed(words: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        """The cost of each word in each class: repeated whole or spelled."""
         found, starts = word_sequences(list(words["word"]))
         known = known.sort_values("seq")
         cost = known["cost"].to_numpy()[np.searchsorted(known["seq"].to_numpy(), found.astype(np.int64))]
-        return pd.DataFrame({"word": words["word"], "n": words["n"], "by": words["by"], "cost": np.add.reduceat(cost, starts)})
+        spelled = np.log(spelling) + np.add.reduceat(cost, starts)
+        repeated = np.log(np.maximum((1 - spelling) * words[by].to_numpy(float) / np.maximum(sizes, 1), 1e-300))
+        both = pd.DataFrame(np.logaddexp(spelled[:, None], repeated), columns=cost_by)
+        return pd.concat([words[["word", "n"]].reset_index(drop=True), both], axis=1)
 
     words = grouped.groupBy("part").cogroup(asked.select("part", "seq").join(costs, "seq").groupBy("part")).applyInPandas(
-        spelled, "word binary, n long, by array<long>, cost double")
-    back = listed.select("block", "word", "number").join(words, "word").select("block", "number", words["n"], words["by"], "cost")
+        weighed, "word binary, n long, " + ", ".join(f"{c} float" for c in cost_by))
+    back = listed.select("block", "word", "number").join(words, "word").select("block", "number", "n", *cost_by)
 
     def added(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("number")
-        n, by = known["n"].to_numpy(), np.array(known["by"].tolist(), float).reshape(-1, width)
-        repeated = np.log(np.maximum((1 - spelling) * by / np.maximum(sizes, 1), 1e-300))
-        cost = np.logaddexp(np.log(spelling) + known["cost"].to_numpy()[:, None], repeated)
+        n, cost = known["n"].to_numpy(), known[cost_by].to_numpy(float)
         prior = np.log((sizes + 1e-3) / (sizes + 1e-3).sum())
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         out = []
-        for at, times in zip(texts["words"], texts["times"], strict=True):
-            at, times = np.frombuffer(at, np.uint32), np.frombuffer(times, np.uint32).astype(np.int64)
+        for at, times in map(unpack_counts, texts["words"]):
             out.append((times.sum(), times[n[at] > 0].sum(), times @ base[at],
                         np.logaddexp.reduce(prior + times @ cost[at]) / np.log(10)))
         result = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
         return pd.concat([texts[["id", "learned"]].reset_index(drop=True), result], axis=1)
 
-    texts = split.where("vocabulary is null").select(
-        F.col("block").alias("of"), "id", "learned", "words", "times")
+    texts = split.where("words is not null").select(F.col("block").alias("of"), "id", "learned", "words")
     out = texts.groupBy("of").cogroup(back.groupBy("block")).applyInPandas(
         added, f"id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double")
     return out.select(F.col("id").alias(id_col), "learned", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
