@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import re
 
 import numpy as np
@@ -16,7 +17,7 @@ from tierflow.llm.mixing import mix_sources
 from tierflow.llm.near_dedup import components, difference, near_duplicates
 from tierflow.llm.packing import fill_sequences
 from tierflow.llm.personal_data import find_personal_data
-from tierflow.llm.scoring import score_documents
+from tierflow.llm.scoring import DEPTH, START, descend, score_documents, sequence_cost, tree_levels, word_sequences
 from tierflow.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string, row int"
@@ -183,6 +184,48 @@ def test_scores_prefer_the_training_vocabulary(spark, docs, empty):
     assert score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_context_trees_match_a_recursive_mixture():
+    """Spelling costs equal those of a plain recursion over every context, bit by bit."""
+    counted = {b"then": 7, b"the": 30, b"hen": 2, b"abcdefghijk": 1, b"new": 0, "z\u00fcrich".encode(): 3}
+    seen = []  # context (nearest byte first), bits before, bit, count
+    for word, n in counted.items():
+        text = b"\0" * DEPTH + b" " + word + b" "
+        for at in range(DEPTH + 1, len(text)):
+            bits = f"{text[at]:08b}"
+            seen += [(text[at - DEPTH:at][::-1], bits[:k], bits[k], n) for k in range(8)]
+
+    def counts(context, before):
+        return [sum(n for c, b, bit, n in seen if c.startswith(context) and b == before and bit == v) for v in "01"]
+
+    def kt(zeros, ones):
+        return math.exp(math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1)) / math.pi
+
+    def weighted(context, before):
+        own = kt(*counts(context, before))
+        if len(context) == DEPTH:
+            return own
+        longer = {c[:len(context) + 1] for c, b, _, _ in seen if c.startswith(context) and b == before}
+        return own / 2 + math.prod(weighted(c, before) for c in longer) / 2
+
+    def chance(context, before, bit):
+        mixed, left, p = 0.0, 1.0, 0.5
+        for depth in range(DEPTH + 1):
+            n = counts(context[:depth], before)
+            if sum(n):
+                p = (n[int(bit)] + 0.5) / (sum(n) + 1)
+                stay = left * (1 if depth == DEPTH else kt(*n) / 2 / weighted(context[:depth], before))
+                mixed, left = mixed + stay * p, left - stay
+        return mixed + left * p
+
+    found, starts = word_sequences(list(counted))
+    weights = np.repeat(list(counted.values()), np.diff(np.r_[starts, len(found)]))
+    levels, place = tree_levels(found, weights)
+    levels[0].parent = np.zeros(len(levels[0].keys), int)
+    costs = sequence_cost(found, place, descend(levels, START))
+    expected = [math.log(chance(*row[:3])) for row in seen]
+    assert np.allclose(costs, np.reshape(expected, (-1, 8)).sum(1))
+
+
 def test_linked_sets_share_an_early_difference_from_their_hub():
     """Sets around a hub, linked with each other but not both with the hub, always meet by their differences."""
     rng, met = np.random.default_rng(5), 0

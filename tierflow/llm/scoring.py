@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import map_batches, store, text_of
+from tierflow.llm.common import discard, map_batches, store, text_of
 
 DEPTH = 7  # bytes of context
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -176,7 +176,9 @@ def sequence_scores(counted: DataFrame) -> DataFrame:
         levels[0].parent = np.searchsorted(above, _cut(levels[0].keys, 1))
         return pd.DataFrame({"seq": rows["seq"], "cost": sequence_cost(sequences, place, descend(levels, state))})
 
-    return kept.groupBy("shard").applyInPandas(costs, "seq long, cost double")
+    out = store(kept.groupBy("shard").applyInPandas(costs, "seq long, cost double"), "sequence-costs")
+    discard(kept)
+    return out
 
 
 def pack_counts(numbers: np.ndarray, times: np.ndarray) -> bytes:
@@ -292,8 +294,9 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         both = pd.DataFrame(np.logaddexp(spelled[:, None], repeated), columns=cost_by)
         return pd.concat([words[["word", "n"]].reset_index(drop=True), both], axis=1)
 
-    words = grouped.groupBy("part").cogroup(asked.select("part", "seq").join(costs, "seq").groupBy("part")).applyInPandas(
-        weighed, "word binary, n long, " + ", ".join(f"{c} float" for c in cost_by))
+    words = store(grouped.groupBy("part").cogroup(asked.select("part", "seq").join(costs, "seq").groupBy("part")).applyInPandas(
+        weighed, "word binary, n long, " + ", ".join(f"{c} float" for c in cost_by)), "word-costs")
+    discard(counts, asked, costs)
     back = listed.select("block", "word", "number").join(words, "word").select("block", "number", "n", *cost_by)
 
     def added(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
