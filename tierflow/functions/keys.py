@@ -18,10 +18,11 @@ def product_number(composite_key: Column | str) -> Column:
     return F.substr(as_col(composite_key), F.lit(7))
 
 
-def strip_prefix(c: Column | str, prefix: str) -> Column:
-    """Remove one leading ``prefix`` (case-sensitive) when present."""
+def strip_prefix(c: Column | str, prefix: str, lenient: bool = False) -> Column:
+    """Remove one leading ``prefix`` when present (case-sensitive unless ``lenient``)."""
     c = as_col(c)
-    return F.when(c.startswith(prefix), F.substr(c, F.lit(len(prefix) + 1))).otherwise(c)
+    found = F.upper(F.substring(c, 1, len(prefix))) == prefix.upper() if lenient else c.startswith(prefix)
+    return F.when(found, F.substr(c, F.lit(len(prefix) + 1))).otherwise(c)
 
 
 def remove_separators(c: Column | str, sep: str = "-") -> Column:

@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierflow.plans import checks, gold, loads, reports, silver
 from tierflow.plans.schemas import KIND_BY_NAME, LOAD_TIME_COLUMN, SOURCE_TABLES
@@ -24,6 +25,7 @@ from tierflow.sources import extracts
 from tierflow.sources.storage import Warehouse
 from tierflow.sources.tables import read_table, read_tables
 from tierflow.operators import sketches
+from tierflow.streaming import sales as streams
 
 # Reporting date of the bundled jobs.
 REPORTING_DATE = dt.date(2026, 1, 1)
@@ -226,8 +228,9 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the star schema (dimensions stored before the fact) in a fresh warehouse."""
-    wh = _warehouse(spark, "gold", REPORTING_DATE)
+    """Publish the star schema as ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``
+    (dimensions stored before the fact); a rerun replaces them."""
+    wh = Warehouse(spark, new_run_dir(spark, "gold"), as_of=REPORTING_DATE)
     return loads.publish_gold(wh, _silver(spark, tables_dir, REPORTING_DATE))
 
 
@@ -489,77 +492,71 @@ def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- streaming -------------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = new_run_dir(spark, label)
-    return f"{root}/sink", f"{root}/checkpoint"
+def _streamed(spark: SparkSession, label: str, layer: str, table: str, schema: T.StructType, start) -> DataFrame:
+    """Run a stream that appends to a table of a fresh warehouse until its input has arrived; the table."""
+    wh = _warehouse(spark, label, REPORTING_DATE)
+    start(wh.stream_folder(layer, table, schema), f"{wh.root}/checkpoint").awaitTermination()
+    return wh.read(layer, table)
 
 
 def stream_silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleanse raw order lines as a stream into silver files; the files once the table has arrived."""
-    from tierflow.streaming import sales as streams
-
-    sink, checkpoint = _stream_dirs(spark, "stream-silver")
-    streams.stream_silver_sales(streams.table_stream(spark, tables_dir, "crm_sales_details"), sink,
-                                checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    """Cleanse raw order lines as a stream into the silver sales table; the table once all have arrived."""
+    lines = streams.table_stream(spark, tables_dir, "crm_sales_details")
+    return _streamed(spark, "stream-silver", loads.SILVER, "crm_sales_details", silver.silver_sales(lines).schema,
+                     lambda sink, checkpoint: streams.stream_silver_sales(lines, sink, checkpoint))
 
 
 def stream_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve surrogate keys of streamed order lines against stored dimensions; the appended fact."""
-    from tierflow.streaming import sales as streams
-
-    sink, checkpoint = _stream_dirs(spark, "stream-fact")
     s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_prd_info",
                                                    "erp_px_cat_g1v2"])
-    stored_p, stored_c = _dims(s, spark)
-    streams.stream_fact_sales(streams.table_stream(spark, tables_dir, "crm_sales_details"), stored_p, stored_c,
-                              sink, checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    dims = _dims(s, spark)
+    lines = streams.table_stream(spark, tables_dir, "crm_sales_details")
+    return _streamed(spark, "stream-fact", loads.GOLD, "fact_sales", gold.fact_sales(silver.silver_sales(lines), *dims).schema,
+                     lambda sink, checkpoint: streams.stream_fact_sales(lines, *dims, sink, checkpoint))
 
 
 def stream_daily_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue, quantity and line totals maintained over a stream of order lines."""
-    from tierflow.streaming import sales as streams
-
-    sink, checkpoint = _stream_dirs(spark, "stream-daily")
-    streams.stream_daily_sales_totals(streams.table_stream(spark, tables_dir, "crm_sales_details"), sink,
-                                      checkpoint).awaitTermination()
-    return streams.latest_version(spark, sink)
+    wh = _warehouse(spark, "stream-daily", REPORTING_DATE)
+    streams.stream_daily_sales_totals(
+        streams.table_stream(spark, tables_dir, "crm_sales_details"), f"{wh.root}/versions", f"{wh.root}/checkpoint",
+        publish=lambda path: wh.publish_version(loads.GOLD, "daily_sales_totals", path)).awaitTermination()
+    return wh.read(loads.GOLD, "daily_sales_totals")
 
 
 def stream_dedup_resent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw order lines streamed into bronze with re-sent copies dropped."""
-    from tierflow.streaming import sales as streams
-
-    sink, checkpoint = _stream_dirs(spark, "stream-dedup")
-    streams.stream_dedup_resent_sales(streams.table_stream(spark, tables_dir, "crm_sales_details"), sink,
-                                      checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    """Raw order lines streamed into the bronze sales table with re-sent copies dropped."""
+    lines = streams.table_stream(spark, tables_dir, "crm_sales_details")
+    return _streamed(spark, "stream-dedup", loads.BRONZE, "crm_sales_details", lines.schema,
+                     lambda sink, checkpoint: streams.stream_dedup_resent_sales(lines, sink, checkpoint))
 
 
 def stream_extract_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running audit of extract files streamed line by line."""
-    from tierflow.streaming import sales as streams
-
-    sink, checkpoint = _stream_dirs(spark, "stream-audit")
-    streams.stream_extract_file_audit(streams.table_stream(spark, tables_dir, "extract_lines"), sink,
-                                      checkpoint).awaitTermination()
-    return streams.latest_version(spark, sink)
+    wh = _warehouse(spark, "stream-audit", REPORTING_DATE)
+    streams.stream_extract_file_audit(
+        streams.table_stream(spark, tables_dir, "extract_lines"), f"{wh.root}/versions", f"{wh.root}/checkpoint",
+        publish=lambda path: wh.publish_version(loads.BRONZE, "extract_file_audit", path)).awaitTermination()
+    return wh.read(loads.BRONZE, "extract_file_audit")
 
 
 def stream_ingest_sales_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales extract files ingested as a stream; the appended bronze rows with lineage."""
-    from pyspark.sql import types as T
-
-    from tierflow.plans.schemas import CRM_SALES_DETAILS
-    from tierflow.streaming import sales as streams
-
-    sink, checkpoint = _stream_dirs(spark, "stream-ingest")
-    streams.stream_ingest_sales_files(streams.table_stream(spark, tables_dir, "extract_lines"), sink,
-                                      checkpoint).awaitTermination()
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-                           *CRM_SALES_DETAILS.fields])
-    return streams.read_batches(spark, f"{sink}/rows", schema)
+    """Sales extract files ingested as a stream; the bronze sales table with lineage. Rejected lines
+    go to the reject table."""
+    wh, table = _warehouse(spark, "stream-ingest", REPORTING_DATE), "crm_sales_details"
+    classified = extracts.classify_lines(_lines(spark, tables_dir), [KIND_BY_NAME["sales_details"]])
+    rows = wh.stream_folder(loads.BRONZE, table, extracts.typed_rows(classified, KIND_BY_NAME["sales_details"]).schema, True)
+    rejects = wh.stream_folder(loads.BRONZE, loads.REJECTS_TABLE, extracts.rejected_lines(classified).schema, True)
+
+    def publish(batch_id: int, rows_path: str, rejects_path: str) -> None:
+        wh.add_batch(loads.BRONZE, table, batch_id, rows_path)
+        wh.add_batch(loads.BRONZE, loads.REJECTS_TABLE, batch_id, rejects_path)
+
+    streams.stream_ingest_sales_files(
+        streams.table_stream(spark, tables_dir, "extract_lines"), f"{wh.root}/ingested", f"{wh.root}/checkpoint",
+        rows_dir=rows, rejects_dir=rejects, publish=publish).awaitTermination()
+    return wh.read(loads.BRONZE, table).drop("batch")
 
 
 # -- further checks ----------------------------------------------------------------------------

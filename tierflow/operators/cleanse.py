@@ -46,9 +46,9 @@ def split_composite_key(df: DataFrame, col: str, category_col: str = "cat_id") -
     return df.select(*out)
 
 
-def strip_key_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Remove one leading ``prefix`` from a key column."""
-    return _replace(df, {col: fx.strip_prefix(col, prefix)})
+def strip_key_prefix(df: DataFrame, col: str, prefix: str, lenient: bool = False) -> DataFrame:
+    """Remove one leading ``prefix`` from a key column; with ``lenient`` in any case."""
+    return _replace(df, {col: fx.strip_prefix(col, prefix, lenient)})
 
 
 def remove_key_separators(df: DataFrame, col: str, sep: str = "-") -> DataFrame:

@@ -16,6 +16,12 @@ def _asc(cols: Iterable[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+def _salted(df: DataFrame, seed: int) -> DataFrame:
+    """Add a random last sort key, stored first: a sort that is repeated after an executor is lost
+    finds the same values, so no copy of a row changes its range and is lost or doubled."""
+    return df.withColumn("_tf_salt", F.rand(seed)).checkpoint(eager=True)
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Keep the newest row per key: the latest ``order_col``, a NULL losing to any value;
     among equal values the first in ascending order of ``tiebreak`` (NULLs first).
@@ -59,13 +65,7 @@ def assign_surrogate_key(df: DataFrame, name: str, order_cols: Sequence[str], se
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = df.columns
-    salt = "_tf_salt"
-    ranged = (
-        df.withColumn(salt, F.rand(seed))
-        .orderBy(*_asc(order_cols), F.col(salt))
-        .drop(salt)
-        .checkpoint(eager=True)
-    )
+    ranged = _salted(df, seed).orderBy(*_asc([*order_cols, "_tf_salt"])).drop("_tf_salt").checkpoint(eager=True)
     part = F.spark_partition_id()
     indexed = ranged.select(
         *cols,
@@ -95,25 +95,32 @@ class Lookup:
     columns: dict
 
 
-def enrich(df: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+def enrich(df: DataFrame, lookups: Iterable[Lookup], lenient: bool = False) -> DataFrame:
     """Left-join attribute tables in order. A miss gives NULLs; a repeated lookup key
-    multiplies rows. Spark picks broadcast or sort-merge per join from measured sizes."""
+    multiplies rows. Spark picks broadcast or sort-merge per join from measured sizes.
+
+    With ``lenient``, text keys match regardless of case and trailing spaces."""
+    def comparable(key: Column, kind: T.DataType) -> Column:
+        return F.upper(F.rtrim(key)) if lenient and isinstance(kind, T.StringType) else key
+
     out = df
     for i, lk in enumerate(lookups):
         key = f"_tf_lk{i}"
-        right = lk.table.select(F.col(lk.right_key).alias(key), *[F.col(a).alias(b) for a, b in lk.columns.items()])
-        out = out.join(right, out[lk.left_key] == right[key], "left").drop(key)
+        right = lk.table.select(comparable(F.col(lk.right_key), lk.table.schema[lk.right_key].dataType).alias(key), *[F.col(a).alias(b) for a, b in lk.columns.items()])
+        out = out.join(right, comparable(out[lk.left_key], out.schema[lk.left_key].dataType) == right[key], "left").drop(key)
     return out
 
 
-def resolve_dimension_keys(fact: DataFrame, dims: Iterable[tuple[DataFrame, str, str, str]]) -> DataFrame:
+def resolve_dimension_keys(fact: DataFrame, dims: Iterable[tuple[DataFrame, str, str, str]],
+                           lenient: bool = False) -> DataFrame:
     """Swap natural keys for surrogate keys.
 
     ``dims`` holds ``(dimension, fact_natural_key, dim_natural_key, surrogate_key)``. Unmatched
     facts stay, with a NULL key; the natural key columns are kept for the caller to drop.
+    ``lenient`` is that of :func:`enrich`.
     """
     lookups = [Lookup(dim, fk, dk, {key: key}) for dim, fk, dk, key in dims]
-    return enrich(fact, lookups)
+    return enrich(fact, lookups, lenient)
 
 
 def sequence_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -135,7 +142,7 @@ def sequence_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     next_of = dict(next_of or {})
     cols = df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    ranged = (df.withColumn("_tf_salt", F.rand(seed))
+    ranged = (_salted(df, seed)
               .orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order, F.col("_tf_salt"))
               .drop("_tf_salt").checkpoint(eager=True))
     base = ranged.select(*cols, F.spark_partition_id().alias("_tf_part"),

@@ -189,36 +189,33 @@ def silver_quality_report(silver: dict, bronze_sales: DataFrame, as_of: dt.date)
     cust, prd, sales = silver["crm_cust_info"], silver["crm_prd_info"], silver["crm_sales_details"]
     az12, cat = silver["erp_cust_az12"], silver["erp_px_cat_g1v2"]
 
-    cust_rows = cust.agg(F.count_if(fx.is_untrimmed("cst_key")).alias("untrimmed"))
-    prd_rows = prd.agg(
-        F.count_if(fx.is_untrimmed("prd_nm")).alias("untrimmed"),
-        F.count_if(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).alias("non_negative_cost"),
-        F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt")).alias("date_order"),
-    )
-    sales_rows = sales.agg(F.count_if((F.col("sls_order_dt") > F.col("sls_ship_dt"))
-                                      | (F.col("sls_order_dt") > F.col("sls_due_dt"))).alias("date_order"))
-    due_rows = bronze_sales.agg(F.count_if(~fx.plausible_int_date("sls_due_dt", INT_DATE_LO, INT_DATE_HI))
-                                .alias("invalid_due_date"))
-    cat_rows = cat.agg(F.count_if(fx.is_untrimmed("cat") | fx.is_untrimmed("subcat") | fx.is_untrimmed("maintenance"))
-                       .alias("untrimmed"))
-
-    def pick(df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.col(col).alias("violations"))
-
+    def counted(df: DataFrame, table: str, **violations) -> DataFrame:
+        # One row of counts turned into one row per check, so that all of them share one scan.
+        pairs = [x for name in violations for x in (F.lit(name), F.col(name).cast("long"))]
+        counts = df.agg(*[c.alias(name) for name, c in violations.items()])
+        return counts.select(F.stack(F.lit(len(violations)), *pairs).alias("check_name", "violations")).select(
+            "check_name", F.lit(table).alias("table_name"), "violations")
+
+    # Lines with a consistent amount fall into one group, so two checks need a single pass.
+    amounts = ["sls_sales", "sls_quantity", "sls_price"]
+    per_triple = sales.groupBy(F.when(fx.amount_breaks_rule(*amounts), F.struct(*amounts)).alias("triple")).agg(
+        F.count_if((F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))).alias("unordered"))
     parts = [
         _report_row("primary_key", "crm_cust_info", _count(q.check_primary_key(cust, ["cst_id"]))),
-        _report_row("untrimmed", "crm_cust_info", pick(cust_rows, "untrimmed")),
+        counted(cust, "crm_cust_info", untrimmed=F.count_if(fx.is_untrimmed("cst_key"))),
         _report_row("primary_key", "crm_prd_info", _count(q.check_primary_key(prd, ["prd_id"]))),
-        _report_row("untrimmed", "crm_prd_info", pick(prd_rows, "untrimmed")),
-        _report_row("non_negative_cost", "crm_prd_info", pick(prd_rows, "non_negative_cost")),
-        _report_row("date_order", "crm_prd_info", pick(prd_rows, "date_order")),
-        _report_row("invalid_due_date", "crm_sales_details", pick(due_rows, "invalid_due_date")),
-        _report_row("date_order", "crm_sales_details", pick(sales_rows, "date_order")),
-        _report_row("amount_consistency", "crm_sales_details",
-                    _count(q.check_amount_consistency(sales, "sls_sales", "sls_quantity", "sls_price"))),
+        counted(prd, "crm_prd_info",
+                untrimmed=F.count_if(fx.is_untrimmed("prd_nm")),
+                non_negative_cost=F.count_if(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)),
+                date_order=F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt"))),
+        counted(bronze_sales, "crm_sales_details",
+                invalid_due_date=F.count_if(~fx.plausible_int_date("sls_due_dt", INT_DATE_LO, INT_DATE_HI))),
+        counted(per_triple, "crm_sales_details",
+                date_order=F.coalesce(F.sum("unordered"), F.lit(0)), amount_consistency=F.count("triple")),
         _report_row("birthdate_range", "erp_cust_az12",
                     _count(q.check_date_range(az12, "bdate", OLDEST_PLAUSIBLE_BIRTHDATE, as_of))),
-        _report_row("untrimmed", "erp_px_cat_g1v2", pick(cat_rows, "untrimmed")),
+        counted(cat, "erp_px_cat_g1v2", untrimmed=F.count_if(
+            fx.is_untrimmed("cat") | fx.is_untrimmed("subcat") | fx.is_untrimmed("maintenance"))),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -227,12 +224,17 @@ def silver_quality_report(silver: dict, bronze_sales: DataFrame, as_of: dt.date)
 
 
 def gold_quality_report(dim_customers: DataFrame, dim_products: DataFrame, fact: DataFrame) -> DataFrame:
-    """Surrogate-key uniqueness of both dimensions and the fact's integrity, as three rows."""
+    """Surrogate-key uniqueness of both dimensions and the fact's integrity, as three rows.
+
+    Fact rows are counted per pair of keys first, so that pairs rather than lines meet the dimensions.
+    """
+    pairs = fact.groupBy("customer_key", "product_key").agg(F.count(F.lit(1)).alias("lines"))
     parts = [
         _report_row("unique_key", "dim_customers", _count(q.check_unique(dim_customers, ["customer_key"]))),
         _report_row("unique_key", "dim_products", _count(q.check_unique(dim_products, ["product_key"]))),
         _report_row("star_integrity", "fact_sales",
-                    _count(star_integrity_violations(fact, dim_customers, dim_products))),
+                    star_integrity_violations(pairs, dim_customers, dim_products).agg(
+                        F.coalesce(F.sum("lines"), F.lit(0)).alias("violations"))),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

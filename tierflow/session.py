@@ -31,12 +31,18 @@ def build_session(master: str | None = None, app_name: str = "tierflow", conf: d
     return builder.getOrCreate()
 
 
+def refuse_machine_local(master: str, scheme: str, folder: str) -> None:
+    """Raise if executors on several machines would each see their own copy of ``folder``."""
+    if scheme == "file" and not master.startswith("local"):
+        raise RuntimeError(f"{folder} is a local folder of each machine; set spark.checkpoint.dir to shared storage")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of this session.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is used as is.
     Only when none is set does this fall back to a folder beside the session's
-    warehouse directory, which is shared storage on a cluster as well.
+    warehouse directory, and raises if that is no shared storage on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        storage = sc._jvm.org.apache.hadoop.fs.Path(configured).getFileSystem(sc._jsc.hadoopConfiguration())
+        refuse_machine_local(sc.master, storage.getUri().getScheme(), configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -13,7 +13,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +29,18 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Fit rows to a declared table: the declared columns, in order, cast to the declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def conform_schema(df: DataFrame, schema: T.StructType, text_limit: int | None = None) -> DataFrame:
+    """Fit rows to a declared table: the declared columns, in order, cast to the declared types.
+
+    With ``text_limit``, a text of more characters stops the job, naming its column."""
+    def fitted(f: T.StructField) -> Column:
+        value = F.col(f.name).cast(f.dataType)
+        if text_limit is None or not isinstance(f.dataType, T.StringType):
+            return value.alias(f.name)
+        error = F.raise_error(F.lit(f"{f.name} holds a text of more than {text_limit} characters"))
+        return F.when(F.length(value) > text_limit, error).otherwise(value).alias(f.name)
+
+    return df.select(*[fitted(f) for f in schema.fields])
 
 
 def stamp_load_time(df: DataFrame, at: dt.datetime, col: str = "dwh_create_date") -> DataFrame:
@@ -180,6 +189,32 @@ class Warehouse:
             self._point_table_at(layer, table, path)
         return int(obs.get["rows"])
 
+    def stream_folder(self, layer: str, table: str, schema: T.StructType, by_batch: bool = False) -> str:
+        """The folder that a stream appends to, with the catalog table already pointing at it.
+
+        Every start of the stream gets the same folder. A table of that name which other loads
+        filled is refused: readers would lose sight of its rows. With ``by_batch`` the table shows
+        the folders named to :meth:`add_batch`, with the batch number as last column.
+        """
+        db, name = self.ensure_database(layer), _q(self.table_name(layer, table))
+        path = f"{self.root}/{layer}/{table}/streamed"
+        if self.exists(layer, table):
+            as_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+            held = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+            if as_path(held).toUri().getPath() != as_path(path).toUri().getPath():
+                raise ValueError(f"{db}.{table} holds rows of other loads; stream into a table of its own")
+        else:
+            columns, parts = table_ddl(schema), ""
+            if by_batch:
+                columns, parts = f"{columns}, `batch` bigint", "PARTITIONED BY (`batch`)"
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{path}'")
+        return path
+
+    def add_batch(self, layer: str, table: str, batch_id: int, path: str) -> None:
+        """Show the rows that a stream's micro-batch wrote to ``path``; repeating it changes nothing."""
+        self.spark.sql(f"ALTER TABLE {_q(self.table_name(layer, table))} ADD IF NOT EXISTS "
+                       f"PARTITION (batch = {batch_id}) LOCATION '{path}'")
+
     # -- audit --------------------------------------------------------------------------
     AUDIT_LAYER = "audit"
     AUDIT_TABLE = "load_log"

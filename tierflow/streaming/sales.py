@@ -7,6 +7,7 @@ the same checkpoint folder resumes where it stopped, losing and repeating nothin
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,9 @@ def folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 @dataclass(frozen=True)
 class Trigger:
     """How often to run: ``available_now`` processes what has arrived and stops; otherwise
@@ -62,9 +66,12 @@ def _append_files(df: DataFrame, sink: str, checkpoint: str, trigger: Trigger, n
     return trigger.apply(writer).start()
 
 
-def _write_batch_version(batch: DataFrame, batch_id: int, sink: str) -> None:
+def _write_batch_version(batch: DataFrame, batch_id: int, sink: str, publish: Callable[[str], None] | None) -> None:
     # One folder per micro-batch id: a batch replayed after a restart overwrites its own folder.
-    batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+    path = f"{sink}/batch={batch_id:012d}"
+    batch.write.mode("overwrite").parquet(path)
+    if publish:
+        publish(path)
 
 
 def latest_version(spark: SparkSession, sink: str) -> DataFrame:
@@ -102,10 +109,16 @@ def stream_dedup_resent_sales(sales: DataFrame, sink: str, checkpoint: str,
     """Append raw order lines to the bronze files, dropping any line identical in every column
     (NULL equal to NULL) to one already passed, however late the copy arrives.
 
-    Because a copy may arrive at any time, the state keeps every distinct line; use the RocksDB
-    state store for large volumes.
+    Because a copy may arrive at any time, the state keeps every distinct line. It lies in RocksDB,
+    on the executors' disks, rather than in memory.
     """
-    return _append_files(sales.dropDuplicates(), sink, checkpoint, trigger, "dedup_resent_sales")
+    conf = sales.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:  # a query keeps the settings it was started with
+        return _append_files(sales.dropDuplicates(), sink, checkpoint, trigger, "dedup_resent_sales")
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def daily_totals(silver_lines: DataFrame) -> DataFrame:
@@ -118,17 +131,18 @@ def daily_totals(silver_lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_sales_totals(sales: DataFrame, sink: str, checkpoint: str,
-                              trigger: Trigger = Trigger()) -> StreamingQuery:
+def stream_daily_sales_totals(sales: DataFrame, sink: str, checkpoint: str, trigger: Trigger = Trigger(),
+                              publish: Callable[[str], None] | None = None) -> StreamingQuery:
     """Maintain revenue, quantity and line totals per order date as lines stream in.
 
     Late lines update their day: there is no watermark, and the state holds one row per
     calendar day seen, which stays small. Each micro-batch writes the full, updated table as
-    a new version (see :func:`latest_version`).
+    a new version (see :func:`latest_version`) and hands its folder to ``publish``, which can
+    point a catalog table at it.
     """
     totals = daily_totals(silver_sales(sales))
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .queryName("daily_sales_totals").foreachBatch(lambda df, i: _write_batch_version(df, i, sink)))
+              .queryName("daily_sales_totals").foreachBatch(lambda df, i: _write_batch_version(df, i, sink, publish)))
     return trigger.apply(writer).start()
 
 
@@ -142,25 +156,27 @@ def file_audit(classified: DataFrame) -> DataFrame:
     ).select("file_name", "kind", "loaded_at", "lines", "data_lines", "rejected_lines")
 
 
-def stream_extract_file_audit(lines: DataFrame, sink: str, checkpoint: str,
-                              trigger: Trigger = Trigger()) -> StreamingQuery:
+def stream_extract_file_audit(lines: DataFrame, sink: str, checkpoint: str, trigger: Trigger = Trigger(),
+                              publish: Callable[[str], None] | None = None) -> StreamingQuery:
     """Keep a running audit of extract files as their lines arrive.
 
-    The state holds one row per file; each micro-batch writes the full audit as a new version.
+    The state holds one row per file; each micro-batch writes the full audit as a new version
+    and hands its folder to ``publish``.
     """
     audit = file_audit(extracts.classify_lines(lines))
     writer = (audit.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .queryName("extract_file_audit").foreachBatch(lambda df, i: _write_batch_version(df, i, sink)))
+              .queryName("extract_file_audit").foreachBatch(lambda df, i: _write_batch_version(df, i, sink, publish)))
     return trigger.apply(writer).start()
 
 
 SALES_KIND = KIND_BY_NAME["sales_details"]
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
+def _ingest_batch(batch: DataFrame, batch_id: int, sink: str, rows_dir: str, rejects_dir: str,
+                  publish: Callable[[int, str, str], None] | None) -> None:
     """Parse one micro-batch of sales extract lines, skipping files an earlier batch processed."""
     spark = batch.sparkSession
-    files_dir, rows_dir, rejects_dir = f"{sink}/files", f"{sink}/rows", f"{sink}/rejects"
+    files_dir = f"{sink}/files"
     tag = f"batch={batch_id:012d}"
     lines = batch.dropDuplicates(["file_name", "line_no"])
     try:
@@ -173,23 +189,28 @@ def _ingest_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     try:
         extracts.typed_rows(classified, SALES_KIND).write.mode("overwrite").parquet(f"{rows_dir}/{tag}")
         extracts.rejected_lines(classified).write.mode("overwrite").parquet(f"{rejects_dir}/{tag}")
+        if publish:
+            publish(batch_id, f"{rows_dir}/{tag}", f"{rejects_dir}/{tag}")
         classified.select("file_name").distinct().write.mode("overwrite").parquet(f"{files_dir}/{tag}")
     finally:
         classified.unpersist()
 
 
-def stream_ingest_sales_files(lines: DataFrame, sink: str, checkpoint: str,
-                              trigger: Trigger = Trigger()) -> StreamingQuery:
+def stream_ingest_sales_files(lines: DataFrame, sink: str, checkpoint: str, trigger: Trigger = Trigger(),
+                              rows_dir: str | None = None, rejects_dir: str | None = None,
+                              publish: Callable[[int, str, str], None] | None = None) -> StreamingQuery:
     """Ingest newly arriving sales extract files: typed rows to ``<sink>/rows``, rejected lines
     with reasons to ``<sink>/rejects``, processed file names to ``<sink>/files``.
 
     A file is processed once however often it is offered: each micro-batch skips files that an
     earlier batch recorded. Outputs are written per batch id, so a batch replayed after a
-    restart replaces its own output.
+    restart replaces its own output. ``rows_dir`` and ``rejects_dir`` name other folders for the
+    rows and rejects; ``publish`` gets each batch's number and its two folders.
     """
     sales_lines = lines.where(extracts.kind_of("file_name") == SALES_KIND.kind)
     writer = (sales_lines.writeStream.option("checkpointLocation", checkpoint).queryName("ingest_sales_files")
-              .foreachBatch(lambda df, i: _ingest_batch(df, i, sink)))
+              .foreachBatch(lambda df, i: _ingest_batch(
+                      df, i, sink, rows_dir or f"{sink}/rows", rejects_dir or f"{sink}/rejects", publish)))
     return trigger.apply(writer).start()
 
 
