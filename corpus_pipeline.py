@@ -40,17 +40,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; rows that repeat an id count as one."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return _documents(rows.dropDuplicates(["doc_id"]))
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated. The keys rise with
+    the ids; the text's hash and the place spread rows without an id over all tasks.
+    """
+    placed = docs.select(*COLUMNS, F.monotonically_increasing_id().alias("place"))
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "place")
+    rows = store(ordered.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "near-dedup-rows")
+    kept = near_duplicates(rows, id_col="row_key").where("kept").select("row_key")
+    return _documents(rows.join(kept, "row_key", "left_semi"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources enter in the proportions of their weights."""
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return _documents(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
+    rows = store(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "mix-rows")
+    mixed = mix_sources(rows, id_col="row_key", draw_by=("doc_id", "text"))
+    taken = rows.join(mixed.where("copies > 0").select("row_key", "copies"), "row_key")
+    return _documents(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group, mix_to_weights
 from tierflow.llm import fingerprints as fp
 from tierflow.llm.exact_dedup import exact_duplicates
 from tierflow.llm.language import fit_language_model, identify_language
@@ -95,6 +96,17 @@ def test_near_duplicates_match_all_pairs(spark, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_corpus_stages_keep_rows_with_missing_or_repeated_ids(spark):
+    texts = [_text(k) for k in range(8)]
+    ids = [None, None, None, 7, 7, 7, 9, 8]
+    rows = [(i, t, "en", "a", len(t)) for i, t in zip([*ids, 3, None], [*texts, texts[6], texts[0]], strict=True)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    wanted = sorted(zip([*ids[:6], 3, 8], texts, strict=True), key=str)  # of the copies 3 and 9, the smaller id stays
+    once = keep_one_of_each_group(spark, df, "")
+    assert sorted(((r.doc_id, r.text) for r in once.collect()), key=str) == wanted
+    assert sorted(((r.doc_id, r.text) for r in mix_to_weights(spark, once, "").collect()), key=str) == wanted
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(30)] + [(50, 51)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}

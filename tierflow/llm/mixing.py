@@ -54,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: float
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", quality: Column | None = None, max_epochs: int = 3,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, draw_by: Sequence[str] | None = None) -> DataFrame:
     """Decide how often each document enters a mix in which sources have target weights.
 
     Returns one row per input row: the id, ``source``, ``size`` (words), ``source_size``, ``target``
@@ -63,14 +63,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     default :func:`text_quality`.
 
     A NULL text has size 0; a NULL source is a source of its own, the last one. Documents without
-    words are taken as often as their source has whole epochs. Rows that repeat an id and text share
-    their random key, and reruns draw the same keys. Other columns are ignored, whatever their
+    words are taken as often as their source has whole epochs. Random keys come from the columns
+    ``draw_by``, by default the id: rows that agree in them share their random number, and reruns
+    draw the same ones. Other columns are ignored, whatever their
     names. An empty table gives no rows.
     """
     text = text_of(text_col)
     weight = F.greatest(F.coalesce((text_quality(text) if quality is None else quality).cast("double"), F.lit(0.0)),
                         F.lit(1e-6))
-    uniform = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64(*(draw_by or [id_col]), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     key = -F.log(uniform) / weight
     rows = store(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
