@@ -18,7 +18,7 @@ from tierflow.llm.mixing import mix_sources
 from tierflow.llm.near_dedup import components, difference, near_duplicates
 from tierflow.llm.packing import fill_sequences
 from tierflow.llm.personal_data import find_personal_data
-from tierflow.llm.scoring import DEPTH, START, descend, score_documents, sequence_cost, tree_levels, word_sequences
+from tierflow.llm.scoring import DEPTH, START, byte_sequences, descend, score_documents, sequence_cost, tree_levels
 from tierflow.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string, row int"
@@ -196,6 +196,16 @@ def test_scores_prefer_the_training_vocabulary(spark, docs, empty):
     assert score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    phrase = " ".join(WORDS)
+    rows = [(k, " ".join([phrase] * 5), True) for k in range(20)]
+    rows += [(100, phrase, False), (101, " ".join(np.random.default_rng(1).permutation(WORDS).tolist()), False)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)
+    found = {r.doc_id: r for r in score_documents(df, F.col("learn")).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 3
+
+
 def test_context_trees_match_a_recursive_mixture():
     """Spelling costs equal those of a plain recursion over every context, bit by bit."""
     counted = {b"then": 7, b"the": 30, b"hen": 2, b"abcdefghijk": 1, b"new": 0, "z\u00fcrich".encode(): 3}
@@ -229,7 +239,7 @@ def test_context_trees_match_a_recursive_mixture():
                 mixed, left = mixed + stay * p, left - stay
         return mixed + left * p
 
-    found, starts = word_sequences(list(counted))
+    found, starts = byte_sequences(list(counted))
     weights = np.repeat(list(counted.values()), np.diff(np.r_[starts, len(found)]))
     levels, place = tree_levels(found, weights)
     levels[0].parent = np.zeros(len(levels[0].keys), int)

@@ -1,24 +1,22 @@
 """Language-model scores of documents by context-tree weighting over bytes.
 
 The model predicts a word byte by byte, and a byte bit by bit. For every bit there is a tree of
-contexts: the bytes before it in the word, nearest first. Each context keeps a Krichevsky-Trofimov
-estimate from its counts, and the tree mixes the estimates of all depths, each context weighing
-itself against its longer ones by how well they explained the training text.
+contexts: the bytes before it in the text, across words, nearest first. Each context keeps a
+Krichevsky-Trofimov estimate from its counts, and the tree mixes the estimates of all depths, each
+context weighing itself against its longer ones by how well they explained the training text.
 
 Above the trees stands one more choice: a word is either repeated as a whole, by its frequency, or
-spelled byte by byte. A word's probability does not depend on the words around it, so the corpus is reduced to distinct
-words with their counts first. Words then travel as the distinct byte sequences they consist of:
+spelled byte by byte in its context.
 
-1. every block of documents hands over its vocabulary, and keeps each document as word numbers;
-2. the vocabulary's byte sequences go to the contexts' trees, shared out by their last two bytes;
-3. the sequences' code lengths return to the words, the words' to the blocks, and add up there.
+1. every block of documents counts its words and byte sequences, and keeps each document as word numbers;
+2. the distinct byte sequences go to the contexts' trees, shared out by their last two context bytes;
+3. the sequences' code lengths and the words' frequencies return to the blocks, and add up there.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -31,19 +29,19 @@ from tierflow.llm.common import discard, map_batches, store, text_of
 DEPTH = 7  # bytes of context
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _END = b"\n"  # stands for the end of a text; no word holds it
-BLOCK_WORDS = 400_000
+BLOCK_WORDS, BLOCK_BYTES = 400_000, 8_000_000
 
 
-def word_sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One number per byte of each word and of the space that closes it, and where each word starts.
+def byte_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One number per byte of each text and of the space that closes it, and where each text starts.
 
     The lowest eight bits are the byte, above it stand the ``DEPTH`` bytes before it, nearest first.
-    Contexts end with the space before the word; beyond it stand zeros.
+    Contexts end with a space before the text; beyond it stand zeros.
     """
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
-    lengths = np.array([len(w) + 1 for w in words], np.int64)
+    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8).astype(np.uint64)
+    lengths = np.array([len(t) + 1 for t in texts], np.int64)
     starts = np.r_[0, np.cumsum(lengths)[:-1]]
-    place = np.arange(1, len(data)) - 1 - np.repeat(starts, lengths)  # bytes of the word before this one
+    place = np.arange(1, len(data)) - 1 - np.repeat(starts, lengths)  # bytes of the text before this one
     out = data[1:].copy()
     for k in range(1, DEPTH + 1):
         past = np.r_[np.zeros(k - 1, np.uint64), data[:len(data) - k]]
@@ -181,19 +179,39 @@ def sequence_scores(counted: DataFrame) -> DataFrame:
     return out
 
 
-def pack_counts(numbers: np.ndarray, times: np.ndarray) -> bytes:
-    """Rising word numbers and how often each occurs, as few bytes: the steps between numbers, then the
-    counts, compressed with equal bytes of all values side by side."""
-    values = np.r_[np.diff(numbers, prepend=0), times].astype("<u4")
-    return zlib.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers compressed with equal bytes of all values side by side."""
+    return zlib.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """What ``pack_counts`` was given."""
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    values = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
-    steps, times = np.split(values, 2)
-    return np.cumsum(steps), times
+def unpack(packed: bytes) -> np.ndarray:
+    """What ``pack`` was given."""
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
+def count_sequences(learned: list[bytes], others: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences of all texts, rising, and how often each occurs in the learned ones."""
+    found = []
+    for texts in (learned, others):
+        ordered = np.sort(byte_sequences(texts)[0]) if texts else np.zeros(0, np.uint64)
+        starts, _ = _group(ordered)
+        found.append((ordered[starts], np.diff(np.r_[starts, len(ordered)])))
+    (known, times), (rest, _) = found
+    rest = np.setdiff1d(rest, known, assume_unique=True)
+    both = np.r_[known, rest]
+    order = np.argsort(both)
+    return both[order], np.r_[times, np.zeros(len(rest), np.int64)][order]
+
+
+def sequence_costs(texts: list[bytes], known: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The cost of every byte of the texts, from the costs of the rising sequences ``known``."""
+    found, _ = byte_sequences(texts)
+    order = np.argsort(found)
+    starts, run = _group(found[order])
+    out = np.empty(len(found))
+    out[order] = cost[np.searchsorted(known, found[order[starts]])][run]
+    return out
 
 
 def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -208,7 +226,9 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
 
     With ``class_col`` (such as the language), word frequencies are kept for each of the
     ``max_classes`` most frequent classes of the training texts, all others together, and a text's
-    probability is the mixture over all classes. A text's own class is not looked at.
+    probability is the mixture over all classes. A text's own class is not looked at. It is also the
+    mixture over two shares of spelled words: that of new words, and one half, which lets the words
+    before a word count more.
 
     A NULL text counts as empty: just its end. A NULL condition counts as false. Repeated rows are
     counted and scored each. Other columns are ignored, whatever their names. An empty table gives
@@ -227,88 +247,95 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     by = [f"n{k}" for k in range(width)]  # occurrences in the training texts of each class
 
     def blocks(batches):
-        """Blocks of documents: a row per document with its words as numbers, and a row per distinct word of the block."""
-        block, words, learned = TaskContext.get().partitionId() << 24, {}, np.zeros((1024, width), np.int64)
+        """Blocks of documents: a row per document with its words as numbers, a row per distinct word of
+        the block, and rows with the block's byte sequences."""
+        block, words, learned, texts, held = TaskContext.get().partitionId() << 24, {}, np.zeros((1024, width), np.int64), ([], []), 0
+        columns = ("id", "learned", "words", "word", "number", "sequences", *by)
+
+        def row(n, **given):
+            return {"block": [block] * n} | dict.fromkeys(columns, [None] * n) | given
 
-        def vocabulary():
+        def contents():
             listed = list(words)
             for k in range(0, len(listed), 50_000):
                 part = listed[k:k + 50_000]
-                none = [None] * len(part)
-                yield {"block": [block] * len(part), "id": none, "learned": none, "words": none, "word": part,
-                       "number": np.arange(k, k + len(part))} | dict(zip(by, learned[k:k + len(part)].T, strict=True))
+                yield row(len(part), word=part, number=np.arange(k, k + len(part)),
+                          **dict(zip(by, learned[k:k + len(part)].T, strict=True)))
+            found, times = count_sequences(texts[1], texts[0])
+            for k in range(0, len(found), 200_000):
+                part = found[k:k + 200_000]
+                yield row(1, sequences=[pack(np.r_[np.diff(part, prepend=np.uint64(0)), times[k:k + 200_000].astype(np.uint64)])])
 
         for b in batches:
             of, packed = [], []
             for yes, kind_of, text in zip(b["learned"], b["class"], b["text"], strict=True):
-                if len(words) > BLOCK_WORDS:
-                    yield from vocabulary()
-                    block, words, learned = block + 1, {}, np.zeros((1024, width), np.int64)
-                found = Counter(_WORD.findall(text.encode().lower()))
-                found[_END] = 1
+                if len(words) > BLOCK_WORDS or held > BLOCK_BYTES:
+                    yield from contents()
+                    block, words, learned, texts, held = block + 1, {}, np.zeros((1024, width), np.int64), ([], []), 0
+                found = [*_WORD.findall(text.encode().lower()), _END]
                 numbers = np.array([words.setdefault(w, len(words)) for w in found], np.int64)
-                order = np.argsort(numbers)
-                numbers, times = numbers[order], np.array(list(found.values()), np.int64)[order]
                 if len(words) > len(learned):
                     learned = np.concatenate([learned, np.zeros((len(words), width), np.int64)])
                 if yes:
-                    learned[numbers, kind_of] += times
+                    np.add.at(learned[:, kind_of], numbers, 1)
+                texts[yes].append(b" ".join(found))
+                held += len(texts[yes][-1])
                 of.append(block)
-                packed.append(pack_counts(numbers, times))
-            none = [None] * len(of)
-            yield {"block": of, "id": b["id"], "learned": b["learned"], "words": packed, "word": none, "number": none} | dict.fromkeys(by, none)
-        yield from vocabulary()
+                packed.append(pack(numbers))
+            yield row(len(of), block=of, id=b["id"], learned=b["learned"], words=packed)
+        if words:
+            yield from contents()
 
     split = store(map_batches(rows, f"block long, id {kind}, learned boolean, words binary, word binary, number int, "
-                              + ", ".join(f"{c} long" for c in by), blocks), "word-blocks")
+                              "sequences binary, " + ", ".join(f"{c} long" for c in by), blocks), "word-blocks")
     listed = split.where("word is not null")
     counts = store(listed.groupBy("word").agg(*[F.sum(c).alias(c) for c in by]).withColumn(
         "n", sum((F.col(c) for c in by), F.lit(0)).cast("long")), "words")
-    *sizes, total, distinct, once, held = counts.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)) for c in [*by, "n"]], F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count("*")).first()
+    *sizes, total, distinct, once = counts.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in [*by, "n"]], F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
     sizes = np.array(sizes, float)
-    spelling = (once + 1) / (total + 1)  # how often a word is new, as words seen once suggest
+    shares = ((once + 1) / (total + 2), 0.5)  # how often a word is new, as words seen once suggest; and even odds
 
-    # Words in groups of about a block; a group asks for each of its sequences once.
-    groups = max(1, held // BLOCK_WORDS)
-    grouped = counts.withColumn("part", F.pmod(F.hash("word"), F.lit(groups)))
-
-    def sequences(rows: pd.DataFrame) -> pd.DataFrame:
-        found, starts = word_sequences(list(rows["word"]))
-        order = np.argsort(found)
-        first, _ = _group(found[order])
-        n, = _sums(first, np.repeat(rows["n"].to_numpy(), np.diff(np.r_[starts, len(found)]))[order])
-        return pd.DataFrame({"part": int(rows["part"].iloc[0]), "seq": found[order[first]].astype(np.int64), "n": n})
+    def unpacked(batches):
+        for b in batches:
+            for block, packed in zip(b["block"], b["sequences"], strict=True):
+                steps, n = np.split(unpack(packed), 2)
+                yield {"block": np.full(len(n), block), "seq": np.cumsum(steps), "n": n}
 
-    asked = store(grouped.select("part", "word", "n").groupBy("part").applyInPandas(sequences, "part int, seq long, n long"), "asked")
+    asked = map_batches(split.where("sequences is not null").select("block", "sequences"), "block long, seq long, n long", unpacked)
     costs = sequence_scores(asked.groupBy("seq").agg(F.sum("n").alias("n")))
-    cost_by = [f"cost{k}" for k in range(width)]
-
-    def weighed(words: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        """The cost of each word in each class: repeated whole or spelled."""
-        found, starts = word_sequences(list(words["word"]))
-        known = known.sort_values("seq")
-        cost = known["cost"].to_numpy()[np.searchsorted(known["seq"].to_numpy(), found.astype(np.int64))]
-        spelled = np.log(spelling) + np.add.reduceat(cost, starts)
-        repeated = np.log(np.maximum((1 - spelling) * words[by].to_numpy(float) / np.maximum(sizes, 1), 1e-300))
-        both = pd.DataFrame(np.logaddexp(spelled[:, None], repeated), columns=cost_by)
-        return pd.concat([words[["word", "n"]].reset_index(drop=True), both], axis=1)
-
-    words = store(grouped.groupBy("part").cogroup(asked.select("part", "seq").join(costs, "seq").groupBy("part")).applyInPandas(
-        weighed, "word binary, n long, " + ", ".join(f"{c} float" for c in cost_by)), "word-costs")
-    discard(counts, asked, costs)
-    back = listed.select("block", "word", "number").join(words, "word").select("block", "number", "n", *cost_by)
+    # What a block needs to know: its words with their counts by class, and its sequences with their costs.
+    back = listed.select("block", "word", "number").join(counts, "word").select(
+        "block", F.col("number").cast("long").alias("key"), "word", F.array(*by).alias("counts"), F.lit(0.0).cast("float").alias("cost")
+    ).unionByName(asked.select("block", "seq").join(costs, "seq").select(
+        "block", F.col("seq").alias("key"), F.lit(None).cast("binary").alias("word"), F.lit(None).cast("array<long>").alias("counts"),
+        F.col("cost").cast("float").alias("cost")))
 
     def added(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("number")
-        n, cost = known["n"].to_numpy(), known[cost_by].to_numpy(float)
-        prior = np.log((sizes + 1e-3) / (sizes + 1e-3).sum())
+        named = known["word"].notna().to_numpy()
+        vocabulary = known[named].sort_values("key")
+        words, by_class = list(vocabulary["word"]), np.stack(vocabulary["counts"].to_list()).astype(float)
+        lengths, n = np.array([len(w) + 1 for w in words]), by_class.sum(1)
+        sequences = known["key"].to_numpy()[~named].astype(np.uint64)
+        order = np.argsort(sequences)
+        sequences, cost = sequences[order], known["cost"].to_numpy()[~named][order]
+        prior = np.log((sizes + 1e-3) / (sizes + 1e-3).sum()) - np.log(len(shares))
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+        whole = np.log(np.maximum(by_class / np.maximum(sizes, 1), 1e-300))
         out = []
-        for at, times in map(unpack_counts, texts["words"]):
-            out.append((times.sum(), times[n[at] > 0].sum(), times @ base[at],
-                        np.logaddexp.reduce(prior + times @ cost[at]) / np.log(10)))
-        result = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
+        for k in range(0, len(texts), 256):
+            parts = [unpack(x) for x in texts["words"].iloc[k:k + 256]]
+            numbers, firsts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
+            spelled = np.add.reduceat(sequence_costs([b" ".join([words[i] for i in part]) for part in parts], sequences, cost),
+                                      np.r_[0, np.cumsum(lengths[numbers])[:-1]])
+            # A text's probability for every share of spelled words and every class.
+            each = [prior + np.add.reduceat(np.logaddexp((np.log(s) + spelled)[:, None], np.log(1 - s) + whole[numbers]), firsts)
+                    for s in shares]
+            out.append(pd.DataFrame({
+                "n_tokens": [len(x) for x in parts], "n_known": np.add.reduceat((n[numbers] > 0).astype(np.int64), firsts),
+                "base_score": np.add.reduceat(base[numbers], firsts),
+                "score": np.logaddexp.reduce(np.concatenate(each, axis=1), axis=1) / np.log(10)}))
+        result = pd.concat(out, ignore_index=True)
         return pd.concat([texts[["id", "learned"]].reset_index(drop=True), result], axis=1)
 
     texts = split.where("words is not null").select(F.col("block").alias("of"), "id", "learned", "words")
