@@ -140,6 +140,20 @@ def test_personal_data_spans(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_personal_data_adds_loose_phones_and_addresses(spark):
+    # Made-up phone numbers, addresses, dates and order numbers.
+    rows = []
+    for k in range(1600):
+        phone, address = f"({200 + k % 700}) 555-{1000 + k}", f"name{k} [at] host [dot] org"
+        text = f"We met {phone} on 2024-0{1 + k % 9}-15 and {address}. Then order {47110000 + k} or 4711-{100000 + k} came"
+        at = [text.index(x) for x in (address, phone)]
+        rows.append((k, text, f"email:{at[0]}:{at[0] + len(address)},phone:{at[1]}:{at[1] + len(phone)}"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, wanted string").repartition(3)
+    found = {r.doc_id: r for r in find_personal_data(df).collect()}
+    assert all(found[k].base == "" for k, _, _ in rows)
+    assert [found[k].spans for k, _, _ in rows] == [wanted for _, _, wanted in rows]
+
+
 def test_mix_reaches_targets(spark, docs, empty):
     df = spark.createDataFrame([(k, _text(k, 5 + k % 30), "abc"[k % 3]) for k in range(900)],
                                "doc_id long, text string, source string")

@@ -44,7 +44,10 @@ class BoostedTrees:
     trees: tuple[Node, ...]
 
     def of(self, row: dict) -> float:
-        return self.base + sum(t.of(row) for t in self.trees)
+        total = self.base  # added one by one like ``column``; sum() would round differently
+        for tree in self.trees:
+            total += tree.of(row)
+        return total
 
     def column(self, features: Column) -> Column:
         """The log-odds as a column over a struct of the features."""

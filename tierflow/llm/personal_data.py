@@ -2,9 +2,10 @@
 
 Strict patterns with checks (number ranges, the card checksum) find e-mail addresses, IP addresses,
 payment card numbers and phone numbers. Two loose generators propose everything that resembles
-them. Boosted trees learn from the format and surroundings of candidates which ones the strict
-rules confirm; candidates that the rules missed but that score above a calibrated threshold are
-added. Everything runs as column expressions.
+them. Boosted trees learn from the format and surroundings of candidates which ones are personal
+data. Their examples are the strict matches, whose plus sign or @ they do not see, and candidates
+with other evidence: a written-out address, a usual grouping of phone digits, or a contact word in
+front. Candidates that the rules missed but that score above a calibrated threshold are added. Everything runs as column expressions.
 
 The patterns are written so that a scan stays linear: runs are matched possessively and a match
 starts only where a run starts or the last match ended.
@@ -32,10 +33,15 @@ PATTERNS = {
 }
 _LOOSE = {
     "address": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++"
-               r"(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++",
+               r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++",
     "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){7,24}+(?![0-9A-Za-z])",
 }
-FEATURES = ("kind", "digits", "groups", "marks", "before", "after")
+FEATURES = ("kind", "digits", "groups", "marks", "form", "before", "after")
+_CONTACT = r"(?i)(?:mail|tel|phone|call|fax|card|mobil|contact)[^A-Za-z]*$"
+_RECORD = r"(?i)(?:order|invoice|ref|number|item|date|serial|version|id)[^A-Za-z]*$"
+_DATE = r"^(?:[12][0-9]{3}[-.\x20]?[01][0-9][-.\x20]?[0-3][0-9]|[0-3]?[0-9][-.\x20][0-3]?[0-9][-.\x20][12][0-9]{3})(?![0-9])"
+_GROUPED = r"^(?:[+]?1[\x20.-])?(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4}$"
+_WRITTEN = r"(?:\.|[)\]]\x20?)[A-Za-z]{2,24}$"
 _SPANS = "array<struct<kind:int,start:long,end:long>>"
 
 
@@ -97,22 +103,29 @@ def strict_spans(text: Column) -> Column:
 def _candidates(text: Column) -> Column:
     """Loose candidates with whole-number features of their format and surroundings.
 
-    The plus sign, which the strict phone rule demands, is no feature.
+    The plus sign and the @, which the strict rules demand, are no features. ``likely`` says whether
+    anything but a strict rule speaks for an address or a phone number.
     """
     def described(s: Column, address: bool) -> Column:
         x, digits = s["found"], F.length(_digits(s["found"]))
         dots = F.length(x) - F.length(F.replace(x, F.lit("."), F.lit("")))
         kind = F.lit(0) if address else F.when((dots == 3) & ~x.rlike(r"[\x20()+-]"), 1).when(digits >= 16, 2).otherwise(3)
-        hint = r"(?i)(?:mail|tel|phone|call|fax|card|mobil|contact)[^A-Za-z]*$"
+        # 2: a usual form of an address or phone number, 0: a date, 1: anything else.
+        form = F.when(x.rlike(_WRITTEN), 2).otherwise(1) if address else F.when(x.rlike(_DATE), 0).when(
+            x.rlike(_GROUPED), 2).otherwise(1)
+        before = F.when(s["left"].rlike(_CONTACT), 3).when(s["left"].rlike(_RECORD), -1).when(s["left"] == "", 2).when(
+            s["left"].rlike(r"[\x20\n]$"), 1).otherwise(0)
+        likely = form == 2 if address else (kind == 3) & (before >= 0) & (
+            (form == 2) | (form == 1) & (before == 3) & digits.between(8, 15))
         return F.struct(
             kind.cast("int").alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             F.least(digits, F.lit(25)).alias("digits"),
             F.least(F.size(F.split(F.ltrim(x, F.lit("+(")), r"[\x20().-]+")), F.lit(8)).alias("groups"),
             (F.contains(x, F.lit("(")).cast("int") + 2 * F.contains(x, F.lit("-")).cast("int")
              + 4 * F.contains(x, F.lit(" ")).cast("int")).alias("marks"),
-            F.when(s["left"].rlike(hint), 3).when(s["left"] == "", 2).when(s["left"].rlike(r"[\x20\n]$"), 1)
-            .otherwise(0).alias("before"),
-            F.when(s["right"] == "", 2).when(s["right"].rlike(r"^[\x20\n.,;]"), 1).otherwise(0).alias("after"))
+            form.alias("form"), before.alias("before"),
+            F.when(s["right"] == "", 2).when(s["right"].rlike(r"^[\x20\n.,;]"), 1).otherwise(0).alias("after"),
+            likely.alias("likely"))
 
     found = [F.transform(_matches(text, _LOOSE["address"]), lambda s: described(s, True)),
              F.transform(_matches(text, _LOOSE["number"]), lambda s: described(s, False))]
@@ -134,7 +147,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     points, end exclusive, ordered by kind and start, joined by commas) of the strict rules and of
     both together, and ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` over all spans. Strict spans
     always stay; an added span overlaps none of them. ``precision`` is the share of candidates above
-    a kind's threshold that the strict rules must confirm on documents left out of the training.
+    a kind's threshold for which a strict rule or other evidence must speak, on documents left out of
+    the training. A kind needs about ``1 / (1 - precision)`` such candidates there before any is added.
 
     NULL and empty texts have no spans. Repeated rows each give a row; a NULL id stays NULL. Other
     columns are ignored, whatever their names. An empty table gives no rows.
@@ -150,8 +164,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     each = found.select(F.pmod(F.xxhash64("id"), F.lit(4)).alias("fold"), "base", F.explode("loose").alias("c"))
     # One row per combination of feature values, which are small whole numbers.
     rows = each.groupBy((F.col("fold") == 0).alias("spare"), *[F.col("c")[f].alias(f) for f in FEATURES]).agg(
-        F.sum(F.exists("base", lambda s: (s["kind"] == F.col("c")["kind"]) & (s["start"] < F.col("c")["end"])
-                       & (F.col("c")["start"] < s["end"])).cast("int")).alias("yes"), F.count("*").alias("n")).collect()
+        F.sum((F.col("c")["likely"] | F.exists("base", lambda s: (s["kind"] == F.col("c")["kind"]) & (
+            s["start"] < F.col("c")["end"]) & (F.col("c")["start"] < s["end"]))).cast("int")).alias("yes"), F.count("*").alias("n")).collect()
     counts = {side: [(r.asDict(), r["yes"], r["n"]) for r in rows if r["spare"] == side] for side in (False, True)}
     model = boost(counts[False], FEATURES) if counts[False] else None
     limits = [threshold(model, [c for c in counts[True] if c[0]["kind"] == k], precision) if model else math.inf
