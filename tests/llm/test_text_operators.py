@@ -19,7 +19,7 @@ from tierflow.llm.near_dedup import components, difference, near_duplicates
 from tierflow.llm.packing import fill_sequences
 from tierflow.llm.personal_data import find_personal_data
 from tierflow.llm.scoring import DEPTH, START, byte_sequences, descend, score_documents, sequence_cost, tree_levels
-from tierflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from tierflow.llm.toxicity import fit_toxicity_model, labelled_sample, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string, row int"
 WORDS = "river stone lantern meadow copper thistle harbor velvet cinder maple orchard tundra".split()
@@ -200,6 +200,11 @@ def test_language_and_toxicity_models(spark, docs, empty):
     assert score_toxicity(docs, fit_toxicity_model(df.limit(0))).count() == len(TEXTS) + 1
 
 
+def test_labelled_sample_is_bounded_for_copies_of_a_text(spark):
+    df = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"), F.lit(1).alias("toxic"))
+    assert 300 < labelled_sample(df, "text", "toxic", "doc_id", 400).count() < 500
+
+
 def test_scores_prefer_the_training_vocabulary(spark, docs, empty):
     df = spark.createDataFrame([(k, _text(k), "en") for k in range(50)] + [(50, "qzx wvk jjq " * 13, "en")],
                                "doc_id long, text string, lang string")

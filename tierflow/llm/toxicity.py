@@ -99,18 +99,26 @@ def fit_linear(x: np.ndarray, target: np.ndarray, ridge: float = 1.0, rounds: in
     return w[:-1], float(w[-1])
 
 
+def labelled_sample(docs: DataFrame, text_col: str, label_col: str, id_col: str, most: int) -> DataFrame:
+    """About ``most`` of the documents with a label of 0 or 1, or all if there are fewer: ``text``, ``label``.
+
+    Id and text decide together, so copies of a text are drawn one by one and reruns draw the same.
+    """
+    known = docs.where(F.col(label_col).isin(0, 1)).select(
+        text_of(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.col(id_col).alias("id"))
+    total = known.count()
+    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)) / float(1 << 40)
+    return known.where(draw < min(1.0, most / max(total, 1))).select("text", "label")
+
+
 def fit_toxicity_model(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max_labelled: int = 16_000,
-                       max_terms: int = 400) -> ToxicityModel:
+                       max_terms: int = 400, id_col: str = "doc_id") -> ToxicityModel:
     """Learn from a sample of at most about ``max_labelled`` documents with a label of 0 or 1.
 
     At most ``max_terms`` terms become voters. Without documents of both labels every text scores
     the share of toxic ones (0.5 if there is no label at all).
     """
-    known = docs.where(F.col(label_col).isin(0, 1)).select(
-        text_of(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    total = known.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    sample = known.where(draw < min(1.0, max_labelled / max(total, 1)))
+    sample = labelled_sample(docs, text_col, label_col, id_col, max_labelled)
 
     def counted(batches):
         found: dict[str, list[int]] = {}
