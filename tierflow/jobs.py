@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierflow.plans import checks, gold, loads, reports, silver
+from tierflow import functions as fx
+from tierflow.plans import analytics, checks, gold, incremental, keys, loads, reports, silver
 from tierflow.plans.schemas import KIND_BY_NAME, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.session import new_run_dir
 from tierflow.sources import extracts
-from tierflow.sources.storage import Warehouse
+from tierflow.sources.storage import Warehouse, run_concurrently
 from tierflow.sources.tables import read_table, read_tables
 from tierflow.operators import sketches
 from tierflow.streaming import sales as streams
+from tierflow.streaming.customers import UpsertedTable, stream_silver_customers as start_silver_customers
 
 # Reporting date of the bundled jobs.
 REPORTING_DATE = dt.date(2026, 1, 1)
@@ -52,8 +54,10 @@ def _dims(s: dict, spark: SparkSession | None = None) -> tuple[DataFrame, DataFr
     broadcasts a dimension only when its measured shuffle size is small and otherwise keeps the
     sort-merge join with skew splitting. A stream-static join needs the stored copies.
     """
-    dc = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    dp = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    built = run_concurrently({
+        "customers": lambda: gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        "products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])})
+    dc, dp = built["customers"], built["products"]
     if spark is None:
         return dp, dc
     root = new_run_dir(spark, "dimensions")
@@ -251,6 +255,36 @@ def fact_sales_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.fact_sales_point_in_time(s["crm_sales_details"], s["crm_prd_info"])
 
 
+def stable_dimension_keys(spark: SparkSession, tables_dir: str,
+                          first_load_before: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """The keys of customers and products after two loads, the first of which only sees rows dated
+    before ``first_load_before``."""
+    wh = _warehouse(spark, "keys", REPORTING_DATE)
+    customers, products = (read_table(spark, tables_dir, t) for t in ("crm_cust_info", "crm_prd_info"))
+
+    def load(customers: DataFrame, products: DataFrame) -> None:
+        numbers = products.select(fx.product_number("prd_key").alias("prd_key"))
+        keys.register_members(wh, {"customer": customers.select("cst_id"), "product": numbers})
+
+    load(customers.where(F.col("cst_create_date") < F.lit(first_load_before)),
+         products.where(F.col("prd_start_dt") < F.lit(first_load_before)))
+    load(customers, products)
+    return keys.key_register(wh)
+
+
+def monthly_sales_restatements(spark: SparkSession, tables_dir: str,
+                               first_delivery_before: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    """How each sales file changed the revenue of the months it holds lines of.
+
+    Files are delivered in two rounds: those that arrived before ``first_delivery_before``, then all of
+    them again together with the rest.
+    """
+    wh, lines = _warehouse(spark, "deliveries", REPORTING_DATE), _lines(spark, tables_dir)
+    incremental.apply_sales_files(wh, lines.where(F.col("loaded_at") < F.lit(first_delivery_before).cast("timestamp_ntz")))
+    incremental.apply_sales_files(wh, lines)
+    return wh.read(incremental.LAYER, incremental.RESTATEMENTS)
+
+
 # -- checks ----------------------------------------------------------------------------------
 
 def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,6 +428,18 @@ def category_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.category_coverage(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
+def key_spelling_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that miss their master row only through letter case or trailing spaces."""
+    return checks.key_spelling_mismatches(_silver(spark, tables_dir, REPORTING_DATE),
+                                          read_table(spark, tables_dir, "erp_cust_az12"))
+
+
+def duplicate_customer_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who are probably registered twice: same birth date, nearly the same name."""
+    s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12"])
+    return analytics.duplicate_customer_candidates(s["crm_cust_info"], s["erp_cust_az12"])
+
+
 # -- reports ---------------------------------------------------------------------------------
 
 def _star_inputs(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE):
@@ -463,6 +509,21 @@ def fulfilment_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
         _silver(spark, tables_dir, REPORTING_DATE, ["crm_sales_details"])["crm_sales_details"])
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales totals for every combination of year, country, category and product line, with all subtotals."""
+    return analytics.sales_cube(*_star_inputs(spark, tables_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and value scores from 1 to 5 of every ordering customer."""
+    return analytics.customer_rfm_scores(report_customers(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with the lift over chance."""
+    return analytics.products_bought_together(read_table(spark, tables_dir, "crm_sales_details"))
+
+
 # -- approximate statistics --------------------------------------------------------------------
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,6 +567,15 @@ def stream_silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
                      lambda sink, checkpoint: streams.stream_silver_sales(lines, sink, checkpoint))
 
 
+def stream_silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep one cleansed record per customer current while CRM records stream in; the table once all have arrived."""
+    wh, records = _warehouse(spark, "stream-customers", REPORTING_DATE), streams.table_stream(spark, tables_dir, "crm_cust_info")
+    table = UpsertedTable(wh, loads.SILVER, "crm_cust_info", "cst_id", silver.silver_customers(
+        read_table(spark, tables_dir, "crm_cust_info")))
+    start_silver_customers(records, table, f"{wh.root}/checkpoint").awaitTermination()
+    return wh.read(loads.SILVER, "crm_cust_info")
+
+
 def stream_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve surrogate keys of streamed order lines against stored dimensions; the appended fact."""
     s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_prd_info",

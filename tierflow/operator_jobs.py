@@ -8,9 +8,10 @@ several of which are exactly one operator on one table).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow import functions as fx
-from tierflow.jobs import REPORTING_DATE, _silver, _warehouse
+from tierflow.jobs import REPORTING_DATE, _dims, _silver, _warehouse
 from tierflow.operators import cleanse, dimensional, quality
 from tierflow.plans import gold, loads
 from tierflow.plans.schemas import CRM_SALES_DETAILS
@@ -211,3 +212,27 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                             "erp_px_cat_g1v2"]})
     return loads.load_audit(wh).drop("run_id", "finished_at")
 
+
+# -- lookups ---------------------------------------------------------------------------------
+
+def resolve_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver order lines with product numbers and customer ids swapped for the dimensions' keys."""
+    s = _silver(spark, tables_dir, REPORTING_DATE)
+    products, customers = _dims(s)
+    keyed = dimensional.resolve_dimension_keys(s["crm_sales_details"], [
+        (products, "sls_prd_key", "product_number", "product_key"),
+        (customers, "sls_cust_id", "customer_id", "customer_key")])
+    return keyed.select(
+        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("ship_date"),
+        F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
+
+
+def check_join_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that repeat once ERP birth dates and countries are joined on, as ERP rows repeat."""
+    s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
+    found = quality.check_join_fanout(s["crm_cust_info"], [
+        dimensional.Lookup(s["erp_cust_az12"], "cst_key", "cid", {"bdate": "birthdate"}),
+        dimensional.Lookup(s["erp_loc_a101"], "cst_key", "cid", {"cntry": "country"})], ["cst_id"])
+    return found.withColumnRenamed("cst_id", "customer_id")

@@ -45,6 +45,29 @@ def find_unreferenced(df: DataFrame, key: Column | str, other: DataFrame, other_
     return df.join(right, key == right["_tf_ref"], "left_anti")
 
 
+def fold_key(key: Column | str) -> Column:
+    """A text key as a lenient comparison sees it: upper case, without trailing spaces."""
+    return F.upper(F.rtrim(F.col(key) if isinstance(key, str) else key))
+
+
+def find_spelling_mismatches(df: DataFrame, key: str, master: DataFrame, master_key: str,
+                             folded: Column | None = None) -> DataFrame:
+    """Keys of ``df`` that equal no master key exactly, but one or more when letter case and trailing
+    spaces are ignored: ``(child_key, master_key, child_rows)``.
+
+    ``folded`` is the child's folded key where it is not simply :func:`fold_key` of ``key``. NULL keys match
+    nothing; leading spaces and tabs count. Both sides are reduced to distinct keys before they
+    are joined, so a frequent key travels once per task.
+    """
+    child = df.select(F.col(key).alias("child_key"), (fold_key(key) if folded is None else folded).alias("folded"))
+    children = child.where(F.col("child_key").isNotNull()).groupBy("child_key", "folded").agg(
+        F.count(F.lit(1)).alias("n"))
+    masters = master.select(F.col(master_key).alias("master_key")).where(F.col("master_key").isNotNull()).distinct()
+    missing = children.join(masters, F.col("child_key") == F.col("master_key"), "left_anti")
+    near = missing.join(masters, F.col("folded") == fold_key("master_key"))
+    return near.groupBy("child_key", "master_key").agg(F.sum("n").alias("child_rows"))
+
+
 def flag_missing_parents(df: DataFrame, refs: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """Add one boolean per parent: ``refs`` maps a flag name to ``(df_key, parent, parent_key)``.
 

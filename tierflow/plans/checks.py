@@ -7,6 +7,8 @@ or for the two reports one row per check with its violation count.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -315,3 +317,22 @@ def customer_country_changes(locations: DataFrame) -> DataFrame:
     per_customer = pairs.groupBy("cid").agg(F.count(F.lit(1)).alias("n_countries"),
                                             F.sort_array(F.collect_list("cntry")).alias("countries"))
     return per_customer.where(F.col("n_countries") > 1)
+
+
+def key_spelling_mismatches(silver: Mapping[str, DataFrame], raw_demographics: DataFrame) -> DataFrame:
+    """Keys that miss their master row only through letter case or trailing spaces, in four relations.
+
+    ``silver`` maps the six table names to silver tables. Demographics are matched by their raw id, whose
+    ``NAS`` prefix in any case is left out: the cleansing removes it in upper case only.
+    """
+    customers, products = silver["crm_cust_info"], silver["crm_prd_info"]
+    ids = raw_demographics.select("cid", fx.strip_prefix("cid", "NAS").alias("key"))
+    found = {
+        "demographics": q.find_spelling_mismatches(ids, "key", customers, "cst_key",
+                                                   fx.strip_prefix(q.fold_key("cid"), "NAS")),
+        "locations": q.find_spelling_mismatches(silver["erp_loc_a101"], "cid", customers, "cst_key"),
+        "categories": q.find_spelling_mismatches(products, "cat_id", silver["erp_px_cat_g1v2"], "id"),
+        "sales": q.find_spelling_mismatches(silver["crm_sales_details"], "sls_prd_key", products, "prd_key"),
+    }
+    parts = [rows.select(F.lit(name).alias("relation"), "*") for name, rows in found.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -21,6 +21,7 @@ from tierflow.plans.schemas import EXTRACT_KINDS, LOAD_TIME_COLUMN, SOURCE_TABLE
 from tierflow.plans.silver import SILVER_BUILDERS, silver_sales
 from tierflow.sources.csvfiles import ingest_csv
 from tierflow.sources.extracts import classify_lines, rejected_lines, typed_rows
+from tierflow.sources.releases import Release
 from tierflow.sources.storage import Warehouse, remove_own_folder, run_concurrently, stamp_load_time
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -155,30 +156,26 @@ def publish_gold(wh: Warehouse, silver: Mapping[str, DataFrame] | None = None) -
     """Build and publish ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``.
 
     Both dimensions are stored first and the fact is built from the stored copies, so its keys
-    are exactly the published keys. All three versions are written before any catalog table is
-    repointed: a failure leaves the previous gold layer whole. Returns ``(table_name, rows)``.
+    are exactly the published keys. The three tables form one release: readers move from the
+    previous star schema to this one in a single step, or not at all if anything fails.
+    Returns ``(table_name, rows)``.
     """
     s = _silver_inputs(wh, silver)
-    spark = wh.spark
-    written = {}
-
-    def write(table: str, df: DataFrame) -> int:
-        path, rows = wh.write_version(df, GOLD, table)
-        written[table] = path
-        return rows
-
-    rows = {}
-    rows["dim_customers"] = wh.timed_load(GOLD, "dim_customers", lambda: write(
-        "dim_customers", gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])))
-    rows["dim_products"] = wh.timed_load(GOLD, "dim_products", lambda: write(
-        "dim_products", gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])))
-    stored_customers = spark.read.parquet(written["dim_customers"])
-    stored_products = spark.read.parquet(written["dim_products"])
-    rows["fact_sales"] = wh.timed_load(GOLD, "fact_sales", lambda: write(
-        "fact_sales", gold.fact_sales(s["crm_sales_details"], stored_products, stored_customers)))
-    for table in ("dim_customers", "dim_products", "fact_sales"):
-        wh.publish_version(GOLD, table, written[table])
-    return spark.createDataFrame([(t, n) for t, n in rows.items()], "table_name string, rows bigint")
+    release = Release(wh, GOLD)
+
+    def store(table: str, build) -> int:
+        return wh.timed_load(GOLD, table, lambda: release.write(table, build()))
+
+    rows = run_concurrently({
+        "dim_customers": lambda: store("dim_customers", lambda: gold.dim_customers(
+            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])),
+        "dim_products": lambda: store("dim_products", lambda: gold.dim_products(
+            s["crm_prd_info"], s["erp_px_cat_g1v2"])),
+    })
+    rows["fact_sales"] = store("fact_sales", lambda: gold.fact_sales(
+        s["crm_sales_details"], release.written("dim_products"), release.written("dim_customers")))
+    release.publish()
+    return wh.spark.createDataFrame(list(rows.items()), "table_name string, rows bigint")
 
 
 def refresh_warehouse(wh: Warehouse, lines: DataFrame, max_errors: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ Each function is a pure plan; :func:`tierflow.plans.loads.load_silver` stores th
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tierflow.operators.dimensional import derive_validity, keep_latest, sequenc
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 
 
-def _customer_values() -> list:
+def customer_values() -> list:
+    """The cleansed columns of a CRM customer record, without its id and creation date."""
     return [
         F.col("cst_key"),
         fx.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -33,7 +35,7 @@ def silver_customers(customers: DataFrame) -> DataFrame:
     ties broken by the remaining columns ascending. Names are trimmed, codes decoded;
     ``cst_key`` stays untrimmed. Rows without an id are dropped."""
     latest = keep_latest(drop_null_keys(customers, ["cst_id"]), ["cst_id"], "cst_create_date", CUSTOMER_TIEBREAK)
-    return latest.select("cst_id", *_customer_values(), "cst_create_date")
+    return latest.select("cst_id", *customer_values(), "cst_create_date")
 
 
 def customer_record_history(customers: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def customer_record_history(customers: DataFrame) -> DataFrame:
     return seq.select(
         "cst_id",
         F.col("_version").cast("int").alias("version"),
-        *_customer_values(),
+        *customer_values(),
         F.col("cst_create_date").alias("valid_from"),
         F.date_sub(F.col("_next_date"), 1).alias("valid_to"),
         F.col("_last").alias("is_current"),
@@ -80,9 +82,12 @@ def silver_products(products: DataFrame) -> DataFrame:
     )
 
 
-def silver_sales(sales: DataFrame) -> DataFrame:
-    """Every order line with its three dates parsed and amount and price repaired from the raw values."""
+def silver_sales(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every order line with its three dates parsed and amount and price repaired from the raw values.
+
+    ``keep`` names further columns, such as the file of a line, that pass through first."""
     return sales.select(
+        *keep,
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         fx.int_to_date("sls_order_dt").alias("sls_order_dt"),
         fx.int_to_date("sls_ship_dt").alias("sls_ship_dt"),

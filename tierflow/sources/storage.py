@@ -200,8 +200,8 @@ class Warehouse:
         path = f"{self.root}/{layer}/{table}/streamed"
         if self.exists(layer, table):
             as_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-            held = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
-            if as_path(held).toUri().getPath() != as_path(path).toUri().getPath():
+            held = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+            if held is None or as_path(held["data_type"]).toUri().getPath() != as_path(path).toUri().getPath():
                 raise ValueError(f"{db}.{table} holds rows of other loads; stream into a table of its own")
         else:
             columns, parts = table_ddl(schema), ""

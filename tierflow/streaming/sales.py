@@ -8,6 +8,7 @@ the same checkpoint folder resumes where it stopped, losing and repeating nothin
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,17 @@ def folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
+@contextmanager
+def state_in_rocksdb(spark: SparkSession):
+    """Streams started here keep their state in RocksDB; a query keeps the settings it was started with."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 @dataclass(frozen=True)
 class Trigger:
     """How often to run: ``available_now`` processes what has arrived and stops; otherwise
@@ -112,13 +124,8 @@ def stream_dedup_resent_sales(sales: DataFrame, sink: str, checkpoint: str,
     Because a copy may arrive at any time, the state keeps every distinct line. It lies in RocksDB,
     on the executors' disks, rather than in memory.
     """
-    conf = sales.sparkSession.conf
-    before = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:  # a query keeps the settings it was started with
+    with state_in_rocksdb(sales.sparkSession):
         return _append_files(sales.dropDuplicates(), sink, checkpoint, trigger, "dedup_resent_sales")
-    finally:
-        conf.set(STATE_STORE, before)
 
 
 def daily_totals(silver_lines: DataFrame) -> DataFrame:
