@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,10 @@ def _levels(attributes: Sequence[str]) -> list[tuple[str, ...]]:
     return [subset for size in range(len(attributes) + 1) for subset in combinations(attributes, size)]
 
 
-def _at_levels(cells: Column, attributes: Sequence[str], types: Mapping[str, str]) -> Column:
-    """The cells of every level that an array of finest cells touches, each once."""
-    def level(subset: tuple[str, ...]) -> Column:
-        return F.array_distinct(F.transform(cells, lambda c: F.struct(
-            F.lit("+".join(subset)).alias("level"),
-            *[(c[a] if a in subset else F.lit(None).cast(types[a])).alias(a) for a in attributes])))
-
-    return F.concat(*[level(subset) for subset in _levels(attributes)])
+def _cells_at(level: int) -> Column:
+    """The different cells of one level among ``met``, a list of each finest cell's numbers by level."""
+    cells = F.array_distinct(F.transform("met", lambda by_level: by_level[level]))
+    return F.transform(cells, lambda cell: F.struct(F.lit(level).alias("level"), cell.alias("cell")))
 
 
 def cube_totals(rows: DataFrame, attributes: Sequence[str], sums: Mapping[str, str], distinct: Mapping[str, str],
@@ -31,31 +28,42 @@ def cube_totals(rows: DataFrame, attributes: Sequence[str], sums: Mapping[str, s
     non-NULL values they count once; ``lines`` counts rows. ``level`` names the subset, joined by ``+``.
     NULL is a value of its own; attributes outside the subset are NULL.
 
-    Spark's CUBE copies every row once per level and distinct count. Here rows are
-    reduced to the finest cells first, and only those few are copied. For a distinct count, each value (such as
-    an order) is reduced to the set of cells it touches; values with the same set are counted together
-    before the set is spread over the levels, where each cell counts it once. So a value in several
-    cells of a level counts in each of them, but once in the totals above.
+    Spark's CUBE copies every row once per level and distinct count. Here rows are reduced to the finest
+    cells first, and only those few are copied and numbered. For a distinct count, each value (such as
+    an order) gathers the numbers of the cells that it touches at every level and counts once in each.
     """
-    types = {a: rows.schema[a].dataType.simpleString() for a in attributes}
-    cell = F.struct(*attributes)
-    # One row per cell and value of the counted columns, stored, as each measure reads it again.
-    kept = list(dict.fromkeys(distinct.values()))
-    grains = rows.groupBy(*attributes, *kept).agg(
+    def same(a: str, b: str, columns: Sequence[str]) -> Column:
+        return reduce(Column.__and__, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns])
+
+    levels = [subset for size in range(len(attributes) + 1) for subset in combinations(attributes, size)]
+    # One row per finest cell and counted values, stored, as each measure reads it again.
+    counted = list(dict.fromkeys(distinct.values()))
+    grains = rows.groupBy(*attributes, *counted).agg(
         *[F.sum(c).cast("long").alias(out) for out, c in sums.items()],
         F.count(F.lit(1)).alias(lines)).checkpoint(eager=True)
+    finest = grains.groupBy(*attributes).agg(*[F.sum(m).alias(m) for m in (*sums, lines)]).withColumn(
+        "finest", F.monotonically_increasing_id()).checkpoint(eager=True)
+    at_level = F.explode(F.array(*[F.struct(
+        F.lit(k).alias("level"), *[(F.col(a) if a in subset else F.lit(None).cast(rows.schema[a].dataType)).alias(a)
+                                   for a in attributes]) for k, subset in enumerate(levels)])).alias("at")
+    spread = finest.select("finest", *sums, lines, at_level).select(
+        "finest", "at.*", *sums, lines)
+    # A cell of a level has the number of its first finest cell.
+    cells = spread.groupBy("level", *attributes).agg(
+        F.min("finest").alias("cell"), *[F.sum(m).alias(m) for m in (*sums, lines)]).checkpoint(eager=True)
+    out = cells
 
-    def spread(sets: DataFrame, **measures: Column) -> DataFrame:
-        cells = sets.select(F.explode(_at_levels(F.col("cells"), attributes, types)).alias("at"), *[
-            measures.get(name, F.lit(None).cast("long")).alias(name) for name in (*sums, *distinct, lines)])
-        return cells.select("at.*", *sums, *distinct, lines)
-
-    added = [*sums, lines]
-    finest = grains.groupBy(*attributes).agg(*[F.sum(m).alias(m) for m in added])
-    parts = spread(finest.select(F.array(cell).alias("cells"), *added), **{m: F.col(m) for m in added})
-    for out, column in distinct.items():
-        touched = grains.where(F.col(column).isNotNull()).groupBy(column, *attributes).agg(F.lit(1).alias("_"))
-        sets = touched.groupBy(column).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        parts = parts.unionByName(spread(sets.groupBy("cells").agg(F.count(F.lit(1)).alias("n")), **{out: F.col("n")}))
-    return parts.groupBy("level", *attributes).agg(
-        *[F.sum(m).alias(m) for m in sums], *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in (*distinct, lines)])
+    if distinct:
+        numbered = spread.alias("s").join(cells.alias("c"), same("s", "c", ["level", *attributes])).groupBy("finest").agg(
+            F.sort_array(F.collect_list(F.struct("s.level", "c.cell"))).getField("cell").alias("cells"))
+        places = finest.select("finest", *attributes).join(numbered, "finest")
+    for name, column in distinct.items():
+        touched = grains.where(F.col(column).isNotNull()).select(column, *attributes).distinct()
+        placed = touched.alias("t").join(places.alias("p"), same("t", "p", attributes)).select(f"t.{column}", "p.cells")
+        met = placed.groupBy(column).agg(F.collect_list("cells").alias("met"))
+        each = F.concat(*[_cells_at(k) for k in range(len(levels))])
+        counts = met.select(F.inline(each)).groupBy("level", "cell").agg(F.count(F.lit(1)).alias(name))
+        out = out.join(counts, ["level", "cell"], "left")
+    names = F.lit(["+".join(subset) for subset in levels])
+    return out.select(names[F.col("level")].alias("level"), *attributes, *sums,
+                      *[F.coalesce(name, F.lit(0)).alias(name) for name in distinct], lines)

@@ -30,12 +30,15 @@ def near_texts(df: DataFrame, group: str, text: str, max_edits: int = 2) -> Data
     squared for two edits, and few but near texts meet. This holds in a group of any size, where
     a join on parts of the text would bring together all people of one first name.
     """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = df.where(F.col(group).isNotNull() & F.col(text).isNotNull()).select(group, text).distinct()
-    keys = names.select(group, text, F.explode(shortened(F.col(text), max_edits)).alias("left"))
-    keys = keys.select(group, text, F.xxhash64("left").alias("left"))
-    other = keys.select(F.col(group).alias("_group"), F.col(text).alias("text_b"), F.col("left").alias("_left"))
-    met = keys.join(other, (F.col("left") == F.col("_left")) & (F.col(group) == F.col("_group"))
-                    & (F.col(text) < F.col("text_b")))
-    pairs = met.select(group, F.col(text).alias("text_a"), "text_b").distinct()
+    # A fixed number of partitions: few bytes come in, but each text becomes some hundred rows.
+    left = F.explode(shortened(F.col(text), max_edits)).alias("left")
+    keys = names.repartition(parts).select(group, text, left).select(
+        group, text, F.xxhash64(group, "left").alias("left"))
+    a, b = keys.alias("a"), keys.alias("b")
+    met = a.join(b, (F.col("a.left") == F.col("b.left")) & (F.col(f"a.{group}") == F.col(f"b.{group}"))
+                 & (F.col(f"a.{text}") < F.col(f"b.{text}"))).select(
+        F.col(f"a.{group}").alias(group), F.col(f"a.{text}").alias("text_a"), F.col(f"b.{text}").alias("text_b"))
     edits = F.levenshtein("text_a", "text_b", max_edits)  # -1 beyond that
-    return pairs.withColumn("edits", edits).where("edits >= 0")
+    return met.distinct().withColumn("edits", edits).where("edits >= 0")
