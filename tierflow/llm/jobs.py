@@ -12,12 +12,15 @@ from tierflow.llm.common import crc_of_id, text_of
 from tierflow.llm.exact_dedup import exact_duplicates
 from tierflow.llm.fingerprints import as_text, fingerprint_documents, likeness, with_next_by_id
 from tierflow.llm.language import fit_language_model, identify_language
+from tierflow.llm.lexical_search import search
 from tierflow.llm.line_dedup import drop_repeated_lines
+from tierflow.llm.manifest import row_digest, verify_documents
 from tierflow.llm.mixing import mix_sources
 from tierflow.llm.near_dedup import near_duplicates
 from tierflow.llm.packing import pack_documents
 from tierflow.llm.personal_data import find_personal_data
 from tierflow.llm.scoring import score_documents
+from tierflow.llm.sharding import shard_documents
 from tierflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from tierflow.sources.tables import read_table
 
@@ -110,3 +113,23 @@ def text_scores(spark: SparkSession, tables: str) -> DataFrame:
     out = score_documents(_documents(spark, tables), ~held_out, class_col="lang")
     return out.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                       "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document checked against the table's manifest, after half of them lost their line ends."""
+    docs, columns = _documents(spark, tables), ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.coalesce(crc_of_id("doc_id") % 2 == 0, F.lit(False))
+    found = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = [F.col(c) for c in columns]
+    return verify_documents(docs, row_digest(*rows, F.col("text")), row_digest(*rows, found))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_documents(spark, tables), read_table(spark, tables, "benchmark"))
+
+
+def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of each document, of 40 with nearly equal bytes."""
+    return shard_documents(_documents(spark, tables)).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
