@@ -16,10 +16,15 @@ def _asc(cols: Iterable[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def _salted(df: DataFrame, seed: int) -> DataFrame:
-    """Add a random last sort key, stored first: a sort that is repeated after an executor is lost
-    finds the same values, so no copy of a row changes its range and is lost or doubled."""
-    return df.withColumn("_tf_salt", F.rand(seed)).checkpoint(eager=True)
+def _sorted_in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Range-partition and sort the rows by ``order``, then by all columns, and store the result.
+
+    Exact copies are counted and numbered first. So every row has a place of its own: a large group of
+    equal rows is split over ranges, and a task that is repeated after an executor is lost finds the same order."""
+    cols = df.columns
+    numbered = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_tf_copies")).select(
+        *cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_tf_copies"))).alias("_tf_copy"))
+    return numbered.orderBy(*order, *_asc([*cols, "_tf_copy"])).drop("_tf_copy").checkpoint(eager=True)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
@@ -51,13 +56,12 @@ def derive_validity(
     return seq.select(*cols)
 
 
-def assign_surrogate_key(df: DataFrame, name: str, order_cols: Sequence[str], seed: int = 0) -> DataFrame:
+def assign_surrogate_key(df: DataFrame, name: str, order_cols: Sequence[str]) -> DataFrame:
     """Number the rows 1..N without gaps in ascending order of ``order_cols`` (NULLs first).
 
     A plain ``row_number()`` over the whole table runs in one task. Instead the rows are
     range-partitioned on the full sort key (Spark samples the boundaries, so a hot leading
-    value is split by the later columns; a random last key spreads rows that tie on every
-    column), sorted within each range and written to the session's reliable checkpoint folder.
+    value is split by the later columns, and exact copies by their number), sorted within each range and written to the session's reliable checkpoint folder.
     That fixes which row sits where, so the per-range row counts, their running offsets (one
     small row per partition, broadcast) and each row's position inside its range all read
     the same materialised data, also when a task is retried on another executor.
@@ -65,7 +69,7 @@ def assign_surrogate_key(df: DataFrame, name: str, order_cols: Sequence[str], se
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = df.columns
-    ranged = _salted(df, seed).orderBy(*_asc([*order_cols, "_tf_salt"])).drop("_tf_salt").checkpoint(eager=True)
+    ranged = _sorted_in_ranges(df, _asc(order_cols))
     part = F.spark_partition_id()
     indexed = ranged.select(
         *cols,
@@ -124,16 +128,15 @@ def resolve_dimension_keys(fact: DataFrame, dims: Iterable[tuple[DataFrame, str,
 
 
 def sequence_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                         next_of: dict | None = None, position: str = "position", last: str = "is_last",
-                         seed: int = 0) -> DataFrame:
+                         next_of: dict | None = None, position: str = "position", last: str = "is_last") -> DataFrame:
     """Number the rows of each key 1, 2, ... in ``order`` and fetch values of the next row of the
     same key (``next_of`` maps output names to source columns), like ``row_number()`` and
     ``lead()`` over ``partitionBy(keys)``, and flag each key's last row.
 
     A window partitioned by the key sends a whole key group to one task; a key holding a third
     of all rows would stall and spill there. Instead the rows are range-partitioned on
-    ``(keys, order)`` plus a random last sort key -- so even a group of identical rows is split --
-    and checkpointed to reliable storage. Positions and next values are computed per
+    ``(keys, order)`` and then by the other columns and the number of a copy -- so even a group of
+    identical rows is split -- and checkpointed to reliable storage. Positions and next values are computed per
     (partition, key), which is bounded by the partition size, and corrected where a key
     crosses a partition boundary from one summary row per partition (a small broadcast table).
     """
@@ -142,9 +145,7 @@ def sequence_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     next_of = dict(next_of or {})
     cols = df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    ranged = (_salted(df, seed)
-              .orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order, F.col("_tf_salt"))
-              .drop("_tf_salt").checkpoint(eager=True))
+    ranged = _sorted_in_ranges(df, [*_asc(keys), *order])
     base = ranged.select(*cols, F.spark_partition_id().alias("_tf_part"),
                          F.monotonically_increasing_id().alias("_tf_mid"))
 

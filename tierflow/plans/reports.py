@@ -45,19 +45,53 @@ def _months_between(start: str, end: str):
     return ((F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))).cast("int")
 
 
+def _line_totals(sales: DataFrame, *by) -> DataFrame:
+    """Lines, revenue, quantity and date range of order lines per group."""
+    return sales.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("lines"), _sum("sls_sales", "total_sales"), _sum("sls_quantity", "total_quantity"),
+        F.min("sls_order_dt").alias("first_order_date"), F.max("sls_order_dt").alias("last_order_date"))
+
+
+def _times_matches(groups: DataFrame, key: str, dim: DataFrame, natural_key: str, name: str) -> DataFrame:
+    """Multiply groups of lines as a join with a dimension would, without joining its rows.
+
+    A natural key held by several dimension rows repeats its lines, one held by none leaves them
+    as they are. ``name`` is the number of dimension rows matched, so its sum over different natural keys
+    counts distinct surrogate keys.
+    """
+    matches = dim.groupBy(F.col(natural_key).alias("_key")).agg(F.count(F.lit(1)).alias(name))
+    times = F.coalesce(F.col(name), F.lit(1))
+    repeated = {c: F.col(c) * times for c in ("lines", "total_sales", "total_quantity")}
+    return groups.join(matches, F.col(key) == F.col("_key"), "left").drop("_key").withColumns(repeated)
+
+
+def _merged(key: str, totals: DataFrame, **distinct: DataFrame) -> DataFrame:
+    """Sum line totals per ``key`` and count the rows of each table in ``distinct``, which hold ``key`` alone.
+
+    Every distinct count has been reduced to distinct pairs by an aggregate of its own, so order
+    lines are never copied for it.
+    """
+    for name, pairs in distinct.items():
+        totals = totals.unionByName(pairs.select(key, F.lit(1).alias(name)), allowMissingColumns=True)
+    dates = {"first_order_date": F.min, "last_order_date": F.max}
+    counts = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in totals.columns if c not in (
+        key, "total_sales", "total_quantity", *dates)}
+    return totals.groupBy(key).agg(
+        *[c.alias(name) for name, c in counts.items()], _sum("total_sales", "total_sales"),
+        _sum("total_quantity", "total_quantity"), *[fn(c).alias(c) for c, fn in dates.items()])
+
+
 def report_customers(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Per customer reached by a fact row: orders, lines, spend, product range and activity span."""
-    star = sales_star(sales, dim_products, dim_customers,
-                      customer_attrs={"customer_id": "customer_id", "country": "country"})
-    agg = star.where(F.col("customer_key").isNotNull()).groupBy("customer_key", "customer_id", "country").agg(
-        F.countDistinct("order_number").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        _sum("sales_amount", "total_sales"),
-        _sum("quantity", "total_quantity"),
-        F.countDistinct("product_key").alias("products"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    """Per customer reached by a fact row: orders, lines, spend, product range and activity span.
+
+    Order lines are reduced to customer ids before any join, so only totals meet the dimensions.
+    """
+    known = sales.where(F.col("sls_cust_id").isNotNull())
+    per_product = _times_matches(_line_totals(known, "sls_cust_id", "sls_prd_key"), "sls_prd_key", dim_products,
+                                 "product_number", "products").drop("sls_prd_key")
+    orders = known.where(F.col("sls_ord_num").isNotNull()).select("sls_cust_id", "sls_ord_num").distinct()
+    agg = dim_customers.select("customer_key", "customer_id", "country").join(
+        _merged("sls_cust_id", per_product, orders=orders), F.col("customer_id") == F.col("sls_cust_id"))
     return agg.select(
         "customer_key", "customer_id", "country", "orders", "lines", "total_sales", "total_quantity", "products",
         "first_order_date", "last_order_date",
@@ -68,18 +102,12 @@ def report_customers(sales: DataFrame, dim_products: DataFrame, dim_customers: D
 
 def report_products(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Per current product reached by a fact row: orders, customers, revenue, quantity and selling price."""
-    star = sales_star(sales, dim_products, dim_customers,
-                      product_attrs={"product_number": "product_number", "category": "category",
-                                     "subcategory": "subcategory"})
-    agg = star.where(F.col("product_key").isNotNull()).groupBy(
-        "product_key", "product_number", "category", "subcategory").agg(
-        F.countDistinct("order_number").alias("orders"),
-        F.countDistinct("customer_key").alias("customers"),
-        _sum("sales_amount", "total_sales"),
-        _sum("quantity", "total_quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    known = sales.where(F.col("sls_prd_key").isNotNull())
+    per_customer = _times_matches(_line_totals(known, "sls_prd_key", "sls_cust_id"), "sls_cust_id", dim_customers,
+                                  "customer_id", "customers").drop("sls_cust_id")
+    orders = known.where(F.col("sls_ord_num").isNotNull()).select("sls_prd_key", "sls_ord_num").distinct()
+    agg = dim_products.select("product_key", "product_number", "category", "subcategory").join(
+        _merged("sls_prd_key", per_customer, orders=orders), F.col("product_number") == F.col("sls_prd_key"))
     return agg.select(
         "product_key", "product_number", "category", "subcategory", "orders", "customers", "total_sales",
         "total_quantity", "first_order_date", "last_order_date",
@@ -89,14 +117,17 @@ def report_products(sales: DataFrame, dim_products: DataFrame, dim_customers: Da
 
 def sales_trend_monthly(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Per order month: revenue, quantity, orders, active customers and lines."""
-    star = sales_star(sales, dim_products, dim_customers).where(F.col("order_date").isNotNull())
-    return star.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        _sum("sales_amount", "total_sales"),
-        _sum("quantity", "total_quantity"),
-        F.countDistinct("order_number").alias("orders"),
-        F.countDistinct("customer_key").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    dated = sales.where(F.col("sls_order_dt").isNotNull()).withColumn("month", F.trunc("sls_order_dt", "month"))
+    per_product = _times_matches(_line_totals(dated, "month", "sls_cust_id", "sls_prd_key"), "sls_prd_key",
+                                 dim_products, "product_number", "_products")
+    per_customer = _times_matches(
+        per_product.groupBy("month", "sls_cust_id").agg(
+            *[F.sum(c).alias(c) for c in ("lines", "total_sales", "total_quantity")],
+            F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date")),
+        "sls_cust_id", dim_customers, "customer_id", "customers").drop("sls_cust_id")
+    orders = dated.where(F.col("sls_ord_num").isNotNull()).select("month", "sls_ord_num").distinct()
+    return _merged("month", per_customer, orders=orders).select(
+        "month", "total_sales", "total_quantity", "orders", "customers", "lines")
 
 
 def sales_by_country_category(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -199,15 +230,23 @@ def customer_retention_cohorts(sales: DataFrame, dim_products: DataFrame, dim_cu
 
 
 def order_summary(sales: DataFrame) -> DataFrame:
-    """One row per order number of the silver order lines."""
-    return sales.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("sls_prd_key").alias("products"),
-        F.countDistinct("sls_cust_id").alias("customers"),
-        _sum("sls_sales", "total_sales"),
-        _sum("sls_quantity", "total_quantity"),
-        F.min("sls_order_dt").alias("order_date"),
-        F.max("sls_ship_dt").alias("ship_date"),
+    """One row per order number of the silver order lines.
+
+    Lines are reduced to distinct (order, product) and (order, customer) pairs, each by an aggregate of
+    its own, and the pairs are then counted together.
+    """
+    by_product = sales.groupBy("sls_ord_num", "sls_prd_key").agg(
+        F.count(F.lit(1)).alias("lines"), _sum("sls_sales", "total_sales"), _sum("sls_quantity", "total_quantity"),
+        F.min("sls_order_dt").alias("order_date"), F.max("sls_ship_dt").alias("ship_date"))
+    pairs = by_product.unionByName(sales.select("sls_ord_num", "sls_cust_id").distinct(), allowMissingColumns=True)
+    return pairs.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
+        F.sum("lines").alias("lines"),
+        F.count("sls_prd_key").alias("products"),
+        F.count("sls_cust_id").alias("customers"),
+        _sum("total_sales", "total_sales"),
+        _sum("total_quantity", "total_quantity"),
+        F.min("order_date").alias("order_date"),
+        F.max("ship_date").alias("ship_date"),
     )
 
 
