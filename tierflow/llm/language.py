@@ -19,7 +19,6 @@ from tierflow.llm.common import map_batches
 
 FEATURES = 1 << 15
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +45,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its probability; ``und`` and 0 for a text without letters."""
-        if text is None or not self.languages or not _LETTER.search(text):
+        if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         p = _softmax(_logits(self.weights, *self.scaled(*ngram_counts(text))) / self.temperature)
         best = int(np.argmax(p))
@@ -111,7 +110,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     the table. Without any labelled document the model knows no language.
     """
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"),
+        F.xxhash64(*docs.columns).alias("draw"))
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
@@ -132,9 +132,10 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
         counted[r["at"]] = r["n"]
     idf = (np.log((1 + counted[-1]) / (1 + counted[:-1])) + 1).astype(np.float32)
 
-    # A repeatable sample: texts whose hash lies below their language's share.
+    # A repeatable sample: rows whose hash lies below their language's share. The hash covers all columns, so
+    # that copies of a text are drawn one by one.
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
+    draw = F.pmod("draw", F.lit(1 << 40)) / float(1 << 40)
 
     def vectors(batches):
         for b in batches:
