@@ -2,7 +2,7 @@
 
 A text is cut into paragraphs (lines) and these into passages of a few words. Each passage hashes
 to a wide vector of zeros and ones; the fingerprint is the sum of these vectors, every lane modulo
-2^15 (or 2^14). The order of paragraphs does not matter, a passage can be added or taken away without the
+2^31 (or 2^30). The order of paragraphs does not matter, a passage can be added or taken away without the
 rest of the text, equal texts have equal fingerprints, and the lanes of two fingerprints show how
 much of the texts is shared. Everything is a column expression.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.common import text_of
 
-WORDS = 16  # longs in a fingerprint; each holds three lanes of 15 bits and one of 14
-LANES = 4 * WORDS
-_ONES = 0x0001000100010001
-_LANES = 0x3FFF7FFF7FFF7FFF
+WORDS = 32  # longs in a fingerprint; each holds a lane of 30 bits and one of 31
+LANES = 2 * WORDS
+_ONES = 0x0000000100000001
+_LANES = 0x3FFFFFFF7FFFFFFF
 # Up to four words of one line, with the white space behind them; or white space that starts a line.
 PASSAGE = r"(?:[^\s]++[^\S\n]*+){1,4}+|[^\S\n]++"
 
@@ -28,7 +28,7 @@ def passages(text: Column) -> Column:
 
 
 def _vector(hash_: Column) -> list[Column]:
-    """A 64-bit hash as 64 lanes of one bit, four lanes in each long."""
+    """A 64-bit hash as 64 lanes of one bit, two lanes in each long."""
     return [F.shiftrightunsigned(hash_, k).bitwiseAND(F.lit(_ONES)) for k in range(WORDS)]
 
 
@@ -39,7 +39,7 @@ def add(a: Column, b: Column) -> Column:
 
 def remove(a: Column, b: Column) -> Column:
     """The fingerprint of ``a`` without the passages of ``b``."""
-    # Lane by lane, a - b is a + (2^15 - 1 - b) + 1 modulo 2^15 (or 2^14).
+    # Lane by lane, a - b is a + (2^31 - 1 - b) + 1 modulo 2^31 (or 2^30).
     flipped = F.transform(b, lambda y: y.bitwiseXOR(F.lit(_LANES)))
     return add(add(a, flipped), F.array_repeat(F.lit(_ONES), WORDS))
 
@@ -64,9 +64,9 @@ def likeness(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
     """
     def signs(lanes: Column, size: Column) -> Column:
         return F.flatten(F.transform(lanes, lambda x: F.array(*[
-            # The sum is small beside the modulus, so the remainder nearest to 0 is the sum itself.
+            # No text has half as many passages as the modulus, so the remainder nearest to 0 is the sum itself.
             (F.pmod(F.shiftrightunsigned(x, s).bitwiseAND(F.lit(m - 1)) * 2 - size + m, F.lit(2 * m)) - m).cast("double")
-            for s, m in ((0, 1 << 15), (16, 1 << 15), (32, 1 << 15), (48, 1 << 14))])))
+            for s, m in ((0, 1 << 31), (32, 1 << 30))])))
 
     sums = F.aggregate(
         F.zip_with(signs(a, size_a), signs(b, size_b),
