@@ -3,7 +3,8 @@
 A sequence is a bin with three limits: tokens, segments (pieces of documents) and tokens that bear
 loss. An open sequence takes, again and again, the piece that fits and whose demand points most in
 the direction of the room that is left (the largest dot product). When nothing fits whole, a piece
-is cut to fill the gap, so only the last sequence of a task is padded much.
+is cut to fill the gap. What is left at the end of a task fills no sequence; it is cut into sequences
+whose lengths are powers of two, which training batches by length without padding.
 """
 
 from __future__ import annotations
@@ -112,8 +113,27 @@ def fill_sequences(tokens, loss, limits):
         yield content
 
 
+def cut_to_powers(content, max_tokens: int):
+    """Cut a sequence that is not full into sequences with powers of two as lengths, the longest first."""
+    left = sum(n for _, _, n in content)
+    if left == max_tokens:
+        return [content]
+    pieces, out = list(content)[::-1], []
+    while left:
+        room = 1 << (left.bit_length() - 1)
+        left, part = left - room, []
+        while room:
+            i, start, n = pieces.pop()
+            part.append((i, start, min(n, room)))
+            if n > room:
+                pieces.append((i, start + room, n - room))
+            room -= part[-1][2]
+        out.append(part)
+    return out
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: bytes, id_col: str = "doc_id", text_col: str = "text",
-                   prompt_col: str | None = None, end_id: int = 1, max_tokens: int = 2048, max_segments: int = 256,
+                   prompt_col: str | None = None, end_id: int = 1, max_tokens: int = 2048, max_segments: int = 2048,
                    max_loss: int | None = None) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``max_tokens`` tokens.
 
@@ -122,7 +142,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, id_col: str = "doc_id
     the id, ``start`` (ids of the document before it), ``length``, ``ids`` (little-endian unsigned
     32-bit), ``doc_tokens``, ``sequence_id``, ``offset`` (the pieces of a sequence follow each other
     without gaps from 0) and ``loss_tokens``. A sequence holds at most ``max_segments`` pieces and
-    ``max_loss`` loss-bearing tokens (by default no tighter than ``max_tokens``).
+    ``max_loss`` loss-bearing tokens (by default no tighter than ``max_tokens``). One with fewer tokens than
+    ``max_tokens`` has a power of two of them.
 
     A NULL or empty text is just ``end_id``. Repeated rows are packed once each; a NULL id stays
     NULL. Other columns are ignored, whatever their names. An empty table gives no rows. The
@@ -155,7 +176,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, id_col: str = "doc_id
 
         for ids, tokens, loss in pools():
             out = {k: [] for k in ("id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "loss_tokens")}
-            for content in fill_sequences([len(t) // 4 for t in tokens], loss, limits):
+            filled = fill_sequences([len(t) // 4 for t in tokens], loss, limits)
+            for content in (part for whole in filled for part in cut_to_powers(whole, max_tokens)):
                 offset = 0
                 for i, start, n in content:
                     total = len(tokens[i]) // 4
