@@ -3,10 +3,11 @@
 Sources share a word budget by weight. A source whose target is larger than itself is repeated in
 whole epochs first; the rest of its target is a sample. For the sample, every document draws an
 exponential key divided by its quality weight (the method of Efraimidis and Spirakis), and the
-documents with the smallest keys are taken until their sizes add up to the rest.
+documents with the smallest keys are taken until their sizes add up to the rest. Only the first words of
+the last one are taken, so a source meets its target whatever its documents' lengths.
 
-The running sum over a source's keys is never one task's work: keys fall into cells, the cells'
-sizes are summed, and only the one cell in which the rest runs out is sorted.
+The running sum over a source's keys is never one task's work: rows are sorted by source and key in
+ranges, each range's sizes are added up, and a running sum inside the range starts from there.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.common import WORD, store, text_of
-
-CELLS = 1 << 14
+from tierflow.session import checkpoint_dir
 
 
 def text_quality(text: Column) -> Column:
@@ -58,55 +58,43 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), id_col: s
     """Decide how often each document enters a mix in which sources have target weights.
 
     Returns one row per input row: the id, ``source``, ``size`` (words), ``source_size``, ``target``
-    (words, of the document's source), ``copies`` and ``taken`` (words with repeats). Documents are taken whole. The last one of a source is not the next by key but the
-    one that fills the rest of the target best. ``quality`` is a positive weight per row, by
-    default :func:`text_quality`.
+    (words, of the document's source), ``copies`` (whole ones), ``part`` (how many of its first words enter once
+    more) and ``taken`` (words with repeats). ``quality`` is a positive weight per row, by default
+    :func:`text_quality`.
 
     A NULL text has size 0; a NULL source is a source of its own, the last one. Documents without
     words are taken as often as their source has whole epochs. Random keys come from the columns
     ``draw_by``, by default the id: rows that agree in them share their random number, and reruns
-    draw the same ones. Other columns are ignored, whatever their
-    names. An empty table gives no rows.
+    draw the same ones. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
+    checkpoint_dir(docs.sparkSession)
     text = text_of(text_col)
     weight = F.greatest(F.coalesce((text_quality(text) if quality is None else quality).cast("double"), F.lit(0.0)),
                         F.lit(1e-6))
     uniform = (F.pmod(F.xxhash64(*(draw_by or [id_col]), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    key = -F.log(uniform) / weight
-    rows = store(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                    F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), key.alias("key"))
-        .select("*", F.floor((1 - F.exp(-F.col("key"))) * CELLS).cast("int").alias("cell"),
-                F.monotonically_increasing_id().alias("row")), "mix-sizes")
-
-    cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
-    sizes = cells.groupBy("source").agg(F.sum("cell_size").alias("source_size"))
-    targets = source_targets(sizes, weights, max_epochs).withColumn(
-        "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).withColumnRenamed("source", "of")
-    sums = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    # At most CELLS rows a source, with the words that lie in the cells before.
-    running = (cells.withColumn("before", F.coalesce(F.sum("cell_size").over(sums), F.lit(0)))
-               .join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
-    edges = store(running, "mix-cells")
-    inside = (F.col("before") <= F.col("rest")) & (F.col("before") + F.col("cell_size") > F.col("rest"))
-    plain = edges.select(F.col("source").alias("of"), F.col("cell").alias("at"), "source_size", "target", "epochs",
-                         "rest", "before", inside.alias("edge"),
-                         (F.col("before") + F.col("cell_size") <= F.col("rest")).alias("sampled"))
-    decided = rows.join(plain, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("at"))).drop("of", "at")
-    in_cell = Window.partitionBy("source", "cell").orderBy("key", "row").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cut = decided.where("edge").withColumn("sampled", F.col("before") + F.sum("size").over(in_cell) <= F.col("rest"))
-    drawn = decided.where(~F.col("edge")).unionByName(cut)
-
-    # What is missing to the target goes to the one document left whose size comes nearest to it.
-    gaps = drawn.groupBy("source", "rest").agg(F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0)).alias("got"))
-    gap = F.col("rest") - F.col("got")
-    left = drawn.where(~F.col("sampled")).select(F.col("source").alias("of"), "row", "key", "size").join(
-        gaps, F.col("of").eqNullSafe(F.col("source"))).where(F.abs(gap - F.col("size")) < gap)
-    fills = left.groupBy("source").agg(F.min_by("row", F.struct(F.abs(gap - F.col("size")), "key", "row")).alias("fill"))
-    done = drawn.join(fills.select("fill"), F.col("row") == F.col("fill"), "left")
-    copies = F.least(F.col("epochs") + (F.col("sampled") & (F.col("size") > 0) | F.col("fill").isNotNull()).cast("int"),
-                     F.lit(max_epochs))
-    return done.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                       copies.cast("int").alias("copies"), (F.col("size") * copies).cast("long").alias("taken"))
+    rows = store(docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), (-F.log(uniform) / weight).alias("key"),
+        F.monotonically_increasing_id().alias("row")), "mix-sizes")
+    ranged = rows.orderBy(F.col("source").asc_nulls_last(), "key", "size", "row").checkpoint(eager=True).select(
+        "id", "source", "size", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("at"))
+
+    # One row per source and range, with the words in the source's ranges before.
+    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = store(ranged.groupBy("source", "range").agg(F.sum("size").alias("words")), "mix-ranges")
+    targets = store(source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_epochs),
+                    "mix-targets")
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    starts = sums.select("source", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")).join(
+        targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
+        "of", F.col("range").alias("in_range"), "before", "source_size", "target", epochs.cast("int").alias("copies"))
+
+    inside = Window.partitionBy("range", "source").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    rest = F.round(F.col("target") - F.col("copies") * F.col("source_size")).cast("long")
+    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before") - F.col("inside")))
+    placed = summed.join(starts, (F.col("range") == F.col("in_range")) & F.col("source").eqNullSafe(F.col("of")))
+    whole = (part == F.col("size")) & (F.col("size") > 0)
+    return placed.withColumns({"copies": F.col("copies") + whole.cast("int"), "part": F.when(whole, 0).otherwise(part)}).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", F.col("part").cast("long").alias("part"),
+        (F.col("size") * F.col("copies") + F.col("part")).cast("long").alias("taken"))
