@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import store
+from tierflow.llm.common import WORD, store
 from tierflow.llm.jobs import word_tokenizer
 from tierflow.llm.language import confident, fit_language_model, identify_language
 from tierflow.llm.line_dedup import drop_repeated_lines
@@ -53,11 +53,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources enter in the proportions of their weights."""
+    """Repeat or leave out documents so that sources enter in the proportions of their weights.
+
+    One document of a source may enter with its first words only, to meet the target. A NULL text has no
+    words and enters as often as its source is repeated; an empty table stays empty.
+    """
     rows = store(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "mix-rows")
-    mixed = mix_sources(rows, id_col="row_key", draw_by=("doc_id", "text"))
-    taken = rows.join(mixed.where("copies > 0").select("row_key", "copies"), "row_key")
-    return _documents(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
+    mixed = mix_sources(rows, id_col="row_key", draw_by=("doc_id", "text")).select("row_key", "copies", "part")
+    taken = rows.join(mixed.where("copies > 0 or part > 0"), "row_key")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), 0), 1, F.col("part")), "")
+    copies = F.array_repeat(F.col("text"), F.col("copies"))
+    texts = F.when(F.col("part") > 0, F.array_append(copies, first_words)).otherwise(copies)
+    return _documents(taken.withColumn("text", F.explode(texts)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
