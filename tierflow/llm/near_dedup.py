@@ -205,8 +205,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = map_batches(nodes.select("id", "set", "registers"), "id long, set binary, bucket long", bands).select(
         "bucket", F.struct("id", "set").alias("node"))
-    hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1")
-    members = store(placed.join(hubs.drop("held"), "bucket").where(F.col("node") != F.col("hub")), "buckets")
+    # The hub of a bucket is the document that shares the most buckets with others. It lies in the middle of
+    # its group, so few members miss it, and what they lack of it says something about them.
+    shared_by = placed.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1")
+    crowded = store(placed.join(shared_by, "bucket"), "crowded-buckets")
+    central = crowded.groupBy("node").agg(F.sum("held").alias("met"))
+    hubs = crowded.join(central, "node").groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "node"))["node"].alias("hub"))
+    members = store(crowded.select("bucket", "node").join(hubs, "bucket").where(F.col("node") != F.col("hub")), "buckets")
+    discard(crowded)
 
     # Every member of a bucket with the bucket's hub, on their full sets.
     pairs = store(members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
