@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.baskets import item_pairs
 from tierflow.operators.cube import cube_totals
+from tierflow.operators.graph import linked_groups
 from tierflow.operators.quality import find_spelling_mismatches
 from tierflow.operators.ranking import band_of, band_starts
 from tierflow.plans import analytics, checks
@@ -122,3 +123,34 @@ def test_spelling_mismatches_in_every_relation(spark):
         ("sales", "Ab-1", "AB-1", 2), ("sales", "Ab-1", "ab-1", 2), ("sales", "AB-1 ", "AB-1", 1),
         ("sales", "AB-1 ", "ab-1", 1), ("sales", "x", "X", 1)])
     assert find_spelling_mismatches(raw.limit(0), "cid", raw, "cid").count() == 0
+
+
+def test_linked_groups_follow_chains_of_any_length(spark):
+    rng = random.Random(7)
+    order = rng.sample(range(200), 200)
+    links = [*zip(order[:90], order[1:91]), (order[95], order[96]), (order[96], order[97]), (order[97], order[95]),
+             (order[99], order[99]), (order[96], order[95])]
+    expected = Counter([(n, min(order[:91])) for n in order[:91]] + [(n, min(order[95:98])) for n in order[95:98]])
+    assert _bag(linked_groups(spark.createDataFrame(links, "x long, y long"), "x", "y")) == expected
+    assert linked_groups(spark.createDataFrame([], "x long, y long"), "x", "y").count() == 0
+
+
+def test_merged_customers_count_orders_once_per_person(spark):
+    customers = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5)], "cst_id long")
+    pairs = spark.createDataFrame([(2, 3), (3, 5)], "customer_id_a long, customer_id_b long")
+    sales = spark.createDataFrame(
+        [(2, "o1", 5), (5, "o1", None), (5, "o2", 7), (3, None, 1), (1, "o3", 2), (1, "o3", 2), (9, "o9", 9), (None, "o1", 9)],
+        "sls_cust_id long, sls_ord_num string, sls_sales int")
+    assert _bag(analytics.merge_duplicate_customers(customers, pairs, sales)) == Counter(
+        [(1, 1, 1, 1, 2, 4), (4, 4, 1, 0, 0, 0), *[(i, 2, 3, 2, 4, 13) for i in (2, 3, 5)]])
+
+
+def test_late_arrivals_by_file_and_delay(spark):
+    name = "source_crm/sales_details_20240401_000001.csv"
+    rows = [(name, "o1", 20240301), (name, "o1", 20240301), (name, None, 20240301), (name, "O1", 20240301),
+            (name, "o1", 20240302), (name, "o2", 20240303), (name, "o3", 20240230), (name, "o4", 20230401),
+            ("source_crm/sales_details_20241301_0.csv", "o1", 20200101)]
+    lines = spark.createDataFrame(rows, "file_name string, sls_ord_num string, sls_order_dt int")
+    day = dt.date(2024, 4, 1)
+    assert _bag(checks.late_order_arrivals(lines)) == Counter(
+        [(name, day, 31, 2, 4), (name, day, 30, 1, 1), (name, day, 366, 1, 1)])

@@ -440,6 +440,18 @@ def duplicate_customer_candidates(spark: SparkSession, tables_dir: str) -> DataF
     return analytics.duplicate_customer_candidates(s["crm_cust_info"], s["erp_cust_az12"])
 
 
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers registered under several ids as one person, with that person's orders and revenue."""
+    s = _silver(spark, tables_dir, REPORTING_DATE, ["crm_cust_info", "erp_cust_az12", "crm_sales_details"])
+    pairs = analytics.duplicate_customer_candidates(s["crm_cust_info"], s["erp_cust_az12"])
+    return analytics.merge_duplicate_customers(s["crm_cust_info"], pairs, s["crm_sales_details"])
+
+
+def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose lines arrive in a sales file dated a month or more after the order, by file and delay."""
+    return checks.late_order_arrivals(ingest_sales_extract(spark, tables_dir))
+
+
 # -- reports ---------------------------------------------------------------------------------
 
 def _star_inputs(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.baskets import item_pairs
 from tierflow.operators.cube import cube_totals
+from tierflow.operators.graph import linked_groups
 from tierflow.operators.matching import near_texts
 from tierflow.operators.ranking import band_of, band_starts
 from tierflow.plans.gold import sales_star
@@ -71,3 +72,27 @@ def duplicate_customer_candidates(customers: DataFrame, demographics: DataFrame,
     return pairs.where(F.col("one") != F.col("two")).groupBy(
         F.least("one", "two").alias("customer_id_a"), F.greatest("one", "two").alias("customer_id_b")).agg(
         F.min("bdate").alias("birthdate"), F.min("edits").cast("int").alias("name_edits"))
+
+
+def merge_duplicate_customers(customers: DataFrame, candidates: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every silver customer with the person behind it, and that person's orders, lines and revenue.
+
+    ``candidates`` are pairs of :func:`duplicate_customer_candidates`. A chain of pairs makes one person,
+    named by its smallest customer id. Order lines are summed per customer and order first; only those
+    sums meet the merged ids.
+    """
+    merged = linked_groups(candidates, "customer_id_a", "customer_id_b")
+    people = customers.select("cst_id").join(merged, F.col("cst_id") == F.col("node"), "left").select(
+        "cst_id", F.coalesce("group", "cst_id").alias("person_id"))
+    sums = sales.where(F.col("sls_cust_id").isNotNull()).groupBy("sls_cust_id", "sls_ord_num").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales"))
+    per_order = sums.join(merged, F.col("sls_cust_id") == F.col("node"), "left").groupBy(
+        F.coalesce("group", "sls_cust_id").alias("buyer"), "sls_ord_num").agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+    bought = per_order.groupBy("buyer").agg(
+        F.count("sls_ord_num").alias("orders"), F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+    held = people.groupBy(F.col("person_id").alias("person")).agg(F.count(F.lit(1)).alias("person_customers"))
+    totals = held.join(bought, F.col("person") == F.col("buyer"), "left")
+    return people.join(totals, F.col("person_id") == F.col("person")).select(
+        "cst_id", "person_id", "person_customers",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(f"person_{c}") for c in ("orders", "lines", "sales")])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierflow import functions as fx
 from tierflow.operators import quality as q
+from tierflow.sources.extracts import named_date
 
 # Birth dates before this are implausible.
 OLDEST_PLAUSIBLE_BIRTHDATE = dt.date(1924, 1, 1)
@@ -336,3 +337,14 @@ def key_spelling_mismatches(silver: Mapping[str, DataFrame], raw_demographics: D
     }
     parts = [rows.select(F.lit(name).alias("relation"), "*") for name, rows in found.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def late_order_arrivals(lines: DataFrame, min_delay_days: int = 30) -> DataFrame:
+    """Orders and lines per sales file and delay, where the file is dated at least ``min_delay_days`` days after
+    the order. ``lines`` are typed bronze order lines with their ``file_name``."""
+    delay = F.datediff("file_date", fx.int_to_date("sls_order_dt"))
+    late = lines.withColumn("file_date", named_date()).withColumn("delay_days", delay).where(
+        F.col("delay_days") >= min_delay_days)
+    per_order = late.groupBy("file_name", "file_date", "delay_days", "sls_ord_num").agg(F.count(F.lit(1)).alias("n"))
+    return per_order.groupBy("file_name", "file_date", "delay_days").agg(
+        F.count("sls_ord_num").alias("orders"), F.sum("n").alias("lines"))

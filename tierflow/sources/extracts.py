@@ -37,6 +37,11 @@ def kind_of(file_name: Column | str = "file_name") -> Column:
     return expr
 
 
+def named_date(file_name: Column | str = "file_name") -> Column:
+    """The date in the name of a sales extract file, or NULL if there is no calendar date."""
+    return F.try_to_date(F.regexp_extract(base_name(file_name), r"^sales_details_([0-9]{8})", 1), "yyyyMMdd")
+
+
 def _per_kind(kind: Column, values: dict) -> Column:
     expr = None
     for k, v in values.items():
@@ -115,8 +120,7 @@ def file_inventory(lines: DataFrame | None = None, classified: DataFrame | None
         F.bool_and("ends_cr").alias("crlf"),
     )
     expected = _per_kind(F.col("kind"), {k.kind: k.header.lower() for k in EXTRACT_KINDS})
-    named_date = F.try_to_date(F.regexp_extract(base_name(), r"^sales_details_([0-9]{8})", 1), "yyyyMMdd")
-    deadline = F.date_add(named_date, LATE_AFTER_DAYS).cast("timestamp_ntz")
+    deadline = F.date_add(named_date(), LATE_AFTER_DAYS).cast("timestamp_ntz")
     late = F.when(F.col("kind") == "sales_details", F.coalesce(F.col("loaded_at") > deadline, F.lit(False))).otherwise(False)
     return agg.select(
         "file_name", "kind", "loaded_at", "lines", "data_lines", "rejected_lines",
