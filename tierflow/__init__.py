@@ -8,8 +8,8 @@ Layers follow the medallion pattern:
   plus data-quality checks and reports built on them.
 
 Reusable building blocks live in :mod:`tierflow.functions` (Column expressions) and
-:mod:`tierflow.operators` (DataFrame -> DataFrame operators). Everything runs as Spark
-DataFrame plans; no row ever passes through a Python worker.
+:mod:`tierflow.operators` (DataFrame -> DataFrame operators). The warehouse runs as Spark
+DataFrame plans without Python workers; only the optional text operators in ``tierflow.llm`` use them.
 """
 
 __version__ = "0.1.0"
