@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow import functions as fx
-from tierflow.plans import analytics, checks, gold, incremental, keys, loads, reports, silver
+from tierflow.plans import analytics, checks, drift, gold, incremental, keys, loads, recommend, reports, silver
 from tierflow.plans.schemas import KIND_BY_NAME, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.session import new_run_dir
 from tierflow.sources import extracts
@@ -127,6 +127,19 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_bronze(_warehouse(spark, "bronze", REPORTING_DATE), _lines(spark, tables_dir))
 
 
+def recover_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full reload of the bronze tables that mends rejected lines with common typing errors; one row per
+    line that was rejected at first, telling whether and how it was recovered."""
+    wh = _warehouse(spark, "recovery", REPORTING_DATE)
+    loads.load_bronze(wh, _lines(spark, tables_dir), repair=True)
+    return wh.read(loads.BRONZE, loads.REPAIRS_TABLE)
+
+
+def extract_drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files that depart from earlier ones in size, rejected lines or missing values."""
+    return drift.extract_drift_alerts(_lines(spark, tables_dir))
+
+
 def overlong_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text values of the raw tables longer than their declared 50 characters."""
     return checks.overlong_values(_bronze(spark, tables_dir))
@@ -536,6 +549,12 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.products_bought_together(read_table(spark, tables_dir, "crm_sales_details"))
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products for each customer that go with what the customer has bought, with the reason."""
+    products = _silver(spark, tables_dir, REPORTING_DATE, ["crm_prd_info"])["crm_prd_info"]
+    return recommend.recommend_products(read_table(spark, tables_dir, "crm_sales_details"), products)
+
+
 # -- approximate statistics --------------------------------------------------------------------
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

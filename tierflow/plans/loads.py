@@ -20,12 +20,12 @@ from tierflow.plans import gold
 from tierflow.plans.schemas import EXTRACT_KINDS, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.plans.silver import SILVER_BUILDERS, silver_sales
 from tierflow.sources.csvfiles import ingest_csv
-from tierflow.sources.extracts import classify_lines, rejected_lines, typed_rows
+from tierflow.sources.extracts import classify_lines, rejected_lines, repair_lines, repair_outcomes, typed_rows
 from tierflow.sources.releases import Release
 from tierflow.sources.storage import Warehouse, remove_own_folder, run_concurrently, stamp_load_time
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-REJECTS_TABLE = "extract_rejects"
+REJECTS_TABLE, REPAIRS_TABLE = "extract_rejects", "extract_repairs"
 
 
 class LoadError(RuntimeError):
@@ -44,27 +44,36 @@ def _failure_recorded(wh: Warehouse, tables: Iterable[str]):
         raise
 
 
-def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None) -> DataFrame:
+def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None, repair: bool = False) -> DataFrame:
     """Full reload of the six bronze tables from delivered extract lines.
 
     The lines are parsed once and staged, partitioned by extract kind; each bronze table and
     the reject table then read only their own partition. A table with more rejected lines than
     ``max_errors`` is not replaced: the refusal is recorded and the job raises after the other
     tables are loaded. Returns ``(table_name, rows_loaded, rows_rejected)``.
+
+    With ``repair``, rejected lines with common typing errors are mended and loaded with the others;
+    ``extract_repairs`` tells what became of each. As every load replaces the tables, a rerun
+    loads no line twice.
     """
     spark = wh.spark
     staging = f"{wh.root}/{BRONZE}/_staging/{wh.run_id}"
     parsed = classify_lines(lines).where(F.col("is_data") & F.col("kind").isNotNull())
+    if repair:
+        parsed = repair_lines(parsed)
     # Accepted lines need only their fields; the raw text is kept for rejected lines alone, so
     # the staged copy is about the size of the input rather than twice it.
     text = F.when(F.col("reason").isNotNull(), F.col("text")).alias("text")
-    to_stage = parsed.select("file_name", "line_no", "kind", text, "is_data", "fields", "reason")
+    to_stage = parsed.select("file_name", "line_no", "kind", text, "is_data", "fields", "reason",
+                             *(["repairs"] if repair else []))
     try:
         with _failure_recorded(wh, [k.table for k in EXTRACT_KINDS]):
             to_stage.write.partitionBy("kind").parquet(staging)
             # With the schema declared, a delivery without data lines reads as an empty table.
             staged = spark.read.schema(to_stage.schema).parquet(staging)
         wh.timed_load(BRONZE, REJECTS_TABLE, lambda: wh.refresh_table(rejected_lines(staged), BRONZE, REJECTS_TABLE))
+        if repair:
+            wh.timed_load(BRONZE, REPAIRS_TABLE, lambda: wh.refresh_table(repair_outcomes(staged), BRONZE, REPAIRS_TABLE))
         rejected = {r["kind"]: r["n"] for r in
                     wh.read(BRONZE, REJECTS_TABLE).groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
         refused, loaders = [], {}

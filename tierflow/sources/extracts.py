@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions import csvline
+from tierflow.functions import csvline, repairs
 from tierflow.plans.schemas import EXTRACT_KINDS, KIND_BY_NAME, ExtractKind
 
-__all__ = ["KIND_BY_NAME", "classify_lines", "file_inventory", "ingest_extract", "rejected_lines", "typed_rows"]
+__all__ = ["KIND_BY_NAME", "classify_lines", "file_inventory", "ingest_extract", "rejected_lines",
+           "repair_lines", "repair_outcomes", "typed_rows"]
 
 REJECT_FIELD_COUNT = "field_count"
 REJECT_BAD_VALUE = "bad_value"
@@ -81,6 +82,45 @@ def classify_lines(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
     return staged.withColumn("reason", reason)
 
 
+def repair_lines(classified: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
+    """Classified lines after repairing common typing errors in the rejected ones.
+
+    Empty fields beyond the kind's field count are dropped first; a line whose count still differs is
+    left alone. Then each field that fails its type is repaired by itself. A line that fits its table
+    afterwards is accepted: its ``fields`` are the repaired ones and its ``reason`` becomes NULL. The
+    added column ``repairs`` names the repairs that worked, in the order of ``REPAIRS``; it is
+    empty if none did and NULL for lines that were never rejected.
+    """
+    fields, kind = F.col("fields"), F.col("kind")
+    width = _per_kind(kind, {k.kind: len(k.columns) for k in kinds})
+    surplus = F.size(fields) - width
+    droppable = (surplus > 0) & F.forall(F.slice(fields, width + 1, F.greatest(surplus, F.lit(0))), lambda f: f.isNull())
+    rejected = F.col("reason").isNotNull()
+    # One-element explodes keep each step from being inlined into every later use, as in classify_lines.
+    fitted = classified.select("*", F.explode(F.array(F.when(rejected & droppable, F.slice(fields, 1, width)))).alias("_cut"))
+    cut = F.coalesce("_cut", "fields")
+    judged = _per_kind(kind, {k.kind: F.array(*[repairs.repaired_field(F.get(cut, i), f.dataType)
+                                               for i, f in enumerate(k.schema.fields)]) for k in kinds})
+    tried = fitted.select("*", F.explode(F.array(F.when(rejected & (F.size(cut) == width), judged))).alias("_tried"))
+    recovered = F.coalesce(F.forall("_tried", lambda t: t["valid"]), F.lit(False))
+    used = F.array_append(F.coalesce(F.transform("_tried", lambda t: t["repair"]), F.array().cast("array<string>")),
+                          F.when(F.col("_cut").isNotNull(), repairs.EXTRA_FIELDS))
+    names = F.array_intersect(F.array(*[F.lit(r) for r in repairs.REPAIRS]), used)
+    changed = {"fields": F.when(recovered, F.transform("_tried", lambda t: t["value"])).otherwise(fields),
+               "reason": F.when(~recovered, F.col("reason"))}
+    return tried.select(*[changed[c].alias(c) if c in changed else c for c in classified.columns],
+                        F.when(rejected, names).alias("repairs"))
+
+
+def repair_outcomes(repaired: DataFrame) -> DataFrame:
+    """What became of each line that was rejected at first:
+    ``(file_name, line_no, kind, recovered, repairs, fields)``, with ``fields`` only if it was recovered."""
+    recovered = F.col("reason").isNull()
+    return repaired.where(F.col("repairs").isNotNull()).select(
+        "file_name", "line_no", "kind", recovered.alias("recovered"), "repairs",
+        F.when(recovered, F.col("fields")).alias("fields"))
+
+
 def typed_rows(classified: DataFrame, k: ExtractKind, lineage: bool = True) -> DataFrame:
     """Accepted data lines of one kind as typed bronze rows (optionally with file and line lineage)."""
     rows = classified.where((F.col("kind") == k.kind) & F.col("is_data") & F.col("reason").isNull())
