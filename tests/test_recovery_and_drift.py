@@ -8,6 +8,7 @@ import pytest
 from tierflow.plans import drift, loads
 from tierflow.plans.schemas import CRM_CUST_INFO, EXTRACT_LINES, KIND_BY_NAME
 from tierflow.session import new_run_dir
+from tierflow.sources.extracts import file_load_counts
 from tierflow.sources.storage import Warehouse
 
 CUSTOMER_HEADER = KIND_BY_NAME["cust_info"].header
@@ -73,6 +74,27 @@ def test_plain_loads_mend_nothing(wh, spark):
     assert not wh.exists(loads.BRONZE, loads.REPAIRS_TABLE)
 
 
+def test_declared_columns_take_quotes_as_text_and_refuse_long_values(wh, spark):
+    text = "é" * 50
+    files = {"cust_info_1.csv": (LOADED, [
+        f"1,AW1,{text},Lee,S,F,2025-01-02\r",
+        f"2,AW2,{text} ,Lee,S,F,2025-01-02",  # one space too many
+        f"x,AW3,{text}!,Lee,S,F,2025-01-02",  # the bad number is found first
+        '4,AW4,"Al","Lee, Jr",S,M,2025-01-02',  # the comma separates fields
+        '5,AW5,"Al",,S,M,2025-01-02', "", "\r"]),
+        "cust_info_2.csv": (LOADED, []), "LOC_A101.csv": (LOADED, ["a"]), "notes.csv": (LOADED, ["a"])}
+    lines = _lines(spark, files)
+    for _ in range(2):
+        loads.load_bronze(wh, lines, as_declared=True)
+        counts = file_load_counts(lines, wh.read(loads.BRONZE, loads.REJECTS_TABLE)).collect()
+        assert sorted(tuple(r) for r in counts) == [
+            ("LOC_A101.csv", "erp_loc_a101", 0, 1, 0, 0), ("cust_info_1.csv", "crm_cust_info", 2, 1, 1, 1),
+            ("cust_info_2.csv", "crm_cust_info", 0, 0, 0, 0)]
+        held = wh.read(loads.BRONZE, "crm_cust_info").collect()
+        assert {(r.cst_id, r.cst_firstname, r.cst_lastname) for r in held} == {(1, text, "Lee"), (5, '"Al"', None)}
+        assert len(held) == 2
+
+
 def test_files_are_compared_with_the_ones_before_them(spark):
     good, nameless, broken = "1,AW1,Ann,Lee,S,F,2025-01-02", "1,AW1,,Lee,S,F,2025-01-02", "x"
     sizes = [10, 11, 9, 10, 12, 10, 40, 10]  # made-up deliveries; the seventh is unusual

@@ -36,14 +36,16 @@ def _strip_enclosing_quotes(f: Column) -> Column:
     return F.when(enclosed, F.substr(f, F.lit(2), F.length(f) - 2)).otherwise(f)
 
 
-def split_fields(text: Column | str) -> Column:
+def split_fields(text: Column | str, quoted: bool = True) -> Column:
     """The line's fields as an array: split on unquoted commas, enclosing quotes stripped,
-    empty fields NULL.
+    empty fields NULL. Without ``quoted``, quotes are ordinary text and every comma separates fields.
 
     Most lines hold no quote at all; they take Spark's plain single-character split, and only
     lines with a quote pay for the quote-aware pattern.
     """
     text = as_col(text)
+    if not quoted:
+        return F.transform(F.split(text, ",", -1), lambda f: F.nullif(f, F.lit("")))
     found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
     quoted = F.transform(found, lambda f: F.nullif(_strip_enclosing_quotes(f), F.lit("")))
     plain = F.transform(F.split(text, ",", -1), lambda f: F.nullif(f, F.lit("")))

@@ -127,6 +127,14 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_bronze(_warehouse(spark, "bronze", REPORTING_DATE), _lines(spark, tables_dir))
 
 
+def load_bronze_as_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full reload of the bronze tables with quotes as ordinary text and the declared text length enforced;
+    one row per delivered file with its loaded and rejected lines."""
+    wh, lines = _warehouse(spark, "declared", REPORTING_DATE), _lines(spark, tables_dir)
+    loads.load_bronze(wh, lines, as_declared=True)
+    return extracts.file_load_counts(lines, wh.read(loads.BRONZE, loads.REJECTS_TABLE))
+
+
 def recover_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full reload of the bronze tables that mends rejected lines with common typing errors; one row per
     line that was rejected at first, telling whether and how it was recovered."""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tierflow import functions as fx
 from tierflow.operators.quality import flag_missing_parents
 from tierflow.plans import gold
-from tierflow.plans.schemas import EXTRACT_KINDS, LOAD_TIME_COLUMN, SOURCE_TABLES
+from tierflow.plans.schemas import EXTRACT_KINDS, LOAD_TIME_COLUMN, SOURCE_TABLES, TEXT_LENGTH_LIMIT
 from tierflow.plans.silver import SILVER_BUILDERS, silver_sales
 from tierflow.sources.csvfiles import ingest_csv
 from tierflow.sources.extracts import classify_lines, rejected_lines, repair_lines, repair_outcomes, typed_rows
@@ -44,7 +44,8 @@ def _failure_recorded(wh: Warehouse, tables: Iterable[str]):
         raise
 
 
-def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None, repair: bool = False) -> DataFrame:
+def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None, repair: bool = False,
+                as_declared: bool = False) -> DataFrame:
     """Full reload of the six bronze tables from delivered extract lines.
 
     The lines are parsed once and staged, partitioned by extract kind; each bronze table and
@@ -54,11 +55,13 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = None,
 
     With ``repair``, rejected lines with common typing errors are mended and loaded with the others;
     ``extract_repairs`` tells what became of each. As every load replaces the tables, a rerun
-    loads no line twice.
+    loads no line twice. With ``as_declared``, quotes are ordinary text and lines with a text longer than
+    the source system's columns allow are rejected.
     """
     spark = wh.spark
     staging = f"{wh.root}/{BRONZE}/_staging/{wh.run_id}"
-    parsed = classify_lines(lines).where(F.col("is_data") & F.col("kind").isNotNull())
+    rules = {"quoted": False, "text_limit": TEXT_LENGTH_LIMIT} if as_declared else {}
+    parsed = classify_lines(lines, **rules).where(F.col("is_data") & F.col("kind").isNotNull())
     if repair:
         parsed = repair_lines(parsed)
     # Accepted lines need only their fields; the raw text is kept for rejected lines alone, so

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierflow.functions import csvline, repairs
 from tierflow.plans.schemas import EXTRACT_KINDS, KIND_BY_NAME, ExtractKind
 
-__all__ = ["KIND_BY_NAME", "classify_lines", "file_inventory", "ingest_extract", "rejected_lines",
+__all__ = ["KIND_BY_NAME", "classify_lines", "file_inventory", "file_load_counts", "ingest_extract", "rejected_lines",
            "repair_lines", "repair_outcomes", "typed_rows"]
 
 REJECT_FIELD_COUNT = "field_count"
 REJECT_BAD_VALUE = "bad_value"
+REJECT_TOO_LONG = "too_long"
 BYTE_ORDER_MARK = "﻿"
 # A sales extract counts as late when it arrives more than this many days after the date in its name.
 LATE_AFTER_DAYS = 2
@@ -57,13 +59,23 @@ def _fields_valid(fields: Column, k: ExtractKind) -> Column:
     return ok
 
 
-def classify_lines(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
+def _has_long_text(fields: Column, k: ExtractKind, limit: int) -> Column:
+    """Whether a text field has more than ``limit`` characters."""
+    found = F.lit(False)
+    for i, field in enumerate(k.schema.fields):
+        if field.dataType == T.StringType():
+            found = found | F.coalesce(F.char_length(F.get(fields, i)) > limit, F.lit(False))
+    return found
+
+
+def classify_lines(lines: DataFrame, kinds=EXTRACT_KINDS, quoted: bool = True, text_limit: int | None = None) -> DataFrame:
     """Every line with its kind, cleaned text, fields and, for a data line, the reject reason.
 
     Output columns: ``file_name, line_no, loaded_at, kind, text, ends_cr, is_data, fields, reason``.
     ``is_data`` is false for headers (line 1) and lines that are empty once one trailing
     carriage return is removed. ``reason`` is NULL for an accepted data line. Only lines of
-    ``kinds`` are judged; lines of other files get no reason.
+    ``kinds`` are judged; lines of other files get no reason. Without ``quoted``, quotes are ordinary
+    text; with ``text_limit``, a line with a longer text field is rejected.
     """
     text = csvline.strip_line_end("line")
     staged = lines.select("file_name", "line_no", "loaded_at", kind_of("file_name").alias("kind"), text.alias("text"),
@@ -72,13 +84,16 @@ def classify_lines(lines: DataFrame, kinds=EXTRACT_KINDS) -> DataFrame:
     # on the reject reason cannot be pushed through, so the split runs once per line instead of
     # being inlined into every condition that reads a field.
     staged = staged.select("*", ((F.col("line_no") > 1) & (F.col("text") != "")).alias("is_data"),
-                           F.explode_outer(F.array(csvline.split_fields("text"))).alias("fields"))
+                           F.explode_outer(F.array(csvline.split_fields("text", quoted))).alias("fields"))
     kind = F.col("kind")
     expected = _per_kind(kind, {k.kind: len(k.columns) for k in kinds})
     valid = _per_kind(kind, {k.kind: _fields_valid(F.col("fields"), k) for k in kinds})
     reason = (F.when(~F.col("is_data") | expected.isNull(), None)
               .when(F.size("fields") != expected, REJECT_FIELD_COUNT)
               .when(~valid, REJECT_BAD_VALUE))
+    if text_limit is not None:
+        too_long = _per_kind(kind, {k.kind: _has_long_text(F.col("fields"), k, text_limit) for k in kinds})
+        reason = reason.when(too_long, REJECT_TOO_LONG)
     return staged.withColumn("reason", reason)
 
 
@@ -144,6 +159,24 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
         "file_name", "line_no", "kind", F.col("text").alias("line"), "reason")
 
 
+def file_load_counts(lines: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What each delivered file brought into its bronze table, and what it lost for each reason:
+    ``(file_name, table_name, rows_loaded, field_count, bad_value, too_long)``.
+
+    ``rejects`` are the rejected lines of a load of ``lines``. Files without data lines have a row too.
+    """
+    reasons = [REJECT_FIELD_COUNT, REJECT_BAD_VALUE, REJECT_TOO_LONG]
+    is_data = (F.col("line_no") > 1) & (csvline.strip_line_end("line") != "")
+    delivered = lines.where(kind_of("file_name").isNotNull()).groupBy("file_name").agg(F.count_if(is_data).alias("data_lines"))
+    lost = rejects.groupBy("file_name").agg(*[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    lost_for = {r: F.coalesce(r, F.lit(0)) for r in reasons}
+    table = _per_kind(kind_of("file_name"), {k.kind: k.table for k in EXTRACT_KINDS})
+    return delivered.join(lost, "file_name", "left").select(
+        "file_name", table.alias("table_name"),
+        (F.col("data_lines") - lost_for[REJECT_FIELD_COUNT] - lost_for[REJECT_BAD_VALUE]
+         - lost_for[REJECT_TOO_LONG]).alias("rows_loaded"), *[lost_for[r].alias(r) for r in reasons])
+
+
 def file_inventory(lines: DataFrame | None = None, classified: DataFrame | None = None) -> DataFrame:
     """One row per delivered file: kind, arrival, line counts, header check, line ends and lateness."""
     classified = classified if classified is not None else classify_lines(lines)
