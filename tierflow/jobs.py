@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow import functions as fx
-from tierflow.plans import analytics, checks, drift, gold, incremental, keys, loads, recommend, reports, silver
+from tierflow.plans import analytics, checks, drift, forecast, gold, incremental, keys, loads, recommend, reports, silver
 from tierflow.plans.schemas import KIND_BY_NAME, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.session import new_run_dir
 from tierflow.sources import extracts
@@ -563,6 +563,13 @@ def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.recommend_products(read_table(spark, tables_dir, "crm_sales_details"), products)
 
 
+def forecast_product_demand(spark: SparkSession, tables_dir: str,
+                            first_month: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
+    """Units of each product expected in each of three months, from the orders before them."""
+    sales = _silver(spark, tables_dir, REPORTING_DATE, ["crm_sales_details"])["crm_sales_details"]
+    return forecast.forecast_product_demand(sales, first_month)
+
+
 # -- approximate statistics --------------------------------------------------------------------
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
