@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierflow import functions as fx
-from tierflow.plans import analytics, checks, drift, forecast, gold, incremental, keys, loads, recommend, reports, silver
+from tierflow.plans import (analytics, anonymous, checks, drift, forecast, gold, incremental, keys, loads, recommend,
+                            reports, silver)
 from tierflow.plans.schemas import KIND_BY_NAME, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.session import new_run_dir
 from tierflow.sources import extracts
@@ -259,6 +260,14 @@ def publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.publish_gold(wh, _silver(spark, tables_dir, REPORTING_DATE))
 
 
+def publish_anonymous_star(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Publish a star schema that singles out no customer; the published customers with their sales."""
+    s = _silver(spark, tables_dir, REPORTING_DATE)
+    products, customers = _dims(s)
+    return anonymous.publish_anonymous_star(
+        _warehouse(spark, "anonymous", REPORTING_DATE), s["crm_sales_details"], products, customers, k)
+
+
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract lines to bronze, silver and gold in a fresh warehouse; row count of every table."""
     return loads.refresh_warehouse(_warehouse(spark, "refresh", REPORTING_DATE), _lines(spark, tables_dir))
