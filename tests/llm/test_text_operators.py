@@ -18,7 +18,7 @@ from tierflow.llm.mixing import mix_sources
 from tierflow.llm.near_dedup import components, difference, near_duplicates
 from tierflow.llm.packing import fill_sequences
 from tierflow.llm.personal_data import find_personal_data
-from tierflow.llm.scoring import DEPTH, START, byte_sequences, descend, score_documents, sequence_cost, tree_levels
+from tierflow.llm.scoring import DEPTH, START, bit_cost, byte_sequences, descend, score_documents, tree_levels
 from tierflow.llm.toxicity import fit_toxicity_model, labelled_sample, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string, row int"
@@ -260,11 +260,14 @@ def test_context_trees_match_a_recursive_mixture():
 
     found, starts = byte_sequences(list(counted))
     weights = np.repeat(list(counted.values()), np.diff(np.r_[starts, len(found)]))
-    levels, place = tree_levels(found, weights)
-    levels[0].parent = np.zeros(len(levels[0].keys), int)
-    costs = sequence_cost(found, place, descend(levels, START))
+    known, where = np.unique(found, return_inverse=True)
+    costs = []
+    for bit in range(8):
+        levels, place, one = tree_levels(known, np.bincount(where, weights), bit)
+        levels[0].parent = np.zeros(len(levels[0].keys), int)
+        costs.append(bit_cost(place, one, descend(levels, START))[where])
     expected = [math.log(chance(*row[:3])) for row in seen]
-    assert np.allclose(costs, np.reshape(expected, (-1, 8)).sum(1))
+    assert np.allclose(np.transpose(costs), np.reshape(expected, (-1, 8)))
 
 
 def test_linked_sets_share_an_early_difference_from_their_hub():

@@ -11,6 +11,9 @@ spelled byte by byte in its context.
 1. every block of documents counts its words and byte sequences, and keeps each document as word numbers;
 2. the distinct byte sequences go to the contexts' trees, shared out by their last two context bytes;
 3. the sequences' code lengths and the words' frequencies return to the blocks, and add up there.
+
+Sequences travel as packed arrays, one for each block and part of the trees. Their costs come back in
+the same order, so the blocks need no join to find them.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.common import discard, map_batches, store, text_of
 
 DEPTH = 7  # bytes of context
+PARTS = 512  # into which the trees are divided
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _END = b"\n"  # stands for the end of a text; no word holds it
 BLOCK_WORDS, BLOCK_BYTES = 400_000, 8_000_000
@@ -35,7 +39,7 @@ BLOCK_WORDS, BLOCK_BYTES = 400_000, 8_000_000
 def byte_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """One number per byte of each text and of the space that closes it, and where each text starts.
 
-    The lowest eight bits are the byte, above it stand the ``DEPTH`` bytes before it, nearest first.
+    The lowest eight bits are the byte, above it stand the ``DEPTH`` bytes before it, the nearest highest.
     Contexts end with a space before the text; beyond it stand zeros.
     """
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8).astype(np.uint64)
@@ -45,16 +49,36 @@ def byte_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     out = data[1:].copy()
     for k in range(1, DEPTH + 1):
         past = np.r_[np.zeros(k - 1, np.uint64), data[:len(data) - k]]
-        out |= np.where(place >= k - 1, past, 0).astype(np.uint64) << np.uint64(8 * k)
+        out |= np.where(place >= k - 1, past, 0).astype(np.uint64) << np.uint64(64 - 8 * k)
     return out, starts
 
 
+def part_of(sequences: np.ndarray) -> np.ndarray:
+    """The part of the trees that holds each sequence, the same for equal two nearest context bytes."""
+    return ((sequences >> np.uint64(48)) * np.uint64(40503) % np.uint64(65536) * np.uint64(PARTS) // np.uint64(65536)).astype(np.uint16)
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series, after shifting small arguments up."""
+    y = x + 4
+    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(x * (x + 1) * (x + 2) * (x + 3))
+
+
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    def log_gamma(x):  # Stirling's series, after shifting small arguments up
-        y = x + 4
-        return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(x * (x + 1) * (x + 2) * (x + 3))
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - 1.1447298858494002
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - 1.1447298858494002
+
+
+# Most contexts are rare, so their estimates are looked up.
+_FEW = 128
+_KT_OF_FEW = _log_kt(*np.divmod(np.arange(_FEW * _FEW, dtype=float), _FEW))
+
+
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    out = _KT_OF_FEW[(np.minimum(zeros, _FEW - 1) * _FEW + np.minimum(ones, _FEW - 1)).astype(np.int64)]
+    many = np.flatnonzero(np.maximum(zeros, ones) >= _FEW)
+    out[many] = _log_kt(zeros[many], ones[many])
+    return out
 
 
 def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +92,7 @@ def _sums(starts: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
 
 
 class Level:
-    """The contexts of one depth for all bits of a byte: counts and weighted probabilities.
+    """Contexts of one depth: counts and weighted probabilities.
 
     A key names the bit (a one and the bits before it) in its highest byte; the context's bytes
     follow, nearest first. So the contexts below a shorter one lie side by side in sorted keys.
@@ -77,10 +101,12 @@ class Level:
 
     def __init__(self, keys, zeros, ones, below, parent=None):
         self.keys, self.zeros, self.ones, self.parent = keys, zeros, ones, parent
-        own = _log_kt(zeros, ones)
-        # Half the weight for the context itself, half for its longer ones; the deepest stands alone.
-        self.weighted = own if below is None else np.logaddexp(own, below) - np.log(2)
-        self.itself = np.zeros(len(keys)) if below is None else np.exp(own - np.log(2) - self.weighted)
+        self.weighted, self.itself = _estimate(zeros, ones), None
+        if below is not None:  # half the weight for the context itself, half for its longer ones; the deepest stands alone
+            ahead = self.weighted - below
+            small = np.exp(-np.abs(ahead))
+            self.weighted = np.maximum(self.weighted, below) + np.log((1 + small) / 2)
+            self.itself = np.where(ahead > 0, 1, small) / (1 + small)
 
     def shorter(self, depth: int) -> Level:
         """The contexts of ``depth`` bytes, one less than here."""
@@ -94,28 +120,19 @@ def _cut(keys: np.ndarray, depth: int) -> np.ndarray:
     return keys >> rest << rest
 
 
-def _bits(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of the longest context of each of the eight bits of every sequence's byte, and the bits."""
-    shifts = np.arange(7, -1, -1)
-    byte = (sequences & np.uint64(0xFF)).astype(np.int64)[:, None]
-    names = ((1 << (7 - shifts)) | (byte >> (shifts + 1))).astype(np.uint64)
-    context = sequences.byteswap() & np.uint64((1 << 56) - 1)
-    return (context[:, None] | names << np.uint64(56)).ravel(), (byte >> shifts & 1).ravel()
-
-
-def tree_levels(sequences: np.ndarray, counts: np.ndarray, top: int = 0) -> tuple[list[Level], np.ndarray]:
-    """Levels from depth ``top`` to ``DEPTH`` of the context trees of all bits, from counted sequences;
-    and the place of each sequence's eight bits in the deepest level."""
-    keys, one = _bits(sequences)
-    order = np.argsort(keys)
-    starts, run = _group(keys[order])
+def tree_levels(sequences: np.ndarray, counts: np.ndarray, bit: int, top: int = 0) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    """Levels from depth ``top`` to ``DEPTH`` of the context trees of one bit (0 to 7, the highest first) of a
+    byte, from rising counted sequences; each sequence's place in the deepest level; and its bit."""
+    byte = (sequences & np.uint64(0xFF)).astype(np.uint16)
+    names, one = (1 << bit | byte >> (8 - bit)).astype(np.uint8), (byte >> (7 - bit) & 1).astype(bool)
+    order = np.argsort(names, kind="stable")  # leaves the contexts of a name in their order
+    starts, run = _group(keys := (sequences >> np.uint64(8) | names.astype(np.uint64) << np.uint64(56))[order])
     place = np.empty(len(keys), np.int64)
     place[order] = run
-    weight = np.repeat(counts.astype(float), 8)
-    levels = [Level(keys[order[starts]], *_sums(starts, (weight * (1 - one))[order], (weight * one)[order]), None)]
+    levels = [Level(keys[starts], *_sums(starts, np.where(one, 0.0, counts)[order], np.where(one, counts, 0.0)[order]), None)]
     for depth in range(DEPTH - 1, top - 1, -1):
         levels.append(levels[-1].shorter(depth))
-    return levels[::-1], place
+    return levels[::-1], place, one
 
 
 # Before any context: nothing mixed yet, all weight left, and even odds.
@@ -129,65 +146,78 @@ def descend(levels: list[Level], state: tuple) -> tuple:
         mixed, left, p = (x[level.parent] for x in state)
         n = level.zeros + level.ones
         p = np.where(n > 0, (level.ones + 0.5) / (n + 1), p)
-        stay = np.where(n > 0, left * level.itself, 0)
+        stay = np.where(n > 0, left if level.itself is None else left * level.itself, 0)
         state = mixed + stay * p, left - stay, p
     return state
 
 
-def sequence_cost(sequences: np.ndarray, place: np.ndarray, state: tuple) -> np.ndarray:
-    """Natural logarithm of the mixed probability of each sequence's last byte after its context.
+def bit_cost(place: np.ndarray, one: np.ndarray, state: tuple) -> np.ndarray:
+    """Natural logarithm of the mixed probability of each sequence's bit after its context.
 
     Weight that a context leaves to longer ones stays with the longest one that occurred in training.
     """
     mixed, left, p = state
-    one = (mixed + left * p)[place]
-    return np.log(np.maximum(np.where(_bits(sequences)[1], one, 1 - one), 1e-300)).reshape(-1, 8).sum(1)
+    chance = (mixed + left * p)[place]
+    return np.log(np.maximum(np.where(one, chance, 1 - chance), 1e-300))
 
 
-def sequence_scores(counted: DataFrame) -> DataFrame:
-    """Add ``cost``, the natural logarithm of the model's probability, to counted sequences (``seq``, ``n``).
+def merged(pieces: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct sequences of packed pieces, rising, with their counts; where each piece's sequences
+    stand among them, and where the next piece starts."""
+    halves = [np.split(unpack(x), 2) for x in pieces]
+    known, where = np.unique(np.concatenate([h[0] for h in halves]).view(np.uint64), return_inverse=True)
+    return known, np.bincount(where, np.concatenate([h[1] for h in halves])), where, np.cumsum([len(h[0]) for h in halves])
 
-    Sequences are shared out by their two nearest context bytes, so a task holds the part of each
-    tree below these two; the few contexts of depth 0 and 1 are built from the parts' sums.
-    """
-    shard = F.shiftright("seq", 8).bitwiseAND(F.lit(0xFFFF)).cast("int")
-    kept = store(counted.withColumn("shard", shard), "sequences")
 
+def sequence_scores(pieces: DataFrame) -> DataFrame:
+    """The natural logarithm of the model's probability of every sequence in ``pieces``.
+
+    ``pieces`` has a ``block``, a ``part`` of the trees and ``sequences``: rising sequences of that part,
+    then their counts, packed. Returns ``block``, ``part`` and ``costs``, packed in the same order.
+
+    A task holds one part of the trees, one bit at a time, below the two nearest context bytes. The few
+    contexts of depth 0 and 1 are built from the parts' sums.
+    """
     def roots(rows: pd.DataFrame) -> pd.DataFrame:
-        top = tree_levels(rows["seq"].to_numpy().astype(np.uint64), rows["n"].to_numpy(), 2)[0][0]
-        return pd.DataFrame({"key": _cut(top.keys, 1).astype(np.int64), "zeros": top.zeros, "ones": top.ones, "weighted": top.weighted})
+        known, n, _, _ = merged(rows["sequences"])
+        tops = [tree_levels(known, n, bit, 2)[0][0] for bit in range(8)]
+        return pd.concat([pd.DataFrame({"key": _cut(t.keys, 1).astype(np.int64), "zeros": t.zeros, "ones": t.ones,
+                                        "weighted": t.weighted}) for t in tops])
 
     # At most 2^16 rows, whatever the corpus: one context byte and 255 bits.
-    parts = kept.groupBy("shard").applyInPandas(roots, "key long, zeros double, ones double, weighted double")
+    parts = pieces.groupBy("part").applyInPandas(roots, "key long, zeros double, ones double, weighted double")
     tops = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).toPandas()
     keys = tops["key"].to_numpy().astype(np.uint64)
     order = np.argsort(keys)
-    one_byte = Level(keys[order], *(tops[c].to_numpy(float)[order] for c in ("zeros", "ones", "weighted")))
+    one_byte = Level(keys[order], *(tops[c].to_numpy(float)[order] for c in ("zeros", "ones")), tops["weighted"].to_numpy(float)[order])
     no_byte = one_byte.shorter(0)
     no_byte.parent = np.zeros(len(no_byte.keys), np.int64)
-    shared = counted.sparkSession.sparkContext.broadcast((one_byte.keys, descend([no_byte, one_byte], START)))
+    shared = pieces.sparkSession.sparkContext.broadcast((one_byte.keys, descend([no_byte, one_byte], START)))
 
     def costs(rows: pd.DataFrame) -> pd.DataFrame:
-        sequences = rows["seq"].to_numpy().astype(np.uint64)
-        levels, place = tree_levels(sequences, rows["n"].to_numpy(), 2)
+        known, n, where, ends = merged(rows["sequences"])
         above, state = shared.value
-        levels[0].parent = np.searchsorted(above, _cut(levels[0].keys, 1))
-        return pd.DataFrame({"seq": rows["seq"], "cost": sequence_cost(sequences, place, descend(levels, state))})
+        cost = np.zeros(len(known))
+        for bit in range(8):
+            levels, place, one = tree_levels(known, n, bit, 2)
+            levels[0].parent = np.searchsorted(above, _cut(levels[0].keys, 1))
+            cost += bit_cost(place, one, descend(levels, state))
+        # Half precision: off by a two-thousandth at most, and either way.
+        each = np.split(cost.astype(np.float16)[where], ends[:-1])
+        return pd.DataFrame({"block": rows["block"], "part": rows["part"], "costs": [pack(c) for c in each]})
 
-    out = store(kept.groupBy("shard").applyInPandas(costs, "seq long, cost double"), "sequence-costs")
-    discard(kept)
-    return out
+    return pieces.groupBy("part").applyInPandas(costs, "block long, part int, costs binary")
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers compressed with equal bytes of all values side by side."""
-    return zlib.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Numbers compressed with equal bytes of all values side by side."""
+    return zlib.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """What ``pack`` was given."""
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    """What ``pack`` was given, if its values were of that kind."""
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def count_sequences(learned: list[bytes], others: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -250,7 +280,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         """Blocks of documents: a row per document with its words as numbers, a row per distinct word of
         the block, and rows with the block's byte sequences."""
         block, words, learned, texts, held = TaskContext.get().partitionId() << 24, {}, np.zeros((1024, width), np.int64), ([], []), 0
-        columns = ("id", "learned", "words", "word", "number", "sequences", *by)
+        columns = ("id", "learned", "words", "word", "number", "part", "sequences", *by)
 
         def row(n, **given):
             return {"block": [block] * n} | dict.fromkeys(columns, [None] * n) | given
@@ -262,9 +292,13 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
                 yield row(len(part), word=part, number=np.arange(k, k + len(part)),
                           **dict(zip(by, learned[k:k + len(part)].T, strict=True)))
             found, times = count_sequences(texts[1], texts[0])
-            for k in range(0, len(found), 200_000):
-                part = found[k:k + 200_000]
-                yield row(1, sequences=[pack(np.r_[np.diff(part, prepend=np.uint64(0)), times[k:k + 200_000].astype(np.uint64)])])
+            parts = part_of(found)
+            order, ends = np.argsort(parts, kind="stable"), np.bincount(parts, minlength=PARTS).cumsum()
+            pieces = [np.split(x[order].view(np.int64), ends[:-1]) for x in (found, times)]
+            filled = [k for k in range(PARTS) if len(pieces[0][k])]
+            for k in range(0, len(filled), 64):
+                some = filled[k:k + 64]
+                yield row(len(some), part=some, sequences=[pack(np.r_[pieces[0][p], pieces[1][p]]) for p in some])
 
         for b in batches:
             of, packed = [], []
@@ -287,7 +321,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
             yield from contents()
 
     split = store(map_batches(rows, f"block long, id {kind}, learned boolean, words binary, word binary, number int, "
-                              "sequences binary, " + ", ".join(f"{c} long" for c in by), blocks), "word-blocks")
+                              "part int, sequences binary, " + ", ".join(f"{c} long" for c in by), blocks), "word-blocks")
     listed = split.where("word is not null")
     counts = store(listed.groupBy("word").agg(*[F.sum(c).alias(c) for c in by]).withColumn(
         "n", sum((F.col(c) for c in by), F.lit(0)).cast("long")), "words")
@@ -296,35 +330,30 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     sizes = np.array(sizes, float)
     shares = ((once + 1) / (total + 2), 0.5)  # how often a word is new, as words seen once suggest; and even odds
 
-    def unpacked(batches):
-        for b in batches:
-            for block, packed in zip(b["block"], b["sequences"], strict=True):
-                steps, n = np.split(unpack(packed), 2)
-                yield {"block": np.full(len(n), block), "seq": np.cumsum(steps), "n": n}
-
-    asked = map_batches(split.where("sequences is not null").select("block", "sequences"), "block long, seq long, n long", unpacked)
-    costs = sequence_scores(asked.groupBy("seq").agg(F.sum("n").alias("n")))
-    # What a block needs to know: its words with their counts by class, and its sequences with their costs.
+    costs = sequence_scores(split.where("sequences is not null").select("block", "part", "sequences"))
+    # What a block needs to know: its words with their counts by class, and the costs of its sequences.
     back = listed.select("block", "word", "number").join(counts, "word").select(
-        "block", F.col("number").cast("long").alias("key"), "word", F.array(*by).alias("counts"), F.lit(0.0).cast("float").alias("cost")
-    ).unionByName(asked.select("block", "seq").join(costs, "seq").select(
-        "block", F.col("seq").alias("key"), F.lit(None).cast("binary").alias("word"), F.lit(None).cast("array<long>").alias("counts"),
-        F.col("cost").cast("float").alias("cost")))
+        "block", F.col("number").alias("key"), "word", F.array(*by).alias("counts"), F.lit(None).cast("binary").alias("costs")
+    ).unionByName(costs.select(
+        "block", F.col("part").alias("key"), F.lit(None).cast("binary").alias("word"),
+        F.lit(None).cast("array<long>").alias("counts"), "costs"))
 
     def added(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         named = known["word"].notna().to_numpy()
         vocabulary = known[named].sort_values("key")
         words, by_class = list(vocabulary["word"]), np.stack(vocabulary["counts"].to_list()).astype(float)
         lengths, n = np.array([len(w) + 1 for w in words]), by_class.sum(1)
-        sequences = known["key"].to_numpy()[~named].astype(np.uint64)
-        order = np.argsort(sequences)
-        sequences, cost = sequences[order], known["cost"].to_numpy()[~named][order]
+        numbers_of = [unpack(x) for x in texts["words"]]
+        sequences, _ = count_sequences([], [b" ".join([words[i] for i in part]) for part in numbers_of])
+        cost = np.empty(len(sequences))
+        cost[np.argsort(part_of(sequences), kind="stable")] = np.concatenate(
+            [unpack(x, np.float16) for x in known[~named].sort_values("key")["costs"]])
         prior = np.log((sizes + 1e-3) / (sizes + 1e-3).sum()) - np.log(len(shares))
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         whole = np.log(np.maximum(by_class / np.maximum(sizes, 1), 1e-300))
         out = []
         for k in range(0, len(texts), 256):
-            parts = [unpack(x) for x in texts["words"].iloc[k:k + 256]]
+            parts = numbers_of[k:k + 256]
             numbers, firsts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
             spelled = np.add.reduceat(sequence_costs([b" ".join([words[i] for i in part]) for part in parts], sequences, cost),
                                       np.r_[0, np.cumsum(lengths[numbers])[:-1]])
