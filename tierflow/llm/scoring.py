@@ -9,10 +9,11 @@ Above the trees stands one more choice: a word is either repeated as a whole, by
 spelled byte by byte in its context.
 
 1. every block of documents counts its words and byte sequences, and keeps each document as word numbers;
-2. the distinct byte sequences go to the contexts' trees, shared out by their last two context bytes;
+2. the distinct byte sequences go to the contexts' trees, shared out by their last two context bytes,
+   and the distinct words to counters, shared out by a hash;
 3. the sequences' code lengths and the words' frequencies return to the blocks, and add up there.
 
-Sequences travel as packed arrays, one for each block and part of the trees. Their costs come back in
+Sequences and words travel as packed arrays, one for each block and part. Costs and counts come back in
 the same order, so the blocks need no join to find them.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.common import discard, map_batches, store, text_of
 
 DEPTH = 7  # bytes of context
-PARTS = 512  # into which the trees are divided
+PARTS = 512  # into which the trees, and the vocabulary, are divided
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _END = b"\n"  # stands for the end of a text; no word holds it
 BLOCK_WORDS, BLOCK_BYTES = 400_000, 8_000_000
@@ -87,6 +89,12 @@ def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
+def in_parts(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, rising, and the places where it does."""
+    order, ends = np.argsort(parts, kind="stable"), np.bincount(parts, minlength=PARTS).cumsum()
+    return ((p, places) for p, places in enumerate(np.split(order, ends[:-1])) if len(places))
+
+
 def _sums(starts: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [np.add.reduceat(c, starts) if len(starts) else c for c in columns]
 
@@ -186,7 +194,9 @@ def sequence_scores(pieces: DataFrame) -> DataFrame:
 
     # At most 2^16 rows, whatever the corpus: one context byte and 255 bits.
     parts = pieces.groupBy("part").applyInPandas(roots, "key long, zeros double, ones double, weighted double")
-    tops = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).toPandas()
+    summed = store(parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]), "contexts")
+    tops = summed.toPandas()
+    discard(summed)
     keys = tops["key"].to_numpy().astype(np.uint64)
     order = np.argsort(keys)
     one_byte = Level(keys[order], *(tops[c].to_numpy(float)[order] for c in ("zeros", "ones")), tops["weighted"].to_numpy(float)[order])
@@ -220,6 +230,28 @@ def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def word_counts(pieces: DataFrame, width: int) -> DataFrame:
+    """How often the words of each piece occur in all of them.
+
+    ``pieces`` has a ``block``, a ``part`` of the vocabulary, ``vocabulary`` (distinct words of that part)
+    and ``counts`` (for each of ``width`` classes how often each word occurs in the block's training texts).
+    The counts become those of all blocks. One more row for each part, without a block, has its ``totals``: the
+    occurrences by class, the words that occur and those that occur once.
+    """
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        listed = [zlib.decompress(x).split(b" ") for x in rows["vocabulary"]]
+        ends = np.cumsum([len(x) for x in listed])
+        where, words = pd.factorize(np.array([w for x in listed for w in x], object))
+        here = np.concatenate([unpack(x).reshape(width, -1) for x in rows["counts"]], axis=1)
+        summed = np.stack([np.bincount(where, c, len(words)) for c in here]).astype(np.int64)
+        n = summed.sum(0)
+        out = rows.assign(counts=[pack(c.ravel()) for c in np.split(summed[:, where], ends[:-1], axis=1)], totals=None)
+        return pd.concat([out, pd.DataFrame({"part": rows["part"].iloc[:1], "totals": [[*summed.sum(1), (n > 0).sum(), (n == 1).sum()]]})])
+
+    return pieces.groupBy("part").applyInPandas(
+        count, "block long, part int, vocabulary binary, numbers binary, counts binary, totals array<long>")
+
+
 def count_sequences(learned: list[bytes], others: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct sequences of all texts, rising, and how often each occurs in the learned ones."""
     found = []
@@ -274,31 +306,23 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     rows = docs.select(F.col(id_col).alias("id"), learned.alias("learned"), of.alias("class"), text_of(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
 
-    by = [f"n{k}" for k in range(width)]  # occurrences in the training texts of each class
-
     def blocks(batches):
-        """Blocks of documents: a row per document with its words as numbers, a row per distinct word of
-        the block, and rows with the block's byte sequences."""
+        """Blocks of documents: a row per document with its words as numbers, and for every part of the
+        vocabulary and of the trees a row with the block's words or byte sequences."""
         block, words, learned, texts, held = TaskContext.get().partitionId() << 24, {}, np.zeros((1024, width), np.int64), ([], []), 0
-        columns = ("id", "learned", "words", "word", "number", "part", "sequences", *by)
+        columns = ("id", "learned", "words", "part", "vocabulary", "numbers", "counts", "sequences")
 
         def row(n, **given):
             return {"block": [block] * n} | dict.fromkeys(columns, [None] * n) | given
 
         def contents():
             listed = list(words)
-            for k in range(0, len(listed), 50_000):
-                part = listed[k:k + 50_000]
-                yield row(len(part), word=part, number=np.arange(k, k + len(part)),
-                          **dict(zip(by, learned[k:k + len(part)].T, strict=True)))
+            for p, numbers in in_parts(np.array([zlib.crc32(w) % PARTS for w in listed], np.uint16)):
+                yield row(1, part=[p], vocabulary=[zlib.compress(b" ".join([listed[i] for i in numbers]), 1)],
+                          numbers=[pack(numbers)], counts=[pack(learned[numbers].T.ravel())])
             found, times = count_sequences(texts[1], texts[0])
-            parts = part_of(found)
-            order, ends = np.argsort(parts, kind="stable"), np.bincount(parts, minlength=PARTS).cumsum()
-            pieces = [np.split(x[order].view(np.int64), ends[:-1]) for x in (found, times)]
-            filled = [k for k in range(PARTS) if len(pieces[0][k])]
-            for k in range(0, len(filled), 64):
-                some = filled[k:k + 64]
-                yield row(len(some), part=some, sequences=[pack(np.r_[pieces[0][p], pieces[1][p]]) for p in some])
+            for p, places in in_parts(part_of(found)):
+                yield row(1, part=[p], sequences=[pack(np.r_[found[places].view(np.int64), times[places]])])
 
         for b in batches:
             of, packed = [], []
@@ -320,34 +344,32 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         if words:
             yield from contents()
 
-    split = store(map_batches(rows, f"block long, id {kind}, learned boolean, words binary, word binary, number int, "
-                              "part int, sequences binary, " + ", ".join(f"{c} long" for c in by), blocks), "word-blocks")
-    listed = split.where("word is not null")
-    counts = store(listed.groupBy("word").agg(*[F.sum(c).alias(c) for c in by]).withColumn(
-        "n", sum((F.col(c) for c in by), F.lit(0)).cast("long")), "words")
-    *sizes, total, distinct, once = counts.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)) for c in [*by, "n"]], F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
-    sizes = np.array(sizes, float)
+    split = store(map_batches(rows, f"block long, id {kind}, learned boolean, words binary, part int, vocabulary binary, "
+                              "numbers binary, counts binary, sequences binary", blocks), "word-blocks")
+    costs = store(sequence_scores(split.where("sequences is not null").select("block", "part", "sequences")), "sequence-costs")
+    counted = store(word_counts(split.where("vocabulary is not null").select(
+        "block", "part", "vocabulary", "numbers", "counts"), width), "word-counts")
+    texts = store(split.where("words is not null").select(F.col("block").alias("of"), "id", "learned", "words"), "texts-as-words")
+    discard(split)
+    *sizes, distinct, once = counted.where("totals is not null").agg(
+        *[F.coalesce(F.sum(F.col("totals")[k]), F.lit(0)) for k in range(width + 2)]).first()
+    total, sizes = sum(sizes), np.array(sizes, float)
     shares = ((once + 1) / (total + 2), 0.5)  # how often a word is new, as words seen once suggest; and even odds
-
-    costs = sequence_scores(split.where("sequences is not null").select("block", "part", "sequences"))
     # What a block needs to know: its words with their counts by class, and the costs of its sequences.
-    back = listed.select("block", "word", "number").join(counts, "word").select(
-        "block", F.col("number").alias("key"), "word", F.array(*by).alias("counts"), F.lit(None).cast("binary").alias("costs")
-    ).unionByName(costs.select(
-        "block", F.col("part").alias("key"), F.lit(None).cast("binary").alias("word"),
-        F.lit(None).cast("array<long>").alias("counts"), "costs"))
+    back = counted.where("totals is null").drop("totals").unionByName(costs, allowMissingColumns=True)
 
     def added(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        named = known["word"].notna().to_numpy()
-        vocabulary = known[named].sort_values("key")
-        words, by_class = list(vocabulary["word"]), np.stack(vocabulary["counts"].to_list()).astype(float)
+        named = known["vocabulary"].notna()
+        vocabulary, priced = known[named], known[~named].sort_values("part")
+        order = np.argsort(np.concatenate([unpack(x) for x in vocabulary["numbers"]]))
+        listed = [w for x in vocabulary["vocabulary"] for w in zlib.decompress(x).split(b" ")]
+        words = [listed[i] for i in order]
+        by_class = np.concatenate([unpack(x).reshape(width, -1) for x in vocabulary["counts"]], axis=1).T[order].astype(float)
         lengths, n = np.array([len(w) + 1 for w in words]), by_class.sum(1)
         numbers_of = [unpack(x) for x in texts["words"]]
         sequences, _ = count_sequences([], [b" ".join([words[i] for i in part]) for part in numbers_of])
         cost = np.empty(len(sequences))
-        cost[np.argsort(part_of(sequences), kind="stable")] = np.concatenate(
-            [unpack(x, np.float16) for x in known[~named].sort_values("key")["costs"]])
+        cost[np.argsort(part_of(sequences), kind="stable")] = np.concatenate([unpack(x, np.float16) for x in priced["costs"]])
         prior = np.log((sizes + 1e-3) / (sizes + 1e-3).sum()) - np.log(len(shares))
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         whole = np.log(np.maximum(by_class / np.maximum(sizes, 1), 1e-300))
@@ -367,7 +389,6 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         result = pd.concat(out, ignore_index=True)
         return pd.concat([texts[["id", "learned"]].reset_index(drop=True), result], axis=1)
 
-    texts = split.where("words is not null").select(F.col("block").alias("of"), "id", "learned", "words")
     out = texts.groupBy("of").cogroup(back.groupBy("block")).applyInPandas(
         added, f"id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double")
     return out.select(F.col("id").alias(id_col), "learned", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
