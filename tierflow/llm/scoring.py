@@ -44,14 +44,14 @@ def byte_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     The lowest eight bits are the byte, above it stand the ``DEPTH`` bytes before it, the nearest highest.
     Contexts end with a space before the text; beyond it stand zeros.
     """
-    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8).astype(np.uint64)
+    data = bytes(DEPTH - 1) + b" " + b" ".join(texts) + b" "
     lengths = np.array([len(t) + 1 for t in texts], np.int64)
     starts = np.r_[0, np.cumsum(lengths)[:-1]]
-    place = np.arange(1, len(data)) - 1 - np.repeat(starts, lengths)  # bytes of the text before this one
-    out = data[1:].copy()
-    for k in range(1, DEPTH + 1):
-        past = np.r_[np.zeros(k - 1, np.uint64), data[:len(data) - k]]
-        out |= np.where(place >= k - 1, past, 0).astype(np.uint64) << np.uint64(64 - 8 * k)
+    # Eight bytes read at every place, the last one highest; turning them by a byte puts it lowest.
+    out = np.ndarray((len(data) - DEPTH,), "<u8", data, strides=(1,)).astype(np.uint64)
+    out = out << np.uint64(8) | out >> np.uint64(56)
+    for place in range(DEPTH - 1):  # here contexts would reach into the text before
+        out[starts[lengths > place] + place] &= np.uint64((1 << 64) - (1 << 56 - 8 * place) | 0xFF)
     return out, starts
 
 
@@ -261,18 +261,20 @@ def count_sequences(learned: list[bytes], others: list[bytes]) -> tuple[np.ndarr
         found.append((ordered[starts], np.diff(np.r_[starts, len(ordered)])))
     (known, times), (rest, _) = found
     rest = np.setdiff1d(rest, known, assume_unique=True)
-    both = np.r_[known, rest]
-    order = np.argsort(both)
-    return both[order], np.r_[times, np.zeros(len(rest), np.int64)][order]
+    at = np.searchsorted(known, rest)
+    return np.insert(known, at, rest), np.insert(times, at, 0)
 
 
-def sequence_costs(texts: list[bytes], known: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """The cost of every byte of the texts, from the costs of the rising sequences ``known``."""
+def sequence_costs(texts: list[bytes], packed: list[bytes]) -> np.ndarray:
+    """The cost of every byte of the texts, from the packed costs of their distinct sequences in each part."""
     found, _ = byte_sequences(texts)
     order = np.argsort(found)
-    starts, run = _group(found[order])
-    out = np.empty(len(found))
-    out[order] = cost[np.searchsorted(known, found[order[starts]])][run]
+    found = found[order]
+    starts, run = _group(found)
+    cost = np.empty(len(starts), np.float32)
+    cost[np.argsort(part_of(found[starts]), kind="stable")] = np.concatenate([unpack(x, np.float16) for x in packed])
+    out = np.empty(len(found), np.float32)
+    out[order] = cost[run]
     return out
 
 
@@ -367,21 +369,25 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         by_class = np.concatenate([unpack(x).reshape(width, -1) for x in vocabulary["counts"]], axis=1).T[order].astype(float)
         lengths, n = np.array([len(w) + 1 for w in words]), by_class.sum(1)
         numbers_of = [unpack(x) for x in texts["words"]]
-        sequences, _ = count_sequences([], [b" ".join([words[i] for i in part]) for part in numbers_of])
-        cost = np.empty(len(sequences))
-        cost[np.argsort(part_of(sequences), kind="stable")] = np.concatenate([unpack(x, np.float16) for x in priced["costs"]])
+        costs = sequence_costs([b" ".join([words[i] for i in part]) for part in numbers_of], list(priced["costs"]))
+        at = 0  # the first byte not yet added up
         prior = np.log((sizes + 1e-3) / (sizes + 1e-3).sum()) - np.log(len(shares))
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-        whole = np.log(np.maximum(by_class / np.maximum(sizes, 1), 1e-300))
+        whole = by_class / np.maximum(sizes, 1)
         out = []
         for k in range(0, len(texts), 256):
             parts = numbers_of[k:k + 256]
             numbers, firsts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
-            spelled = np.add.reduceat(sequence_costs([b" ".join([words[i] for i in part]) for part in parts], sequences, cost),
-                                      np.r_[0, np.cumsum(lengths[numbers])[:-1]])
+            ends = np.cumsum(lengths[numbers])
+            spelled = np.add.reduceat(costs[at:at + ends[-1]].astype(float), np.r_[0, ends[:-1]])
+            at += ends[-1]
             # A text's probability for every share of spelled words and every class.
-            each = [prior + np.add.reduceat(np.logaddexp((np.log(s) + spelled)[:, None], np.log(1 - s) + whole[numbers]), firsts)
-                    for s in shares]
+            each = []
+            for s in shares:
+                either = s * np.exp(spelled)[:, None] + (1 - s) * whole[numbers]
+                tiny = either < 1e-280  # a long word that no text of the class has
+                each.append(prior + np.add.reduceat(np.where(
+                    tiny, (np.log(s) + spelled)[:, None], np.log(np.where(tiny, 1, either))), firsts))
             out.append(pd.DataFrame({
                 "n_tokens": [len(x) for x in parts], "n_known": np.add.reduceat((n[numbers] > 0).astype(np.int64), firsts),
                 "base_score": np.add.reduceat(base[numbers], firsts),
