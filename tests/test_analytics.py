@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierflow.operators.baskets import item_pairs
 from tierflow.operators.cube import cube_totals
 from tierflow.operators.graph import linked_groups
+from tierflow.operators.matching import near_texts
 from tierflow.operators.quality import find_spelling_mismatches
 from tierflow.operators.ranking import band_of, band_starts
 from tierflow.plans import analytics, checks
@@ -55,6 +56,15 @@ def test_duplicate_candidates_equal_a_comparison_of_all_pairs(spark, max_edits):
     assert len(expected) > 50 and got == expected
 
 
+def test_near_names_meet_without_sending_all_of_them_to_every_executor(spark):
+    people = spark.createDataFrame([("d", "ana li"), ("d", "anna li"), ("e", "ana li"), ("d", None)], "born string, name string")
+    near = near_texts(people, "born", "name")
+    assert _bag(near) == Counter([("d", "ana li", "anna li", 1)])
+    # The shortened names are many times the input, whatever size Spark expects from the few names here.
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [left" in plan and "BroadcastHashJoin [left" not in plan
+
+
 def test_cube_equals_brute_force_and_never_expands_rows(spark):
     rng = random.Random(1)
     rows = [(rng.choice([None, 2024, 2025]), rng.choice([None, "a", "b"]), rng.choice([None, 5, -1]),
