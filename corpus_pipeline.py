@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import WORD, store
+from tierflow.llm.common import WORD
 from tierflow.llm.jobs import word_tokenizer
 from tierflow.llm.language import confident, fit_language_model, identify_language
 from tierflow.llm.line_dedup import drop_repeated_lines
 from tierflow.llm.mixing import mix_sources
 from tierflow.llm.near_dedup import near_duplicates
 from tierflow.llm.packing import pack_documents
+from tierflow.sources.intermediate import store
 from tierflow.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.operators.baskets import item_pairs
+from tierflow.operators.baskets import count_pairs, item_pairs
 from tierflow.operators.cube import cube_totals
 from tierflow.operators.graph import linked_groups
 from tierflow.operators.matching import near_texts
@@ -97,6 +97,19 @@ def test_pairs_of_a_huge_basket_are_spread_over_keys(spark):
     assert "low" in join and "high" in join
 
 
+def test_pairs_are_counted_where_their_lists_arrive(spark):
+    rng = random.Random(2)
+    baskets = {b: rng.sample(range(40), n) for b, n in enumerate([1, 2, 3, 5, 8, 35, 40])}
+    items = spark.createDataFrame([(b, i) for b, held in baskets.items() for i in held], "b long, i int")
+    counted = count_pairs(items, "b", "i", min_baskets=2, block_items=10)
+    both = Counter((max(pair), min(pair)) for held in baskets.values() for pair in itertools.combinations(held, 2))
+    assert _bag(counted) == Counter((*pair, n) for pair, n in both.items() if n >= 2)
+    # Lists of items travel; no shuffle comes after they have become pairs.
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode(others")]
+    assert count_pairs(items.limit(0), "b", "i").count() == 0
+
+
 def test_together_counts_and_lift(spark):
     rows = [("o1", "a"), ("o1", "b"), ("o1", "a"), ("o2", "a"), ("o3", None), (None, "b"), ("o4", "b"), ("o4", "a"), ("o5", "c")]
     sales = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")

@@ -1,48 +1,17 @@
-"""Helpers shared by the text operators: intermediate tables and Arrow batches."""
+"""Helpers shared by the text operators: white space, Arrow batches and folds."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tierflow.session import new_run_dir
-
 # The ASCII white space that separates words and surrounds lines: space, tab to carriage return.
 SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared checkpoint storage and read it back.
-
-    Cuts the lineage: a lost executor costs a re-read of this table, not a new run of its plan.
-    Nothing needs the plan's shuffle files after that, so Spark frees them at once.
-    """
-    spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    stored = spark.read.schema(df.schema).parquet(path)
-    _folders[stored] = path
-    return stored
-
-
-def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``store`` returned in this run and that no later step reads."""
-    for table in tables:
-        context = table.sparkSession.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def map_batches(df: DataFrame, schema: str, fn: Callable[[Iterator[dict]], Iterable[dict]]) -> DataFrame:

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import map_batches, store, text_of
+from tierflow.llm.common import map_batches, text_of
+from tierflow.sources.intermediate import store
 
 SALTS = 16
 

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import discard, map_batches, store, text_of
+from tierflow.llm.common import map_batches, text_of
+from tierflow.sources.intermediate import discard, store
 
 # Terms are runs of letters, digits and characters beyond ASCII; A-Z count as a-z.
 _FOLDED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import SPACE, map_batches, store, text_of
+from tierflow.llm.common import SPACE, map_batches, text_of
+from tierflow.sources.intermediate import store
 
 MAX_BITS = 1 << 30
 SLICE_BYTES = 1 << 17

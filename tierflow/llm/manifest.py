@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import discard, store
 from tierflow.operators.dimensional import sequence_within_keys
+from tierflow.sources.intermediate import discard, store
 
 ARITY = 3
 HEIGHT = 6  # levels of parents in a subtree: up to 729 leaves

@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import WORD, store, text_of
+from tierflow.llm.common import WORD, text_of
 from tierflow.session import checkpoint_dir
+from tierflow.sources.intermediate import store
 
 
 def text_quality(text: Column) -> Column:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.boosting import boost, threshold
-from tierflow.llm.common import store, text_of
+from tierflow.llm.common import text_of
+from tierflow.sources.intermediate import store
 
 KINDS = ("email", "ip", "card", "phone")
 # What a text must contain for the pattern to be tried at all.

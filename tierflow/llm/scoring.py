@@ -29,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import discard, map_batches, store, text_of
+from tierflow.llm.common import map_batches, text_of
+from tierflow.sources.intermediate import discard, store
 
 DEPTH = 7  # bytes of context
 PARTS = 512  # into which the trees, and the vocabulary, are divided

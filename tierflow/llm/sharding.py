@@ -14,8 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import map_batches, store, text_of
+from tierflow.llm.common import map_batches, text_of
 from tierflow.session import checkpoint_dir
+from tierflow.sources.intermediate import store
 
 # Counted for each document beside its text, for the id and the length that a file stores with it.
 ROW_BYTES = 16
