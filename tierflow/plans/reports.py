@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow import functions as fx
+from tierflow.operators.spreading import gather_rows
 from tierflow.plans.gold import sales_star
 
 
@@ -233,12 +234,14 @@ def order_summary(sales: DataFrame) -> DataFrame:
     """One row per order number of the silver order lines.
 
     Lines are reduced to distinct (order, product) and (order, customer) pairs, each by an aggregate of
-    its own, and the pairs are then counted together.
+    its own, and the pairs are then counted together. Most lines are a pair of their own, so lines are dealt
+    out by pairs first.
     """
-    by_product = sales.groupBy("sls_ord_num", "sls_prd_key").agg(
+    by_product = gather_rows(sales, ["sls_ord_num", "sls_prd_key"]).groupBy("sls_ord_num", "sls_prd_key").agg(
         F.count(F.lit(1)).alias("lines"), _sum("sls_sales", "total_sales"), _sum("sls_quantity", "total_quantity"),
         F.min("sls_order_dt").alias("order_date"), F.max("sls_ship_dt").alias("ship_date"))
-    pairs = by_product.unionByName(sales.select("sls_ord_num", "sls_cust_id").distinct(), allowMissingColumns=True)
+    by_customer = gather_rows(sales.select("sls_ord_num", "sls_cust_id"), ["sls_ord_num", "sls_cust_id"]).distinct()
+    pairs = by_product.unionByName(by_customer, allowMissingColumns=True)
     return pairs.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
         F.sum("lines").alias("lines"),
         F.count("sls_prd_key").alias("products"),
