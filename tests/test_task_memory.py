@@ -29,3 +29,13 @@ def test_partitions_follow_the_number_of_rows(spark):
     gathered = gather_rows(rows, ["k"], task_rows=10)
     assert gathered.rdd.getNumPartitions() == 11
     assert sum(len(set(p)) for p in gathered.rdd.map(lambda r: r.k).glom().collect()) == 30
+
+
+def test_lines_are_not_grouped_before_they_are_dealt_out(spark):
+    day = dt.date(2025, 1, 1)
+    sales = spark.createDataFrame([("a", "p", 1, day, day, 2, 1)] * 2 + [("a", "q", 1, day, None, 3, 1)], SALES)
+    repeated, summary = checks.duplicate_sales_lines(sales), reports.order_summary(sales)
+    assert [tuple(r)[-1] for r in repeated.collect()] == [2]
+    assert [tuple(r) for r in summary.collect()] == [("a", 3, 2, 1, 7, 3, day, day)]
+    for df in (repeated, summary):
+        assert "REPARTITION_BY_NUM" in _plan(df)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierflow import functions as fx
 from tierflow.operators import quality as q
+from tierflow.operators.spreading import gather_rows
 from tierflow.sources.extracts import named_date
 
 # Birth dates before this are implausible.
@@ -276,8 +277,10 @@ def hot_keys(sales: DataFrame, min_share: float = HOT_KEY_SHARE) -> DataFrame:
 
 def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
     """Raw order lines that occur more than once, identical in every column (NULL equal to NULL),
-    with ``copies``, their number of occurrences."""
-    return sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    with ``copies``, their number of occurrences.
+
+    Hardly any line repeats, so counting before the shuffle would only hold every line in memory."""
+    return gather_rows(sales, sales.columns).groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def customers_missing_erp_attributes(customers: DataFrame, demographics: DataFrame,
