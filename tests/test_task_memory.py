@@ -24,6 +24,14 @@ def small_broadcasts(spark):
     spark.conf.set(name, before)
 
 
+def test_rows_stay_in_place_while_parents_are_looked_up(spark, small_broadcasts):
+    parents = spark.range(50_000).withColumnRenamed("id", "parent")
+    rows = spark.createDataFrame([(7,)] * 50 + [(-1,), (-1,), (None,)], "child long")
+    flagged = flag_missing_parents(rows, {"missing": ("child", parents, "parent")})
+    assert "SortMergeJoin" not in _plan(flagged)
+    assert sorted((r.child or 0, r.missing) for r in flagged.collect()) == [(-1, True)] * 2 + [(0, True)] + [(7, False)] * 50
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     rows = spark.range(100).selectExpr("id % 30 as k")
     gathered = gather_rows(rows, ["k"], task_rows=10)

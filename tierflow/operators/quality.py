@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tierflow import functions as fx
 from tierflow.operators.dimensional import Lookup, enrich
+from tierflow.sources.intermediate import store
 
 
 def _any(conds: Iterable[Column]) -> Column:
@@ -71,16 +72,20 @@ def find_spelling_mismatches(df: DataFrame, key: str, master: DataFrame, master_
 def flag_missing_parents(df: DataFrame, refs: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """Add one boolean per parent: ``refs`` maps a flag name to ``(df_key, parent, parent_key)``.
 
-    The flag is true when the key matches no parent key (a NULL key counts as missing). Parent
-    keys are de-duplicated first (a partial aggregate), so a repeated parent key cannot
-    multiply rows.
+    The flag is true when the key matches no parent key (a NULL key counts as missing).
+
+    Distinct keys are compared first, and those without a parent stored. Only these few meet the rows, so
+    the rows need not be shuffled or sorted by each key, and a frequent key gathers in no task. ``df`` is
+    read once more per parent: store it if it is costly.
     """
     out = df
     for i, (flag, (key, parent, parent_key)) in enumerate(refs.items()):
         marker = f"_tf_ref{i}"
-        keys = parent.select(F.col(parent_key).alias(marker)).where(F.col(marker).isNotNull()).distinct()
-        out = out.join(keys, out[key] == keys[marker], "left")
-        out = out.withColumn(flag, F.col(marker).isNull()).drop(marker)
+        known = parent.select(F.col(parent_key).alias("_tf_known")).where(F.col("_tf_known").isNotNull()).distinct()
+        held = df.select(F.col(key).alias(marker)).where(F.col(marker).isNotNull()).distinct()
+        missing = store(held.join(known, held[marker] == known["_tf_known"], "left_anti"), "missing-keys")
+        out = out.join(missing, out[key] == missing[marker], "left")
+        out = out.withColumn(flag, F.col(key).isNull() | F.col(marker).isNotNull()).drop(marker)
     return out
 
 
