@@ -24,6 +24,7 @@ from tierflow.plans import (analytics, anonymous, checks, drift, forecast, gold,
 from tierflow.plans.schemas import KIND_BY_NAME, LOAD_TIME_COLUMN, SOURCE_TABLES
 from tierflow.session import new_run_dir
 from tierflow.sources import extracts
+from tierflow.sources.intermediate import store
 from tierflow.sources.storage import Warehouse, run_concurrently
 from tierflow.sources.tables import read_table, read_tables
 from tierflow.operators import sketches
@@ -402,7 +403,7 @@ def star_integrity_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fact rows that reach no customer or no product."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
     dp, dc = _dims(s)
-    return checks.star_integrity_violations(gold.fact_sales(s["crm_sales_details"], dp, dc), dc, dp)
+    return checks.star_integrity_violations(store(gold.fact_sales(s["crm_sales_details"], dp, dc), "fact"), dc, dp)
 
 
 def customer_join_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
