@@ -47,3 +47,13 @@ def test_lines_are_not_grouped_before_they_are_dealt_out(spark):
     assert [tuple(r) for r in summary.collect()] == [("a", 3, 2, 1, 7, 3, day, day)]
     for df in (repeated, summary):
         assert "REPARTITION_BY_NUM" in _plan(df)
+
+
+def test_lines_of_one_product_find_their_version_in_shares(spark, small_broadcasts):
+    day = dt.date(2025, 1, 1)
+    sales = spark.createDataFrame([(f"o{i}", "p", i, day, day, 5, 1) for i in range(40)] + [("x", None, 1, day, day, 5, 1)], SALES)
+    products = spark.createDataFrame([("p", 1, 3, day, None), ("p", 2, 4, dt.date(2026, 1, 1), None)],
+                                     "prd_key string, prd_id int, prd_cost int, prd_start_dt date, prd_end_dt date")
+    found = gold.fact_sales_point_in_time(sales, products)
+    assert sorted((r.product_id or 0, r.margin or 0) for r in found.collect()) == [(0, 0)] + [(1, 2)] * 40
+    assert "_share" in next(line for line in _plan(found).splitlines() if "Join" in line)

@@ -19,6 +19,10 @@ from tierflow.operators.dimensional import Lookup, assign_surrogate_key, enrich,
 from tierflow.plans.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
 
+# Into how many shares the lines of each product are dealt to find their versions.
+VERSION_SHARES = 8
+
+
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Silver customers enriched with ERP birth date, country and fallback gender (no keys yet).
 
@@ -147,11 +151,18 @@ def fact_sales_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame
     An equi-join on the product number with the validity range as an extra condition, so Spark
     plans a hash or sort-merge join (never a nested loop). Several valid versions multiply the
     line; no match, or a NULL order date, gives NULL version columns.
+
+    The best-selling product can hold a tenth of all lines. So each product's lines are dealt into
+    ``VERSION_SHARES`` shares by order, and its few versions meet every share.
     """
+    share = F.pmod(F.xxhash64("sls_ord_num", "sls_cust_id"), F.lit(VERSION_SHARES)).cast("int")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(VERSION_SHARES - 1))).alias("_share")
+    sales = sales.withColumn("_line_share", share)
     versions = products.select(
         F.col("prd_key").alias("_pk"), F.col("prd_id").alias("product_id"), F.col("prd_cost").alias("cost"),
-        F.col("prd_start_dt").alias("_from"), F.col("prd_end_dt").alias("_to"))
-    cond = ((sales["sls_prd_key"] == versions["_pk"]) & (versions["_from"] <= sales["sls_order_dt"])
+        F.col("prd_start_dt").alias("_from"), F.col("prd_end_dt").alias("_to"), shares)
+    cond = ((sales["sls_prd_key"] == versions["_pk"]) & (sales["_line_share"] == versions["_share"])
+            & (versions["_from"] <= sales["sls_order_dt"])
             & (versions["_to"].isNull() | (versions["_to"] >= sales["sls_order_dt"])))
     joined = sales.join(versions, cond, "left")
     return joined.select(
