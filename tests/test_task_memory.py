@@ -57,3 +57,11 @@ def test_lines_of_one_product_find_their_version_in_shares(spark, small_broadcas
     found = gold.fact_sales_point_in_time(sales, products)
     assert sorted((r.product_id or 0, r.margin or 0) for r in found.collect()) == [(0, 0)] + [(1, 2)] * 40
     assert "_share" in next(line for line in _plan(found).splitlines() if "Join" in line)
+
+
+def test_integrity_counts_lines_without_grouping_them_by_both_keys(spark):
+    keys = [spark.createDataFrame([(1,), (2,)], f"{k} long") for k in ("customer_key", "product_key")]
+    fact = spark.createDataFrame([(1, 1), (1, 9), (1, 9), (None, 2)], "customer_key long, product_key long")
+    report = checks.gold_quality_report(*keys, fact)
+    assert {r.check_name: r.violations for r in report.where("table_name = 'fact_sales'").collect()} == {"star_integrity": 3}
+    assert not any("customer_key" in line and "product_key" in line for line in _plan(report).splitlines() if "HashAggregate(keys" in line)

@@ -328,7 +328,7 @@ def gold_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three gold checks, one row each with its violation count."""
     s = _silver(spark, tables_dir, REPORTING_DATE)
     dp, dc = _dims(s)
-    return checks.gold_quality_report(dc, dp, gold.fact_sales(s["crm_sales_details"], dp, dc))
+    return checks.gold_quality_report(dc, dp, store(gold.fact_sales(s["crm_sales_details"], dp, dc), "fact"))
 
 
 def customer_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,15 +230,13 @@ def silver_quality_report(silver: dict, bronze_sales: DataFrame, as_of: dt.date)
 def gold_quality_report(dim_customers: DataFrame, dim_products: DataFrame, fact: DataFrame) -> DataFrame:
     """Surrogate-key uniqueness of both dimensions and the fact's integrity, as three rows.
 
-    Fact rows are counted per pair of keys first, so that pairs rather than lines meet the dimensions.
+    The fact is read several times: store it first.
     """
-    pairs = fact.groupBy("customer_key", "product_key").agg(F.count(F.lit(1)).alias("lines"))
     parts = [
         _report_row("unique_key", "dim_customers", _count(q.check_unique(dim_customers, ["customer_key"]))),
         _report_row("unique_key", "dim_products", _count(q.check_unique(dim_products, ["product_key"]))),
         _report_row("star_integrity", "fact_sales",
-                    star_integrity_violations(pairs, dim_customers, dim_products).agg(
-                        F.coalesce(F.sum("lines"), F.lit(0)).alias("violations"))),
+                    _count(star_integrity_violations(fact, dim_customers, dim_products))),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
