@@ -15,4 +15,4 @@ def gather_rows(df: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS)
 
     A grouping by these keys then needs no other shuffle, and what a task holds in memory does not grow with
     the table. It pays where few rows share their keys; Spark would first group the rows of each file."""
-    return df.repartition(df.count() // task_rows + 1, *keys)
+    return df.repartition(max(2, df.count() // task_rows + 1), *keys)
