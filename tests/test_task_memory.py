@@ -6,7 +6,7 @@ import pytest
 
 from tierflow.operators.quality import flag_missing_parents
 from tierflow.operators.spreading import gather_rows
-from tierflow.plans import checks, gold, reports
+from tierflow.plans import analytics, checks, gold, reports
 
 SALES = "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, sls_sales int, sls_quantity int"
 
@@ -65,3 +65,12 @@ def test_integrity_counts_lines_without_grouping_them_by_both_keys(spark):
     report = checks.gold_quality_report(*keys, fact)
     assert {r.check_name: r.violations for r in report.where("table_name = 'fact_sales'").collect()} == {"star_integrity": 3}
     assert not any("customer_key" in line and "product_key" in line for line in _plan(report).splitlines() if "HashAggregate(keys" in line)
+
+
+def test_birth_dates_are_not_gathered_on_the_driver(spark):
+    ids = spark.range(20)
+    customers = ids.selectExpr("id as cst_id", "'k' || id as cst_key", "'Ana' as cst_firstname", "if(id = 3, '', 'Li') as cst_lastname")
+    born = ids.selectExpr("'k' || id as cid", "if(id = 4, null, date'1990-01-01') as bdate")
+    people = analytics.people_by_birthdate(customers, born)
+    assert "Broadcast" not in _plan(people)
+    assert sorted(r.cst_id for r in people.collect()) == sorted({*range(20)} - {3, 4})

@@ -20,8 +20,9 @@ def linked_groups(links: DataFrame, a: str, b: str) -> DataFrame:
     left = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
     groups = None
     while True:
-        left = left.unionByName(left.select(F.col("other").alias("node"), F.col("node").alias("other"))).where(
-            "node != other").distinct().checkpoint(eager=True)
+        # Both directions come from one row, as a union would hold and run the plan of the links twice.
+        left = left.where("node != other").select(F.inline(F.array(
+            F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))))).distinct().checkpoint(eager=True)
         if groups is not None and left.isEmpty():
             return groups
         chosen = left.groupBy("node").agg(F.min("other").alias("next")).select("node", F.least("node", "next").alias("next"))

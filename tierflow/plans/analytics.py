@@ -52,6 +52,18 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
         lift.alias("lift"))
 
 
+def people_by_birthdate(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """``(cst_id, bdate, name)`` of silver customers who have a full name, once for each birth date.
+
+    Both sides are sorted: Spark judges the birth dates by their compressed files, some twenty times smaller
+    than what it would gather on the driver to send them to every executor.
+    """
+    named = customers.where((F.col("cst_firstname") != "") & (F.col("cst_lastname") != "")).select(
+        "cst_id", "cst_key", F.lower(F.concat_ws(" ", "cst_firstname", "cst_lastname")).alias("name"))
+    born = demographics.where(F.col("bdate").isNotNull()).select("cid", "bdate").distinct()
+    return named.join(born.hint("merge"), F.col("cst_key") == F.col("cid")).select("cst_id", "bdate", "name")
+
+
 def duplicate_customer_candidates(customers: DataFrame, demographics: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of customer ids that probably belong to one person: a shared birth date, and names that at
     most ``max_edits`` single-character edits turn into each other.
@@ -59,10 +71,7 @@ def duplicate_customer_candidates(customers: DataFrame, demographics: DataFrame,
     Reads silver customers and demographics. Names are compared once per birth date however many
     customers bear them. Customers without a first or last name or a birth date are left out.
     """
-    named = customers.where((F.col("cst_firstname") != "") & (F.col("cst_lastname") != "")).select(
-        "cst_id", "cst_key", F.lower(F.concat_ws(" ", "cst_firstname", "cst_lastname")).alias("name"))
-    born = demographics.where(F.col("bdate").isNotNull()).select("cid", "bdate").distinct()
-    people = named.join(born, F.col("cst_key") == F.col("cid")).select("cst_id", "bdate", "name").checkpoint(eager=True)
+    people = people_by_birthdate(customers, demographics).checkpoint(eager=True)
     one = people.select(F.col("cst_id").alias("one"), "bdate", F.col("name").alias("text_a"))
     two = people.select(F.col("cst_id").alias("two"), "bdate", F.col("name").alias("text_b"))
     alike = near_texts(people, "bdate", "name", max_edits).join(one, ["bdate", "text_a"]).join(two, ["bdate", "text_b"])
