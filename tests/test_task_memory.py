@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tierflow.operators.cube import cube_totals
 from tierflow.operators.quality import flag_missing_parents
 from tierflow.operators.spreading import gather_rows
 from tierflow.plans import analytics, checks, gold, reports
@@ -74,3 +75,12 @@ def test_birth_dates_are_not_gathered_on_the_driver(spark):
     people = analytics.people_by_birthdate(customers, born)
     assert "Broadcast" not in _plan(people)
     assert sorted(r.cst_id for r in people.collect()) == sorted({*range(20)} - {3, 4})
+
+
+def test_cube_shuffles_rows_by_the_counted_value_alone(spark):
+    rows = spark.createDataFrame([(2024, "a", "o1"), (2025, "a", "o1"), (2025, None, None)], "year int, country string, ord string")
+    cube = cube_totals(rows, ["year", "country"], {}, {"orders": "ord"})
+    assert {(r.level, r.year, r.country, r.orders, r.lines) for r in cube.where("level in ('', 'country')").collect()} == {
+        ("", None, None, 1, 3), ("country", None, "a", 1, 2), ("country", None, None, 0, 1)}
+    by_value = [line for line in _plan(cube).splitlines() if "Exchange hashpartitioning(ord#" in line]
+    assert len(by_value) == 1 and "country" not in by_value[0]

@@ -9,6 +9,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.sources.intermediate import store
+
 
 def _levels(attributes: Sequence[str]) -> list[tuple[str, ...]]:
     return [subset for size in range(len(attributes) + 1) for subset in combinations(attributes, size)]
@@ -28,21 +30,19 @@ def cube_totals(rows: DataFrame, attributes: Sequence[str], sums: Mapping[str, s
     non-NULL values they count once; ``lines`` counts rows. ``level`` names the subset, joined by ``+``.
     NULL is a value of its own; attributes outside the subset are NULL.
 
-    Spark's CUBE copies every row once per level and distinct count. Here rows are reduced to the finest
-    cells first, and only those few are copied and numbered. For a distinct count, each value (such as
-    an order) gathers the numbers of the cells that it touches at every level and counts once in each.
+    Spark's CUBE copies every row once per level and distinct count. Here only the few finest cells are
+    copied and numbered. For a distinct count, each value (such as an order) gathers the numbers of the finest
+    cells that it touches, the only time that rows are shuffled for it; it then counts once in each cell of
+    every level. The rows and the cells are stored, so that Spark knows how small the cells are.
     """
     def same(a: str, b: str, columns: Sequence[str]) -> Column:
         return reduce(Column.__and__, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns])
 
     levels = [subset for size in range(len(attributes) + 1) for subset in combinations(attributes, size)]
-    # One row per finest cell and counted values, stored, as each measure reads it again.
-    counted = list(dict.fromkeys(distinct.values()))
-    grains = rows.groupBy(*attributes, *counted).agg(
-        *[F.sum(c).cast("long").alias(out) for out, c in sums.items()],
-        F.count(F.lit(1)).alias(lines)).checkpoint(eager=True)
-    finest = grains.groupBy(*attributes).agg(*[F.sum(m).alias(m) for m in (*sums, lines)]).withColumn(
-        "finest", F.monotonically_increasing_id()).checkpoint(eager=True)
+    held = store(rows.select(*dict.fromkeys([*attributes, *distinct.values(), *sums.values()])), "cube-rows")
+    finest = store(held.groupBy(*attributes).agg(
+        *[F.sum(c).cast("long").alias(out) for out, c in sums.items()], F.count(F.lit(1)).alias(lines)).withColumn(
+        "finest", F.monotonically_increasing_id()), "finest-cells")
     at_level = F.explode(F.array(*[F.struct(
         F.lit(k).alias("level"), *[(F.col(a) if a in subset else F.lit(None).cast(rows.schema[a].dataType)).alias(a)
                                    for a in attributes]) for k, subset in enumerate(levels)])).alias("at")
@@ -54,13 +54,13 @@ def cube_totals(rows: DataFrame, attributes: Sequence[str], sums: Mapping[str, s
     out = cells
 
     if distinct:
-        numbered = spread.alias("s").join(cells.alias("c"), same("s", "c", ["level", *attributes])).groupBy("finest").agg(
-            F.sort_array(F.collect_list(F.struct("s.level", "c.cell"))).getField("cell").alias("cells"))
-        places = finest.select("finest", *attributes).join(numbered, "finest")
+        numbered = store(spread.alias("s").join(cells.alias("c"), same("s", "c", ["level", *attributes])).groupBy("finest").agg(
+            F.sort_array(F.collect_list(F.struct("s.level", "c.cell"))).getField("cell").alias("cells")), "cells-by-level")
     for name, column in distinct.items():
-        touched = grains.where(F.col(column).isNotNull()).select(column, *attributes).distinct()
-        placed = touched.alias("t").join(places.alias("p"), same("t", "p", attributes)).select(f"t.{column}", "p.cells")
-        met = placed.groupBy(column).agg(F.collect_list("cells").alias("met"))
+        placed = held.where(F.col(column).isNotNull()).alias("t").join(finest.alias("p"), same("t", "p", attributes))
+        touched = placed.groupBy(F.col(f"t.{column}").alias("value")).agg(F.collect_set("p.finest").alias("touched"))
+        met = touched.select("value", F.explode("touched").alias("finest")).join(numbered, "finest").groupBy("value").agg(
+            F.collect_list("cells").alias("met"))
         each = F.concat(*[_cells_at(k) for k in range(len(levels))])
         counts = met.select(F.inline(each)).groupBy("level", "cell").agg(F.count(F.lit(1)).alias(name))
         out = out.join(counts, ["level", "cell"], "left")
