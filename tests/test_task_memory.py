@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tierflow import jobs
 from tierflow.operators.cube import cube_totals
 from tierflow.operators.quality import flag_missing_parents
 from tierflow.operators.spreading import gather_rows
@@ -84,3 +85,21 @@ def test_cube_shuffles_rows_by_the_counted_value_alone(spark):
         ("", None, None, 1, 3), ("country", None, "a", 1, 2), ("country", None, None, 0, 1)}
     by_value = [line for line in _plan(cube).splitlines() if "Exchange hashpartitioning(ord#" in line]
     assert len(by_value) == 1 and "country" not in by_value[0]
+
+
+def test_lines_stay_in_place_while_products_are_looked_up(spark):
+    day = dt.date(2025, 1, 1)
+    silver = {
+        "crm_cust_info": spark.createDataFrame([(1, "c1", "Ana", "Li", "Single", "Female", day)], "cst_id long, cst_key string, "
+            "cst_firstname string, cst_lastname string, cst_marital_status string, cst_gndr string, cst_create_date date"),
+        "erp_cust_az12": spark.createDataFrame([("c1", day, "Female")], "cid string, bdate date, gen string"),
+        "erp_loc_a101": spark.createDataFrame([("c1", "France")], "cid string, cntry string"),
+        "crm_prd_info": spark.createDataFrame([(1, "g", "p", "Pen", 3, "Road", day, None)], "prd_id int, cat_id string, "
+            "prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt date, prd_end_dt date"),
+        "erp_px_cat_g1v2": spark.createDataFrame([("g", "Gear", "Pens", "No")], "id string, cat string, subcat string, maintenance string")}
+    sales = spark.createDataFrame([("o", "p", 1, day, day, day, 2, 1, 2), ("o", "q", 1, day, day, day, 2, 1, 2)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, "
+                                  "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    fact = gold.fact_sales(sales, *jobs._dims(silver))
+    assert "hashpartitioning(sls_prd_key" not in _plan(fact)
+    assert sorted((r.product_key or 0, r.customer_key) for r in fact.collect()) == [(0, 1), (1, 1)]

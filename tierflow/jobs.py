@@ -51,17 +51,19 @@ def _silver(spark: SparkSession, tables_dir: str, as_of: dt.date, names=SOURCE_T
 def _dims(s: dict, spark: SparkSession | None = None) -> tuple[DataFrame, DataFrame]:
     """Both dimensions; with a session they are first stored and read back.
 
-    Without a session they come straight from the checkpointed key assignment, which already
-    fixes every surrogate key for all consumers within the job; adaptive execution then
-    broadcasts a dimension only when its measured shuffle size is small and otherwise keeps the
-    sort-merge join with skew splitting. A stream-static join needs the stored copies.
+    Without a session only the products are stored. There are few of them, but Spark learns that
+    from a stored table alone: otherwise it shuffles all order lines by product before it knows.
+    Customers come straight from the checkpointed key assignment, which already fixes every surrogate
+    key for all consumers within the job; adaptive execution then broadcasts them only when their
+    measured shuffle size is small and otherwise keeps the sort-merge join with skew splitting. A
+    stream-static join needs the stored copies.
     """
     built = run_concurrently({
         "customers": lambda: gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
         "products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])})
     dc, dp = built["customers"], built["products"]
     if spark is None:
-        return dp, dc
+        return store(dp, "dim-products"), dc
     root = new_run_dir(spark, "dimensions")
     dp.write.parquet(f"{root}/dim_products")
     dc.write.parquet(f"{root}/dim_customers")
