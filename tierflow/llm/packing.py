@@ -92,7 +92,7 @@ def fill_sequences(tokens, loss, limits):
     while left.any():
         room, content = cap.copy(), []
         while room[0] > 0 and room[1] > 0:
-            fits = (need <= room).all(1) & (left > 0)
+            fits = (need[:, 0] <= room[0]) & (need[:, 1] <= room[1]) & (need[:, 2] <= room[2]) & (left > 0)
             if fits.any():
                 i = int(np.argmax(np.where(fits, need @ (room / cap**2), -1)))
                 n = int(left[i])
