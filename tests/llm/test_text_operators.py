@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group, mix_to_weights
 from tierflow.llm import fingerprints as fp
+from tierflow.llm.common import BATCH_BYTES, map_batches
 from tierflow.llm.exact_dedup import exact_duplicates
 from tierflow.llm.language import fit_language_model, identify_language
 from tierflow.llm.line_dedup import drop_repeated_lines
@@ -289,3 +290,22 @@ def test_linked_sets_share_an_early_difference_from_their_hub():
         assert any(e == f and q <= far_y / 2 and min(n - p, m - q) >= least and (p >= 0 or least <= 0)
                    for e, p in zip(first_x, at_x, strict=True) for f, q in zip(first_y, at_y, strict=True))
     assert met > 100
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for b in batches:
+            yield {"row": b["row"], "held": [sum(map(len, b["text"]))] * len(b["text"])}
+
+    texts = spark.range(0, 300, 1, 1).select(F.struct("id").alias("row"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    found = map_batches(texts, "row struct<id:bigint>, held long", sizes).collect()
+    assert [r.row.id for r in found] == list(range(300))
+    assert max(r.held for r in found) <= BATCH_BYTES
+
+
+def test_languages_of_texts_in_a_column_of_bytes(spark, docs):
+    model = fit_language_model(docs)
+    as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
+    found, expected = identify_language(as_bytes, model), identify_language(docs, model)
+    assert found.columns == expected.columns and dict(found.dtypes)["text"] == "binary"
+    assert sorted(map(str, found.withColumn("text", F.col("text").cast("string")).collect())) == sorted(map(str, expected.collect()))

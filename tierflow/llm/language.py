@@ -167,15 +167,17 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES weights a language
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).cast("string").alias("text"))
+    # The text travels once, as the last field of the row.
+    others = [c for c in kept if c != text_col]
+    rows = docs.select(F.struct(*others, F.col(text_col).cast("string").alias(text_col)).alias("row"))
 
     def predict(batches):
         for b in batches:
-            found = [shared.value.predict(t) for t in b["text"]]
+            found = [shared.value.predict(t) for t in b["row"].field(len(others)).to_pylist()]
             yield {"row": b["row"], "lang_pred": [x for x, _ in found], "score": [p for _, p in found]}
 
     out = map_batches(rows, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double", predict)
-    return out.select(*[F.col("row")[c].alias(c) for c in kept], "lang_pred", "score")
+    return out.select(*[F.col("row")[c].cast(docs.schema[c].dataType).alias(c) for c in kept], "lang_pred", "score")
 
 
 def confident(min_score: float = 0.5) -> Column:

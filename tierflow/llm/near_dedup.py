@@ -131,18 +131,19 @@ def id_filter(ids: DataFrame) -> bytes:
     width = FILTER_BITS // 8 // 64
 
     def fill(batches):
-        bits = np.zeros(FILTER_BITS, bool)
+        table = np.zeros(FILTER_BITS // 8, np.uint8)
         for b in batches:
             for at in _places(np.array(b["id"], np.int64)):
-                bits[at] = True
-        table = np.packbits(bits, bitorder="little")
+                np.bitwise_or.at(table, at >> np.uint64(3), np.left_shift(1, (at & np.uint64(7)).astype(np.uint8), dtype=np.uint8))
         for k in range(64):
             if (part := table[k * width:(k + 1) * width]).any():
                 yield {"slice": [k], "bits": [zlib.compress(part.tobytes(), 1)]}
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(zlib.decompress(x), np.uint8) for x in rows["bits"]]
-        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "bits": [zlib.compress(np.bitwise_or.reduce(parts).tobytes(), 1)]})
+        whole = np.zeros(width, np.uint8)
+        for x in rows["bits"]:
+            whole |= np.frombuffer(zlib.decompress(x), np.uint8)
+        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "bits": [zlib.compress(whole.tobytes(), 1)]})
 
     table = bytearray(FILTER_BITS // 8)
     merged = map_batches(ids, "slice int, bits binary", fill).groupBy("slice").applyInPandas(merge, "slice int, bits binary")
