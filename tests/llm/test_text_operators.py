@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group, mix_to_weights
 from tierflow.llm import fingerprints as fp
+from tierflow.llm import near_dedup
 from tierflow.llm.common import BATCH_BYTES, map_batches
 from tierflow.llm.exact_dedup import exact_duplicates
 from tierflow.llm.language import fit_language_model, identify_language
@@ -21,6 +22,7 @@ from tierflow.llm.packing import fill_sequences
 from tierflow.llm.personal_data import find_personal_data
 from tierflow.llm.scoring import DEPTH, START, bit_cost, byte_sequences, descend, score_documents, tree_levels
 from tierflow.llm.toxicity import fit_toxicity_model, labelled_sample, score_toxicity
+from tierflow.sources.intermediate import store
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string, row int"
 WORDS = "river stone lantern meadow copper thistle harbor velvet cinder maple orchard tundra".split()
@@ -97,6 +99,32 @@ def test_near_duplicates_match_all_pairs(spark, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_copies_of_one_text_bring_few_candidates(spark, monkeypatch):
+    """Texts too far from the middle of their group must not be compared with the whole group."""
+    rng, texts, tables = np.random.default_rng(3), [], {}
+    for k in range(240):  # made-up copies of one text, each with up to six words of its own
+        words = [f"w{j}" for j in range(120)]
+        for j in rng.choice(120, int(rng.integers(1, 7)), replace=False):
+            words[j] = f"new{k}x{j}"
+        texts.append(" ".join(words))
+
+    def keep(df, label):
+        tables[label] = store(df, label)
+        return tables[label]
+
+    monkeypatch.setattr(near_dedup, "store", keep)
+    monkeypatch.setattr(near_dedup, "discard", lambda *tables: None)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates(df).collect()}
+    sets, group = [_shingles(t, 5) for t in texts], list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert [found[k] for k in range(len(texts))] == group and len(set(group)) > 10
+    assert tables["candidates"].count() < len(texts)
+
+
 def test_corpus_stages_keep_rows_with_missing_or_repeated_ids(spark):
     texts = [_text(k) for k in range(8)]
     ids = [None, None, None, 7, 7, 7, 9, 8]

@@ -9,7 +9,7 @@ sizes, drops candidates that are far too different; the full sets decide about t
 Within a band's bucket, documents are compared with one hub rather than with each other. Two documents
 that both differ from the hub can only be linked if their differences from it largely coincide. So the
 documents around a hub that are not connected yet are matched by those differences: both must hold a
-common element among the first few, in an order that puts what the hub lacks first.
+common element among the first few, in an order that puts the elements of the fewest documents first.
 """
 
 from __future__ import annotations
@@ -152,23 +152,39 @@ def id_filter(ids: DataFrame) -> bytes:
     return bytes(table)
 
 
-def difference(a: np.ndarray, b: np.ndarray, common: np.ndarray, similarity: float) -> tuple[int, float, list[int], list[int]]:
+def difference(a: np.ndarray, b: np.ndarray, common: np.ndarray, similarity: float) -> tuple[int, float, list[int], range]:
     """How set ``a`` differs from its hub ``b``, as far as a search for linked sets needs it.
 
     Returns the size of the difference, the largest difference ``a`` may have from a linked set, and
-    the first elements of the difference with their places. Elements that the hub lacks come first.
-    A set that may be linked with another although their differences have nothing in common also
-    gets the element 0 at place -1.
+    the elements of the difference with their places. A set that may be linked with another although
+    their differences have nothing in common also gets the element 0 at place -1.
     """
     apart = np.r_[np.setdiff1d(a, common, assume_unique=True), np.setdiff1d(b, common, assume_unique=True)]
     ratio = (1 - similarity) / similarity
     reach = ratio * len(a) + 1e-6
-    first = apart[:int(reach) + 1].view(np.int64).tolist()
-    places = list(range(len(first)))
+    elements = apart.view(np.int64).tolist()
     linked = len(common) >= similarity * (len(common) + len(apart))
     if len(apart) <= (ratio * reach if linked else reach):
-        first, places = [0, *first], [-1, *places]
-    return len(apart), reach, first, places
+        return len(apart), reach, [0, *elements], range(-1, len(apart))
+    return len(apart), reach, elements, range(len(apart))
+
+
+def rarest_first(members: DataFrame) -> DataFrame:
+    """The elements by which members of a hub may meet: one row per member and ``key`` (hub and element).
+
+    What only members of one component differ in brings no two components together. It comes first in a member's
+    order and is left out. The rest follows, the elements of the fewest members first, so that what nearly all
+    members differ in hardly ever decides. ``rest`` counts the elements from this one to the last; those too late
+    to be the first one that two linked sets share are left out too. ``real`` is false for the element 0.
+    """
+    keys = members.withColumn("element", F.explode("apart")).select(
+        "hub", "node", "component", "size", "reach", F.xxhash64("hub", "element").alias("key"), (F.col("element") != 0).alias("real"))
+    held = keys.groupBy("key").agg(F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ordered = keys.join(held.where("low < high").select("key", "held"), "key").groupBy("hub", "node", "component", "size", "reach").agg(
+        F.sort_array(F.collect_list(F.struct("real", "held", "key"))).alias("parts"))
+    return ordered.select("node", "component", "size", "reach", F.size("parts").alias("all"), F.posexplode("parts").alias("at", "part")).select(
+        "part.key", "part.real", "node", "component", "size", "reach", (F.col("all") - F.col("at")).alias("rest")).where(
+        "not real or size - rest <= reach")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -247,13 +263,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     common = np.intersect1d(x, y, assume_unique=True)
                     linked.append(100 * len(common) >= hundredths * (len(x) + len(y) - len(common)))
                     apart.append(difference(x, y, common, similarity))
-                size, reach, first, places = zip(*apart, strict=True)
-                yield {"pair": b["row"], "linked": linked, "size": size, "reach": reach, "first": first, "places": places}
+                size, reach, elements, _ = zip(*apart, strict=True)
+                yield {"pair": b["row"], "linked": linked, "size": size, "reach": reach, "apart": elements}
 
         exact = map_batches(both.select(F.struct("a", "b").alias("row"), "e_a", "e_b"),
                             f"pair struct<a:{kind},b:{kind}>, linked boolean, size long, reach double, "
-                            "first array<long>, places array<int>", confirm)
-        return store(exact.select("pair.*", "linked", "size", "reach", "first", "places"), label)
+                            "apart array<long>", confirm)
+        return store(exact.select("pair.*", "linked", "size", "reach", "apart"), label)
 
     around = compared(pairs, "hub-links")
     links = around.where("linked").select("a", "b")
@@ -262,17 +278,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Members around a hub that are not all connected yet: pairs whose differences from the hub may coincide.
     of = groups.select("node", "component")
     named = around.join(of.toDF("a", "of_a"), "a", "left").join(of.toDF("b", "of_b"), "b", "left").select(
-        F.col("b").alias("hub"), F.col("a").alias("node"), F.coalesce("of_a", "a").alias("component"),
-        F.coalesce("of_b", "b").alias("hub_component"), "size", "reach", F.arrays_zip("first", "places").alias("parts"))
+        F.col("b").alias("hub"), F.col("a").alias("node"), F.xxhash64(F.coalesce("of_a", "a")).alias("component"),
+        F.xxhash64(F.coalesce("of_b", "b")).alias("hub_component"), "size", "reach", "apart")
     open_ = named.where("component != hub_component").select("hub").distinct()
-    parts = store(named.join(open_, "hub", "left_semi").withColumn("part", F.explode("parts")).select(
-        F.xxhash64("hub", "part.first").alias("key"), F.col("part.places").alias("place"), "node", "component", "size", "reach"), "differences")
-    x, y = parts.alias("x"), parts.where("place <= reach / 2").alias("y")
-    # Linked sets share at least this many elements of their differences, all from the first shared one on.
-    least = (F.col("x.size") + F.col("y.size") - F.least("x.reach", "y.reach")) / 2
-    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    parts = store(rarest_first(named.join(open_, "hub", "left_semi")), "differences")
+    x, y = parts.alias("x"), parts.where("size - rest <= reach / 2").alias("y")
+    # Linked sets differ by at most this much, so they share the rest of their differences, all from the first shared one on.
+    most = F.least("x.reach", "y.reach", (F.col("x.reach") + F.col("y.reach")) * similarity / (1 + similarity))
+    least = (F.col("x.size") + F.col("y.size") - most) / 2
     candidates = store(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                              & (F.col("x.size") >= F.col("y.size")) & (rest >= least) & ((F.col("x.place") >= 0) | (least <= 0)))
+                              & (F.col("x.size") >= F.col("y.size")) & (F.least("x.rest", "y.rest") >= least) & (F.col("x.real") | (least <= 0)))
                        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct(), "candidates")
     discard(parts)
 
